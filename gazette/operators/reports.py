@@ -159,10 +159,15 @@ def uprn_conservation(distinct: DataFrame, flat: DataFrame) -> DataFrame:
 
 
 def chunk_assignment(tables: dict[str, DataFrame], num_chunks: int) -> DataFrame:
-    """The chunk of every distinct non-NULL uprn found in any of the tables."""
+    """The chunk of every distinct non-NULL uprn found in any of the tables.
+
+    Tables without a uprn column (street descriptors) contribute nothing.
+    """
     check_chunks(num_chunks)
     uprns = None
     for df in tables.values():
+        if "uprn" not in df.columns:
+            continue
         col = df.select(F.col("uprn").cast("bigint").alias("uprn"))
         uprns = col if uprns is None else uprns.unionByName(col)
     keys = uprns.where(F.col("uprn").isNotNull()).distinct()

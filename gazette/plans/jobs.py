@@ -15,7 +15,12 @@ from gazette.operators import properties as P
 from gazette.operators import reports as R
 from gazette.operators import streets as S
 from gazette.operators import variants as V
-from gazette.schemas import FLATFILE_INPUTS
+from gazette.plans import build as B
+from gazette.plans import split as SP
+from gazette.plans.workspace import new_run_folder
+from gazette.schemas import FLATFILE_INPUTS, RECORD_TYPES
+from gazette.sources import checksums as CS
+from gazette.sources import supply as SU
 from gazette.sources import tables as T
 
 # The large site of the gazetteer, used as the default property to look up.
@@ -229,3 +234,97 @@ def chunk_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_inputs_check(spark: SparkSession, folder: str) -> DataFrame:
     return T.required_inputs_check(spark, folder)
+
+
+# The raw supply: landed files ``supply_files.parquet`` beside the tables.
+
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.read_landed_files(spark, T.table_path(folder, "supply_files"))
+
+
+def _routed(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.route_records(SU.raw_lines(_landed(spark, folder)))
+
+
+def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.raw_lines(_landed(spark, folder))
+
+
+def route_records(spark: SparkSession, folder: str) -> DataFrame:
+    return _routed(spark, folder)
+
+
+def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.record_counts(spark, _routed(spark, folder))
+
+
+def dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.dropped_lines(SU.raw_lines(_landed(spark, folder)))
+
+
+def _parse(table: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return SU.parse_records(_routed(spark, folder), table)
+
+    job.__name__ = f"parse_{table}"
+    job.__doc__ = f"Every supply line of the {table} record type, typed."
+    return job
+
+
+parse_header = _parse("header")
+parse_street = _parse("street")
+parse_street_descriptor = _parse("street_descriptor")
+parse_blpu = _parse("blpu")
+parse_cross_reference = _parse("application_cross_reference")
+parse_lpi = _parse("lpi")
+parse_delivery_point = _parse("delivery_point")
+parse_metadata = _parse("metadata")
+parse_successor = _parse("successor")
+parse_organisation = _parse("organisation")
+parse_classification = _parse("classification")
+parse_trailer = _parse("trailer")
+
+
+def parse_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply lines of types without a declared schema, with inferred columns."""
+    lines = SU.raw_lines(_landed(spark, folder))
+    undeclared = lines.where(~SU.record_prefix().isin(*[f"{c:02d}" for c in RECORD_TYPES]))
+    return SU.parse_inferred(spark, undeclared, new_run_folder(spark, "inferred_lines"))
+
+
+def supply_checksum_audit(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = spark.read.parquet(T.table_path(folder, "supply_manifest"))
+    return CS.checksum_audit(CS.landed_hashes(_landed(spark, folder)), manifest)
+
+
+def _split(spark: SparkSession, folder: str) -> tuple[str, dict]:
+    out = new_run_folder(spark, "record_tables")
+    return out, SP.split_supply(spark, _landed(spark, folder), out)
+
+
+def supply_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the supply into twelve record tables in a fresh shared folder."""
+    _, report = _split(spark, folder)
+    return SP.report_table(spark, report)
+
+
+def split_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    _, report = _split(spark, folder)
+    return SP.reconciliation_table(spark, report)
+
+
+def supply_to_flatfile(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the supply, build the flat table in chunks and read it back."""
+    tables_dir, _ = _split(spark, folder)
+    flat = FF.address_flatfile(T.read_record_tables(spark, tables_dir))
+    out = new_run_folder(spark, "flatfile")
+    B.write_flatfile(spark, flat, out, DEFAULT_CHUNKS)
+    return B.read_flatfile(spark, out)
+
+
+def rebuild_flatfile_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the flat table in chunks, then rebuild chunks 1 and 3 in place."""
+    out = new_run_folder(spark, "flatfile")
+    B.write_flatfile(spark, _flat(spark, folder), out, DEFAULT_CHUNKS)
+    return B.rebuild_chunks(spark, _flat(spark, folder), out, DEFAULT_CHUNKS, [1, 3])
