@@ -1,0 +1,45 @@
+"""Each job equals its DuckDB restatement over the same tables."""
+
+import pytest
+from compare import diff
+
+from gazette.operators import statements as ST
+from gazette.plans import jobs
+from gazette.sources import statements as SST
+
+TABLE_JOBS = [
+    "address_components", "eligible_addresses", "best_street_by_language", "best_street_any",
+    "street_fallback", "referenced_streets", "street_keys", "parent_keys", "hierarchy_levels",
+    "address_base", "distinct_addresses", "best_current_address", "floor_level",
+    "best_delivery_point", "best_classification", "business_names", "lpi_variants",
+    "business_current_variants", "business_historical_variants", "business_variants",
+    "delivery_address", "delivery_variants", "level_variants", "all_variants",
+    "normalize_address", "dedupe_variants", "elect_primary", "address_flatfile",
+    "sorted_flatfile", "flatfile_statistics", "variant_uplift", "uprn_variants", "random_uprn",
+    "top_uprns", "random_large_uprn", "uprn_conservation",
+]
+SUPPLY_JOBS = ["raw_lines", "route_records", "record_counts", "dropped_lines",
+               "supply_checksum_audit"]
+ODD_JOBS = ["address_base", "business_historical_variants", "dedupe_variants",
+            "address_flatfile", "flatfile_statistics", "uprn_conservation"]
+
+
+@pytest.mark.parametrize("name", TABLE_JOBS)
+def test_table_job_matches_statement(spark, data_dir, name):
+    folder = str(data_dir / "sf0.01")
+    problem = diff(getattr(jobs, name)(spark, folder), folder, getattr(ST, name.upper() + "_SQL"))
+    assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", SUPPLY_JOBS)
+def test_supply_job_matches_statement(spark, data_dir, name):
+    folder = str(data_dir / "sf0.01")
+    problem = diff(getattr(jobs, name)(spark, folder), folder, getattr(SST, name.upper() + "_SQL"))
+    assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_odd_rows_match_statement(spark, data_dir, name):
+    folder = str(data_dir / "odd")
+    problem = diff(getattr(jobs, name)(spark, folder), folder, getattr(ST, name.upper() + "_SQL"))
+    assert problem is None, problem
