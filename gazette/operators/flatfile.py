@@ -13,6 +13,7 @@ Plan shape, and why:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,9 +63,25 @@ class Stages:
         )
 
 
-def build_stages(tables: dict[str, DataFrame]) -> Stages:
-    """Run the generators over the six record tables."""
-    base = A.address_base(tables["lpi"], tables["blpu"], tables["street_descriptor"])
+# Turns an intermediate with several consumers into one computed once, e.g.
+# ``gazette.plans.workspace.stage_table``; the default leaves it lazy.
+Keep = Callable[[DataFrame, str], DataFrame]
+
+
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def build_stages(tables: dict[str, DataFrame], keep: Keep = _lazy) -> Stages:
+    """Run the generators over the six record tables.
+
+    The address base feeds four consumers; ``keep`` decides whether it is
+    computed once (staged) or left for each consumer to recompute.
+    """
+    base = keep(
+        A.address_base(tables["lpi"], tables["blpu"], tables["street_descriptor"]),
+        "address_base",
+    )
     distinct = A.distinct_addresses(base)
     best_current = A.best_current_address(distinct)
     names = V.business_names(tables["organisation"])
@@ -84,9 +101,9 @@ def build_stages(tables: dict[str, DataFrame]) -> Stages:
     )
 
 
-def all_variants(tables: dict[str, DataFrame]) -> DataFrame:
+def all_variants(tables: dict[str, DataFrame], keep: Keep = _lazy) -> DataFrame:
     """The multiset union of the four generators, in the variant schema."""
-    return build_stages(tables).all_variants()
+    return build_stages(tables, keep).all_variants()
 
 
 def normalized_variants(variants: DataFrame, whitespace: str = "first") -> DataFrame:
@@ -174,10 +191,11 @@ def address_flatfile(
     tables: dict[str, DataFrame],
     preferred_scheme: str = P.PREFERRED_CLASS_SCHEME,
     whitespace: str = "first",
+    keep: Keep = _lazy,
 ) -> DataFrame:
     """The deduplicated flat table of every property's address variants."""
     return flatfile_from_variants(
-        all_variants(tables),
+        all_variants(tables, keep),
         tables["classification"],
         tables["delivery_point"],
         preferred_scheme,

@@ -17,7 +17,7 @@ from gazette.operators import streets as S
 from gazette.operators import variants as V
 from gazette.plans import build as B
 from gazette.plans import split as SP
-from gazette.plans.workspace import new_run_folder
+from gazette.plans.workspace import new_run_folder, stage_table
 from gazette.schemas import FLATFILE_INPUTS, RECORD_TYPES
 from gazette.sources import checksums as CS
 from gazette.sources import supply as SU
@@ -35,8 +35,13 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFram
     return T.read_record_tables(spark, folder, names or FLATFILE_INPUTS)
 
 
+def _keep(spark: SparkSession):
+    """Stage shared intermediates once in the cluster's shared folder."""
+    return lambda df, name: stage_table(spark, df, name)
+
+
 def _flat(spark: SparkSession, folder: str) -> DataFrame:
-    return FF.address_flatfile(_tables(spark, folder))
+    return FF.address_flatfile(_tables(spark, folder), keep=_keep(spark))
 
 
 def _base(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,15 +172,15 @@ def level_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return FF.all_variants(_tables(spark, folder))
+    return FF.all_variants(_tables(spark, folder), _keep(spark))
 
 
 def normalize_address(spark: SparkSession, folder: str) -> DataFrame:
-    return FF.normalize_address(FF.all_variants(_tables(spark, folder)))
+    return FF.normalize_address(FF.all_variants(_tables(spark, folder), _keep(spark)))
 
 
 def dedupe_variants(spark: SparkSession, folder: str) -> DataFrame:
-    variants = FF.all_variants(_tables(spark, folder))
+    variants = FF.all_variants(_tables(spark, folder), _keep(spark))
     return FF.dedupe_variants(FF.normalized_variants(variants))
 
 
@@ -220,8 +225,10 @@ def random_large_uprn(spark: SparkSession, folder: str) -> DataFrame:
 
 def uprn_conservation(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    distinct = A.distinct_addresses(A.address_base(t["lpi"], t["blpu"], t["street_descriptor"]))
-    return R.uprn_conservation(distinct, FF.address_flatfile(t))
+    base = stage_table(spark, A.address_base(t["lpi"], t["blpu"], t["street_descriptor"]), "address_base")
+    return R.uprn_conservation(
+        A.distinct_addresses(base), FF.address_flatfile(t, keep=lambda df, name: base)
+    )
 
 
 def chunk_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +324,7 @@ def split_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def supply_to_flatfile(spark: SparkSession, folder: str) -> DataFrame:
     """Split the supply, build the flat table in chunks and read it back."""
     tables_dir, _ = _split(spark, folder)
-    flat = FF.address_flatfile(T.read_record_tables(spark, tables_dir))
+    flat = FF.address_flatfile(T.read_record_tables(spark, tables_dir), keep=_keep(spark))
     out = new_run_folder(spark, "flatfile")
     B.write_flatfile(spark, flat, out, DEFAULT_CHUNKS)
     return B.read_flatfile(spark, out)

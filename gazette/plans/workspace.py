@@ -6,7 +6,7 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +42,15 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     if len(rows) != 1:
         return None
     return json.loads(rows[0]["value"])
+
+
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and read it back.
+
+    Cuts the lineage of an intermediate with several consumers: it is
+    computed once, consumers scan only the columns they need, and a lost
+    executor does not force the whole chain to be recomputed.
+    """
+    path = new_run_folder(spark, name)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
