@@ -87,7 +87,7 @@ def build_stages(tables: dict[str, DataFrame], keep: Keep = _lazy) -> Stages:
     names = V.business_names(tables["organisation"])
     business = V.business_variants(
         V.business_current_variants(names, best_current),
-        V.business_historical_variants(names, distinct),
+        V.business_historical_variants(names, distinct, keep=keep),
     )
     return Stages(
         base=base,

@@ -235,8 +235,15 @@ def _pick_by_tree(keys: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def business_historical_variants(
-    names: DataFrame, distinct: DataFrame, pair_budget: int = TREE_ROWS
+    names: DataFrame,
+    distinct: DataFrame,
+    pair_budget: int = TREE_ROWS,
+    keep=_lazy,
 ) -> DataFrame:
     """Each ended name before the address of its property that best fits its dates.
 
@@ -251,7 +258,8 @@ def business_historical_variants(
     ``pair_budget`` times their sum is decided by comparing every pair, which
     is cheapest there; any other property, such as a very large site with
     many names, goes through a date tree whose cost is linear in its rows.
-    Both ways are exact.
+    Both ways are exact. The candidates feed both ways and the final join;
+    ``keep`` may compute them once.
     """
     ended = names.where(F.col("end_date").isNotNull())
     name_keys = ended.select(
@@ -260,11 +268,14 @@ def business_historical_variants(
         F.col("end_date").alias("name_end"),
     ).distinct()
     payload = ["base_address", *ADDRESS_ATTRIBUTES, "status_rank", "last_update_date"]
-    candidates = first_per_key(
-        distinct.join(name_keys.select("uprn").distinct(), ["uprn"], "left_semi"),
-        ["uprn", "start_date", "end_date"],
-        _address_preference(),
-        payload=payload,
+    candidates = keep(
+        first_per_key(
+            distinct.join(name_keys.select("uprn").distinct(), ["uprn"], "left_semi"),
+            ["uprn", "start_date", "end_date"],
+            _address_preference(),
+            payload=payload,
+        ),
+        "historical_candidates",
     )
     sizes = (
         name_keys.groupBy("uprn")
@@ -274,16 +285,20 @@ def business_historical_variants(
     heavy = sizes.where(
         F.col("_names") * F.col("_cands") > F.lit(pair_budget) * (F.col("_names") + F.col("_cands"))
     ).select("uprn")
-    light = sizes.join(heavy, ["uprn"], "left_anti").select("uprn")
-    chosen = _pick_by_pairs(
-        name_keys.join(light, ["uprn"], "left_semi"),
-        candidates.join(light, ["uprn"], "left_semi"),
-    ).unionByName(
-        _pick_by_tree(
-            name_keys.join(heavy, ["uprn"], "left_semi"),
-            candidates.join(heavy, ["uprn"], "left_semi"),
+    if heavy.limit(1).count() == 0:
+        # No property needs the tree: one pass over bounded pairs.
+        chosen = _pick_by_pairs(name_keys, candidates)
+    else:
+        light = sizes.join(heavy, ["uprn"], "left_anti").select("uprn")
+        chosen = _pick_by_pairs(
+            name_keys.join(light, ["uprn"], "left_semi"),
+            candidates.join(light, ["uprn"], "left_semi"),
+        ).unionByName(
+            _pick_by_tree(
+                name_keys.join(heavy, ["uprn"], "left_semi"),
+                candidates.join(heavy, ["uprn"], "left_semi"),
+            )
         )
-    )
     picked = chosen.select(
         "uprn",
         _day_key("name_start").alias("_ns"),

@@ -132,10 +132,10 @@ def business_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def _business_inputs(spark: SparkSession, folder: str):
     t = _tables(spark, folder, "organisation", "lpi", "blpu", "street_descriptor")
-    distinct = A.distinct_addresses(
-        A.address_base(t["lpi"], t["blpu"], t["street_descriptor"])
+    base = stage_table(
+        spark, A.address_base(t["lpi"], t["blpu"], t["street_descriptor"]), "address_base"
     )
-    return V.business_names(t["organisation"]), distinct
+    return V.business_names(t["organisation"]), A.distinct_addresses(base)
 
 
 def business_current_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,14 +145,14 @@ def business_current_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_historical_variants(spark: SparkSession, folder: str) -> DataFrame:
     names, distinct = _business_inputs(spark, folder)
-    return V.business_historical_variants(names, distinct)
+    return V.business_historical_variants(names, distinct, keep=_keep(spark))
 
 
 def business_variants(spark: SparkSession, folder: str) -> DataFrame:
     names, distinct = _business_inputs(spark, folder)
     return V.business_variants(
         V.business_current_variants(names, A.best_current_address(distinct)),
-        V.business_historical_variants(names, distinct),
+        V.business_historical_variants(names, distinct, keep=_keep(spark)),
     )
 
 
@@ -226,9 +226,12 @@ def random_large_uprn(spark: SparkSession, folder: str) -> DataFrame:
 def uprn_conservation(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     base = stage_table(spark, A.address_base(t["lpi"], t["blpu"], t["street_descriptor"]), "address_base")
-    return R.uprn_conservation(
-        A.distinct_addresses(base), FF.address_flatfile(t, keep=lambda df, name: base)
-    )
+    staged = _keep(spark)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return base if name == "address_base" else staged(df, name)
+
+    return R.uprn_conservation(A.distinct_addresses(base), FF.address_flatfile(t, keep=keep))
 
 
 def chunk_assignment(spark: SparkSession, folder: str) -> DataFrame:

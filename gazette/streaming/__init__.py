@@ -1,0 +1 @@
+"""Incremental jobs over a landing folder (Structured Streaming)."""
