@@ -9,6 +9,8 @@ the split is complete.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,7 @@ def split_supply(
     out_dir: str,
     force: bool = False,
     level: int = ZSTD_LEVEL,
+    parallel_writes: int = 4,
 ) -> dict:
     """Write one Parquet table per record type under ``out_dir``.
 
@@ -98,9 +101,8 @@ def split_supply(
         line_counts = {p: n for p, n in prefix_counts.items() if p in known}
         dropped = sum(n for p, n in prefix_counts.items() if p not in known)
         routed = S.route_records(tagged.drop("prefix"))
-        per_type = []
-        misfits = 0
-        for code, table in sorted(RECORD_TYPES.items()):
+
+        def write_type(code: int, table: str) -> dict:
             obs = Observation(f"split_{table}")
             rows = S.parsed_lines(routed, table).observe(
                 obs,
@@ -114,15 +116,20 @@ def split_supply(
             write_table(good, table_path(out_dir, table), level)
             metrics = obs.get
             bad = int(metrics.get("misfits") or 0)
-            misfits += bad
-            per_type.append(
-                {
-                    "record_type": code,
-                    "table_name": table,
-                    "lines": int(line_counts.get(f"{code:02d}", 0)),
-                    "rows_written": int(metrics.get("lines") or 0) - bad,
-                }
-            )
+            return {
+                "record_type": code,
+                "table_name": table,
+                "lines": int(line_counts.get(f"{code:02d}", 0)),
+                "rows_written": int(metrics.get("lines") or 0) - bad,
+                "misfits": bad,
+            }
+
+        # The twelve writes are independent jobs over the cached lines; running
+        # them together lets small tables fill the cluster beside large ones.
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            results = list(pool.map(lambda item: write_type(*item), sorted(RECORD_TYPES.items())))
+        misfits = sum(r.pop("misfits") for r in results)
+        per_type = results
         if misfits:
             quarantine = S.malformed_records(routed)
             write_table(quarantine, f"{out_dir}/{QUARANTINE}", level)
