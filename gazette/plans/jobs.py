@@ -208,7 +208,15 @@ def variant_uplift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uprn_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return R.uprn_variants(_flat(spark, folder), EXAMPLE_UPRN, warn=False)
+    """The variants of the example property; warns when it has none.
+
+    The few matching rows are staged first, so the emptiness check does not
+    build the flat table a second time.
+    """
+    rows = stage_table(
+        spark, R.uprn_variants(_flat(spark, folder), EXAMPLE_UPRN, warn=False), "uprn_variants"
+    )
+    return R.uprn_variants(rows, EXAMPLE_UPRN, warn=True)
 
 
 def random_uprn(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,3 +161,24 @@ def test_checksum_statuses(spark, scratch):
         fh.write(b"aa")
     streamed = CS.folder_hashes(spark, os.path.join(scratch, "landed")).collect()
     assert [tuple(r) for r in streamed] == [("a.csv", hashlib.md5(b"aa").hexdigest())]
+
+
+def test_supply_folder_reads_csv_files_recursively(spark, scratch):
+    root = os.path.join(scratch, "supply")
+    os.makedirs(os.path.join(root, "vol1", "retry"))
+    for path, text in {"vol1/a.csv": "10,x\n", "vol1/retry/a.csv": "21,y", "vol1/note.txt": "n"}.items():
+        with open(os.path.join(root, path), "w") as fh:
+            fh.write(text)
+    files = S.read_supply_folder(spark, root)
+    got = sorted(tuple(r) for r in S.raw_lines(files).collect())
+    assert got == [("vol1/a.csv", 1, "10,x"), ("vol1/retry/a.csv", 1, "21,y")]
+
+
+def test_missing_tables_are_all_named(spark, scratch):
+    from gazette.sources.tables import MissingTablesError, required_inputs_check
+
+    table(spark, "blpu", [dict(uprn=1)]).write.parquet(os.path.join(scratch, "blpu.parquet"))
+    with pytest.raises(MissingTablesError) as err:
+        required_inputs_check(spark, scratch)
+    assert err.value.missing == ["lpi", "street_descriptor", "delivery_point", "organisation",
+                                 "classification"]
