@@ -16,6 +16,7 @@ from gazette.operators import reports as R
 from gazette.operators import streets as S
 from gazette.operators import variants as V
 from gazette.plans import build as B
+from gazette.plans import full_build as FB
 from gazette.plans import split as SP
 from gazette.plans.workspace import new_run_folder, stage_table
 from gazette.schemas import FLATFILE_INPUTS, RECORD_TYPES
@@ -334,11 +335,13 @@ def split_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def supply_to_flatfile(spark: SparkSession, folder: str) -> DataFrame:
     """Split the supply, build the flat table in chunks and read it back."""
-    tables_dir, _ = _split(spark, folder)
-    flat = FF.address_flatfile(T.read_record_tables(spark, tables_dir), keep=_keep(spark))
-    out = new_run_folder(spark, "flatfile")
-    B.write_flatfile(spark, flat, out, DEFAULT_CHUNKS)
-    return B.read_flatfile(spark, out)
+    return FB.build_from_supply(
+        spark,
+        _landed(spark, folder),
+        new_run_folder(spark, "record_tables"),
+        new_run_folder(spark, "flatfile"),
+        DEFAULT_CHUNKS,
+    )
 
 
 def rebuild_flatfile_chunks(spark: SparkSession, folder: str) -> DataFrame:
