@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gazette.plans.workspace import read_marker, write_marker
 from gazette.schemas import RECORD_TYPES
 from gazette.sources import supply as S
+from gazette.sources.archives import archive_lines_as_files, scan_archives
 from gazette.sources.tables import read_table, table_path
 
 REPORT = "_split_report"
@@ -83,8 +84,34 @@ def split_supply(
     out_dir = out_dir.rstrip("/")
     if not force and split_is_complete(spark, out_dir):
         return split_report(spark, out_dir)
+    return split_lines(spark, S.raw_lines(files), out_dir, level, parallel_writes)
 
-    lines = S.raw_lines(files)
+
+def split_archives(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    force: bool = False,
+    level: int = ZSTD_LEVEL,
+    parallel_writes: int = 4,
+) -> dict:
+    """The split of every ``.csv`` member of the zip archives under ``folder``."""
+    out_dir = out_dir.rstrip("/")
+    if not force and split_is_complete(spark, out_dir):
+        return split_report(spark, out_dir)
+    lines = archive_lines_as_files(scan_archives(spark, folder))
+    return split_lines(spark, lines, out_dir, level, parallel_writes)
+
+
+def split_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    level: int = ZSTD_LEVEL,
+    parallel_writes: int = 4,
+) -> dict:
+    """Split supply lines ``(file_path, line_number, line)`` into record tables."""
+    out_dir = out_dir.rstrip("/")
     tagged = lines.select(
         "file_path",
         "line_number",

@@ -182,3 +182,22 @@ def test_missing_tables_are_all_named(spark, scratch):
         required_inputs_check(spark, scratch)
     assert err.value.missing == ["lpi", "street_descriptor", "delivery_point", "organisation",
                                  "classification"]
+
+
+def test_split_from_zip_archives_equals_split_from_files(spark, scratch):
+    lines = [
+        '10,"CUSTODIAN",9000,2026-06-30,1,2026-06-30,00:00:30,"2.0","F"',
+        '21,"I",1,100,1,,,,1.0,2.0,3.0,4.0,1,9000,"E",2001-01-01,,,2001-01-01,"D","AB1 2CD",0',
+        "77,unknown",
+    ]
+    text = "﻿" + "\n".join(lines) + "\n"
+    os.makedirs(os.path.join(scratch, "zips"))
+    with zipfile.ZipFile(os.path.join(scratch, "zips", "v.zip"), "w") as zf:
+        zf.writestr("f.csv", text)
+    from_zip = SP.split_archives(spark, os.path.join(scratch, "zips"), os.path.join(scratch, "a"))
+    from_files = SP.split_supply(spark, _files(spark, {"v/f.csv": text.encode()}),
+                                 os.path.join(scratch, "b"))
+    assert from_zip["tables"] == from_files["tables"] and from_zip["passed"]
+    a = read_table(spark, os.path.join(scratch, "a"), "blpu").collect()
+    b = read_table(spark, os.path.join(scratch, "b"), "blpu").collect()
+    assert a == b and len(a) == 1
