@@ -201,3 +201,13 @@ def test_split_from_zip_archives_equals_split_from_files(spark, scratch):
     a = read_table(spark, os.path.join(scratch, "a"), "blpu").collect()
     b = read_table(spark, os.path.join(scratch, "b"), "blpu").collect()
     assert a == b and len(a) == 1
+
+
+def test_undeclared_record_type_gets_inferred_columns(spark, scratch):
+    # made-up lines of a record type with no declared schema
+    text = '77,"I",0,"RESERVED, TYPE",2026-06-30\n77,"U",12,"OTHER",2026-07-01\n10,x\n'
+    lines = S.raw_lines(_files(spark, {"s/f.csv": text.encode()}))
+    undeclared = lines.where(~S.record_prefix().isin(*[f"{c:02d}" for c in RECORD_TYPES]))
+    inferred = S.parse_inferred(spark, undeclared, os.path.join(scratch, "staged"))
+    assert [t for _, t in inferred.dtypes] == ["int", "string", "int", "string", "date"]
+    assert sorted(r[3] for r in inferred.collect()) == ["OTHER", "RESERVED, TYPE"]
