@@ -16,7 +16,8 @@ through parent references, which are keyed by the parent's own uprn.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,3 +153,39 @@ def write_sorted_flatfile(flat: DataFrame, out_dir: str) -> None:
         .option("compression", COMPRESSION)
         .parquet(out_dir)
     )
+
+
+def input_snapshot(spark: SparkSession, paths: list[str]) -> str:
+    """A key of the files under ``paths``: their names, sizes and modification times.
+
+    Lists the files through Spark without reading their content.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    digest = hashlib.sha1()
+    for row in sorted(listing, key=lambda r: r["path"]):
+        digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}\n".encode())
+    return digest.hexdigest()[:16]
+
+
+def built_flatfile(
+    spark: SparkSession,
+    input_paths: list[str],
+    build: Callable[[], DataFrame],
+    root: str,
+    num_chunks: int = 1,
+) -> DataFrame:
+    """The flat table of these inputs, written once under ``root`` and then reused.
+
+    The dataset is keyed by ``input_snapshot``, so a change to any input file
+    builds a new one; an unfinished dataset of the same key is completed.
+    """
+    out = f"{root.rstrip('/')}/flatfile-{input_snapshot(spark, input_paths)}"
+    if not is_complete(spark, out, num_chunks):
+        write_flatfile(spark, build(), out, num_chunks)
+    return read_flatfile(spark, out)

@@ -18,7 +18,7 @@ from gazette.operators import variants as V
 from gazette.plans import build as B
 from gazette.plans import full_build as FB
 from gazette.plans import split as SP
-from gazette.plans.workspace import new_run_folder, stage_table
+from gazette.plans.workspace import new_run_folder, shared_root, stage_table
 from gazette.schemas import FLATFILE_INPUTS, RECORD_TYPES
 from gazette.sources import checksums as CS
 from gazette.sources import supply as SU
@@ -45,6 +45,22 @@ def _flat(spark: SparkSession, folder: str) -> DataFrame:
     return FF.address_flatfile(_tables(spark, folder), keep=_keep(spark))
 
 
+def _built_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table of these tables as written by an earlier build, or built now.
+
+    Reports read a written flat table, as they do after a build; it is rebuilt
+    whenever any input file changes.
+    """
+    tables = _tables(spark, folder)
+    return B.built_flatfile(
+        spark,
+        [T.table_path(folder, name) for name in FLATFILE_INPUTS],
+        lambda: FF.address_flatfile(tables, keep=_keep(spark)),
+        shared_root(spark),
+        DEFAULT_CHUNKS,
+    )
+
+
 def _base(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder, "lpi", "blpu", "street_descriptor")
     return A.address_base(t["lpi"], t["blpu"], t["street_descriptor"])
@@ -194,18 +210,18 @@ def address_flatfile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_flatfile(spark: SparkSession, folder: str) -> DataFrame:
-    return FF.sorted_flatfile(_flat(spark, folder))
+    return FF.sorted_flatfile(_built_flat(spark, folder))
 
 
 # Reports over the flat table.
 
 
 def flatfile_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return R.flatfile_statistics(_flat(spark, folder))
+    return R.flatfile_statistics(_built_flat(spark, folder))
 
 
 def variant_uplift(spark: SparkSession, folder: str) -> DataFrame:
-    return R.variant_uplift(_flat(spark, folder))
+    return R.variant_uplift(_built_flat(spark, folder))
 
 
 def uprn_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,32 +231,27 @@ def uprn_variants(spark: SparkSession, folder: str) -> DataFrame:
     build the flat table a second time.
     """
     rows = stage_table(
-        spark, R.uprn_variants(_flat(spark, folder), EXAMPLE_UPRN, warn=False), "uprn_variants"
+        spark, R.uprn_variants(_built_flat(spark, folder), EXAMPLE_UPRN, warn=False), "uprn_variants"
     )
     return R.uprn_variants(rows, EXAMPLE_UPRN, warn=True)
 
 
 def random_uprn(spark: SparkSession, folder: str) -> DataFrame:
-    return R.random_uprn(_flat(spark, folder), DEFAULT_SEED)
+    return R.random_uprn(_built_flat(spark, folder), DEFAULT_SEED)
 
 
 def top_uprns(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_uprns(_flat(spark, folder), 100)
+    return R.top_uprns(_built_flat(spark, folder), 100)
 
 
 def random_large_uprn(spark: SparkSession, folder: str) -> DataFrame:
-    return R.random_large_uprn(_flat(spark, folder), 100, None, DEFAULT_SEED)
+    return R.random_large_uprn(_built_flat(spark, folder), 100, None, DEFAULT_SEED)
 
 
 def uprn_conservation(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    base = stage_table(spark, A.address_base(t["lpi"], t["blpu"], t["street_descriptor"]), "address_base")
-    staged = _keep(spark)
-
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        return base if name == "address_base" else staged(df, name)
-
-    return R.uprn_conservation(A.distinct_addresses(base), FF.address_flatfile(t, keep=keep))
+    distinct = A.distinct_addresses(A.address_base(t["lpi"], t["blpu"], t["street_descriptor"]))
+    return R.uprn_conservation(distinct, _built_flat(spark, folder))
 
 
 def chunk_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +259,7 @@ def chunk_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chunk_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return R.chunk_metrics(spark, _flat(spark, folder), DEFAULT_CHUNKS)
+    return R.chunk_metrics(spark, _built_flat(spark, folder), DEFAULT_CHUNKS)
 
 
 def required_inputs_check(spark: SparkSession, folder: str) -> DataFrame:
