@@ -11,7 +11,6 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gazette.schemas import FLATFILE_INPUTS, record_schema
 
@@ -89,7 +88,3 @@ def required_inputs_check(
     if missing:
         raise MissingTablesError(missing, folder)
     return spark.createDataFrame(rows, "table_name STRING, present BOOLEAN, rows BIGINT")
-
-
-def uprn_column(df: DataFrame) -> DataFrame:
-    return df.select(F.col("uprn").cast("bigint").alias("uprn"))
