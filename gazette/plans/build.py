@@ -17,8 +17,12 @@ through parent references, which are keyed by the parent's own uprn.
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,6 +177,25 @@ def input_snapshot(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:16]
 
 
+def _complete_builds(spark: SparkSession, base: str, num_chunks: int) -> list[str]:
+    """Finished datasets of ``num_chunks`` chunks directly under ``base``."""
+    try:
+        markers = (
+            spark.read.text(f"{base}/*/{MARKER}")
+            .select(F.col("_metadata.file_path").alias("path"), "value")
+            .collect()
+        )
+    except AnalysisException:
+        return []
+    found = []
+    for row in markers:
+        state = json.loads(row["value"])
+        done = sorted(state["complete"]) == list(range(state["num_chunks"]))
+        if done and state["num_chunks"] == num_chunks:
+            found.append(row["path"].split(f"/{MARKER}/")[0])
+    return sorted(found)
+
+
 def built_flatfile(
     spark: SparkSession,
     input_paths: list[str],
@@ -182,10 +205,14 @@ def built_flatfile(
 ) -> DataFrame:
     """The flat table of these inputs, written once under ``root`` and then reused.
 
-    The dataset is keyed by ``input_snapshot``, so a change to any input file
-    builds a new one; an unfinished dataset of the same key is completed.
+    Datasets are grouped by ``input_snapshot``, so a change to any input file
+    leads to a new build. Each build writes its own folder, so concurrent
+    callers never overwrite each other; readers take any finished one.
     """
-    out = f"{root.rstrip('/')}/flatfile-{input_snapshot(spark, input_paths)}"
-    if not is_complete(spark, out, num_chunks):
-        write_flatfile(spark, build(), out, num_chunks)
+    base = f"{root.rstrip('/')}/flatfile-{input_snapshot(spark, input_paths)}"
+    found = _complete_builds(spark, base, num_chunks)
+    if found:
+        return read_flatfile(spark, found[0])
+    out = f"{base}/{uuid.uuid4().hex[:12]}"
+    write_flatfile(spark, build(), out, num_chunks)
     return read_flatfile(spark, out)
