@@ -192,3 +192,26 @@ def test_lpi_beats_equal_delivery_text_and_primaries(spark):
         (2, "PROV", "LPI", False, "P2"),
         (3, "BOX", "DELIVERY_POINT", True, "DP3"),
     ]
+
+
+def test_referenced_streets_keep_the_best_descriptors(spark, data_dir):
+    from gazette.sources.tables import read_record_tables
+
+    t = read_record_tables(spark, str(data_dir / "sf0.01"), ["street_descriptor", "lpi"])
+    kept = S.referenced_streets(t["street_descriptor"], t["lpi"]).drop("pair_referenced")
+    usrns = S.street_keys(t["lpi"]).select("usrn").distinct()
+    for pick in (S.best_street_by_language, S.best_street_any):
+        whole = pick(t["street_descriptor"]).join(usrns, ["usrn"], "left_semi")
+        assert sorted(map(tuple, pick(kept).collect()), key=str) == sorted(
+            map(tuple, whole.collect()), key=str)
+
+
+def test_conservation_fails_when_a_property_is_lost(spark):
+    import pytest
+
+    t = sample(spark)
+    base = A.address_base(t["lpi"], t["blpu"], t["street_descriptor"])
+    flat = FF.address_flatfile(t)
+    assert [tuple(r) for r in R.uprn_conservation(A.distinct_addresses(base), flat).collect()] == []
+    with pytest.raises(Exception, match="lost from the flat table"):
+        R.uprn_conservation(A.distinct_addresses(base), flat.where("uprn <> 100100077917")).collect()
