@@ -18,7 +18,7 @@ from gazette.operators import variants as V
 from gazette.plans import build as B
 from gazette.plans import full_build as FB
 from gazette.plans import split as SP
-from gazette.plans.workspace import new_run_folder, shared_root, stage_table
+from gazette.plans.workspace import new_run_folder, shared_root, stage_table, staging
 from gazette.schemas import FLATFILE_INPUTS, RECORD_TYPES
 from gazette.sources import checksums as CS
 from gazette.sources import supply as SU
@@ -38,7 +38,7 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFram
 
 def _keep(spark: SparkSession):
     """Stage shared intermediates once in the cluster's shared folder."""
-    return lambda df, name: stage_table(spark, df, name)
+    return staging(spark)
 
 
 def _flat(spark: SparkSession, folder: str) -> DataFrame:

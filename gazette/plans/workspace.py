@@ -54,3 +54,12 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(spark, name)
     df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def staging(spark: SparkSession):
+    """A ``keep`` hook for the flat table build that stages shared intermediates.
+
+    Pass it as ``address_flatfile(tables, keep=staging(spark))`` so the address
+    base and the historical candidates are computed once.
+    """
+    return lambda df, name: stage_table(spark, df, name)
