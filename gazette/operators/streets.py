@@ -28,10 +28,20 @@ def best_street_by_language(street_descriptor: DataFrame) -> DataFrame:
     )
 
 
-def best_street_any(street_descriptor: DataFrame) -> DataFrame:
-    """One descriptor per usrn in any language: the most recent, English first."""
+def best_street_any(
+    street_descriptor: DataFrame, by_language: DataFrame | None = None
+) -> DataFrame:
+    """One descriptor per usrn in any language: the most recent, English first.
+
+    Within one language this order is the per-language order, so the winner is
+    always the best descriptor of its own language: the pick runs over the
+    per-language bests (``by_language``, computed when not given) instead of
+    over every descriptor again.
+    """
+    if by_language is None:
+        by_language = best_street_by_language(street_descriptor)
     return first_per_key(
-        street_descriptor,
+        by_language,
         ["usrn"],
         [
             *recency_keys(),
@@ -54,10 +64,11 @@ def with_street_names(
     when that value is set, else from its best descriptor in any language, one
     column at a time. A NULL or unknown usrn gives NULL names.
     """
-    by_language = best_street_by_language(street_descriptor).select(
+    best = best_street_by_language(street_descriptor)
+    by_language = best.select(
         "usrn", "language", *[F.col(c).alias(f"_lang_{c}") for c in _NAME_COLUMNS]
     )
-    any_language = best_street_any(street_descriptor).select(
+    any_language = best_street_any(street_descriptor, best).select(
         "usrn", *[F.col(c).alias(f"_any_{c}") for c in _NAME_COLUMNS]
     )
     joined = addresses.join(by_language, ["usrn", "language"], "left").join(
