@@ -20,8 +20,7 @@ TABLE_JOBS = [
 ]
 SUPPLY_JOBS = ["raw_lines", "route_records", "record_counts", "dropped_lines",
                "supply_checksum_audit"]
-ODD_JOBS = ["address_base", "business_historical_variants", "dedupe_variants",
-            "address_flatfile", "flatfile_statistics", "uprn_conservation"]
+ODD_JOBS = TABLE_JOBS
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
@@ -43,3 +42,10 @@ def test_odd_rows_match_statement(spark, data_dir, name):
     folder = str(data_dir / "odd")
     problem = diff(getattr(jobs, name)(spark, folder), folder, getattr(ST, name.upper() + "_SQL"))
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", SUPPLY_JOBS)
+def test_odd_supply_matches_statement(spark, data_dir, name):
+    folder = str(data_dir / "odd")
+    problem = diff(getattr(jobs, name)(spark, folder), folder, getattr(SST, name.upper() + "_SQL"))
+    assert problem is None, problem
