@@ -74,65 +74,80 @@ def _distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendered inner part, outer part and both, per lpi_key."""
     return A.address_components(_tables(spark, folder, "lpi")["lpi"])
 
 
 def eligible_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses of status 1, 3, 6 or 8 on properties not flagged non-postal."""
     t = _tables(spark, folder, "lpi", "blpu")
     return A.eligible_addresses(t["lpi"], t["blpu"])
 
 
 def best_street_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recent descriptor per street and language."""
     return S.best_street_by_language(_tables(spark, folder, "street_descriptor")["street_descriptor"])
 
 
 def best_street_any(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recent descriptor per street in any language, English first."""
     return S.best_street_any(_tables(spark, folder, "street_descriptor")["street_descriptor"])
 
 
 def street_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Street, locality and town chosen for each lpi_key."""
     t = _tables(spark, folder, "lpi", "street_descriptor")
     return S.street_fallback(t["lpi"], t["street_descriptor"])
 
 
 def referenced_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptors of streets that addresses refer to, flagging referenced languages."""
     t = _tables(spark, folder, "street_descriptor", "lpi")
     return S.referenced_streets(t["street_descriptor"], t["lpi"])
 
 
 def street_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (usrn, language) pairs that addresses refer to."""
     return S.street_keys(_tables(spark, folder, "lpi")["lpi"])
 
 
 def address_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Each eligible address with its property's attributes and rendered text."""
     return _base(spark, folder)
 
 
 def distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rendered addresses per property with status and dates."""
     return _distinct(spark, folder)
 
 
 def best_current_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Each property's best approved, alternative or provisional address."""
     return A.best_current_address(_distinct(spark, folder))
 
 
 def floor_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The floor word read from each eligible address's level."""
     return A.floor_level(_base(spark, folder))
 
 
 def hierarchy_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each property as child, parent or standalone."""
     return P.hierarchy_levels(_tables(spark, folder, "blpu")["blpu"])
 
 
 def parent_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uprn named as a parent, with the number of rows naming it."""
     return P.parent_keys(_tables(spark, folder, "blpu")["blpu"])
 
 
 def best_delivery_point(spark: SparkSession, folder: str) -> DataFrame:
+    """One udprn per property: the most recent point with one."""
     return P.best_delivery_point(_tables(spark, folder, "delivery_point")["delivery_point"])
 
 
 def best_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """One classification code per property, preferred scheme first."""
     return P.best_classification(_tables(spark, folder, "classification")["classification"])
 
 
@@ -140,10 +155,12 @@ def best_classification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lpi_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """One variant per distinct eligible address, labelled by status."""
     return V.lpi_variants(_distinct(spark, folder))
 
 
 def business_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading and legal names per organisation row, trimmed, blanks dropped."""
     return V.business_names(_tables(spark, folder, "organisation")["organisation"])
 
 
@@ -156,16 +173,19 @@ def _business_inputs(spark: SparkSession, folder: str):
 
 
 def business_current_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Open business names before their property's best current address."""
     names, distinct = _business_inputs(spark, folder)
     return V.business_current_variants(names, A.best_current_address(distinct))
 
 
 def business_historical_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Ended business names before the address that best fits their dates."""
     names, distinct = _business_inputs(spark, folder)
     return V.business_historical_variants(names, distinct, keep=_keep(spark))
 
 
 def business_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Current and historical business variants."""
     names, distinct = _business_inputs(spark, folder)
     return V.business_variants(
         V.business_current_variants(names, A.best_current_address(distinct)),
@@ -174,14 +194,17 @@ def business_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery point rendered as one address line."""
     return V.delivery_address(_tables(spark, folder, "delivery_point")["delivery_point"])
 
 
 def delivery_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """A DELIVERY variant per delivery point with a postcode and an address."""
     return V.delivery_variants(_tables(spark, folder, "delivery_point")["delivery_point"])
 
 
 def level_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Floor-word variants of addresses with a usable level."""
     return V.level_variants(_base(spark, folder))
 
 
@@ -189,27 +212,33 @@ def level_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The four generators' variants stacked in one typed schema."""
     return FF.all_variants(_tables(spark, folder), _keep(spark))
 
 
 def normalize_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct variant text with its dedupe key."""
     return FF.normalize_address(FF.all_variants(_tables(spark, folder), _keep(spark)))
 
 
 def dedupe_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """One variant per property and normalised text."""
     variants = FF.all_variants(_tables(spark, folder), _keep(spark))
     return FF.dedupe_variants(FF.normalized_variants(variants))
 
 
 def elect_primary(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated variants with one primary ensured per property."""
     return FF.elect_primary(dedupe_variants(spark, folder))
 
 
 def address_flatfile(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table, built afresh from the six record tables."""
     return _flat(spark, folder)
 
 
 def sorted_flatfile(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table ordered by uprn, source and variant_label."""
     return FF.sorted_flatfile(_built_flat(spark, folder))
 
 
@@ -217,10 +246,12 @@ def sorted_flatfile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatfile_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties, variants, and mean, median, min and max variants per property."""
     return R.flatfile_statistics(_built_flat(spark, folder))
 
 
 def variant_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra variants per property as a percentage."""
     return R.variant_uplift(_built_flat(spark, folder))
 
 
@@ -237,32 +268,39 @@ def uprn_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def random_uprn(spark: SparkSession, folder: str) -> DataFrame:
+    """The variants of one property drawn uniformly with the default seed."""
     return R.random_uprn(_built_flat(spark, folder), DEFAULT_SEED)
 
 
 def top_uprns(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 properties with the most variants."""
     return R.top_uprns(_built_flat(spark, folder), 100)
 
 
 def random_large_uprn(spark: SparkSession, folder: str) -> DataFrame:
+    """The variants of one property drawn from the 100 largest."""
     return R.random_large_uprn(_built_flat(spark, folder), 100, None, DEFAULT_SEED)
 
 
 def uprn_conservation(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties lost from (fails) or added to the flat table."""
     t = _tables(spark, folder)
     distinct = A.distinct_addresses(A.address_base(t["lpi"], t["blpu"], t["street_descriptor"]))
     return R.uprn_conservation(distinct, _built_flat(spark, folder))
 
 
 def chunk_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunk of every uprn for four chunks."""
     return R.chunk_assignment(_tables(spark, folder), DEFAULT_CHUNKS)
 
 
 def chunk_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Properties and rows in each of four chunks of the flat table."""
     return R.chunk_metrics(spark, _built_flat(spark, folder), DEFAULT_CHUNKS)
 
 
 def required_inputs_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence and row count of the six input tables; fails naming any missing."""
     return T.required_inputs_check(spark, folder)
 
 
@@ -278,18 +316,22 @@ def _routed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every landed .csv file."""
     return SU.raw_lines(_landed(spark, folder))
 
 
 def route_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of known record types tagged with type and table."""
     return _routed(spark, folder)
 
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per known record type, all twelve."""
     return SU.record_counts(spark, _routed(spark, folder))
 
 
 def dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of unknown type, counted by prefix."""
     return SU.dropped_lines(SU.raw_lines(_landed(spark, folder)))
 
 
@@ -324,6 +366,7 @@ def parse_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supply_checksum_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files against the manifest's MD5 checksums."""
     manifest = spark.read.parquet(T.table_path(folder, "supply_manifest"))
     return CS.checksum_audit(CS.landed_hashes(_landed(spark, folder)), manifest)
 
@@ -340,6 +383,7 @@ def supply_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Known lines against rows written by a fresh split."""
     _, report = _split(spark, folder)
     return SP.reconciliation_table(spark, report)
 
