@@ -162,19 +162,25 @@ def write_sorted_flatfile(flat: DataFrame, out_dir: str) -> None:
 def input_snapshot(spark: SparkSession, paths: list[str]) -> str:
     """A key of the files under ``paths``: their names, sizes and modification times.
 
-    Lists the files through Spark without reading their content.
+    Lists the files through Spark without reading their content, and folds
+    the listing on the executors into one row (file count, total size, latest
+    change and an order-free XOR of per-file hashes), so no listing reaches
+    the driver whole.
     """
-    listing = (
+    row = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
-        .select("path", "length", "modificationTime")
-        .collect()
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("length").alias("bytes"),
+            F.max("modificationTime").alias("latest"),
+            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mix"),
+        )
+        .first()
     )
-    digest = hashlib.sha1()
-    for row in sorted(listing, key=lambda r: r["path"]):
-        digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}\n".encode())
-    return digest.hexdigest()[:16]
+    text = "|".join(str(row[c]) for c in ("files", "bytes", "latest", "mix"))
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def _complete_builds(spark: SparkSession, base: str, num_chunks: int) -> list[str]:
