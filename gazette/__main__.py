@@ -54,11 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     from gazette.plans import full_build as FB
     from gazette.plans import split as SP
     from gazette.plans.workspace import stage_table
-    from gazette.sources import supply as S
     from gazette.sources.tables import read_record_tables
 
     if args.step == "split":
-        report = SP.split_supply(spark, S.read_supply_folder(spark, args.supply), args.tables, args.force)
+        report = SP.split_supply_folder(spark, args.supply, args.tables, args.force)
         print(json.dumps(report, indent=2))
     elif args.step == "flatfile":
         flat = FF.address_flatfile(
@@ -67,9 +66,8 @@ def main(argv: list[str] | None = None) -> None:
         state = B.write_flatfile(spark, flat, args.out, args.chunks, args.force, args.chunks_per_job)
         print(json.dumps(state))
     elif args.step == "build":
-        FB.build_from_supply(
-            spark, S.read_supply_folder(spark, args.supply), args.tables, args.out, args.chunks,
-            args.force,
+        FB.build_from_supply_folder(
+            spark, args.supply, args.tables, args.out, args.chunks, args.force
         )
         print(json.dumps(B.build_state(spark, args.out)))
     elif args.step == "stats":

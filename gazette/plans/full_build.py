@@ -12,7 +12,7 @@ from gazette.operators import flatfile as FF
 from gazette.operators.properties import PREFERRED_CLASS_SCHEME
 from gazette.plans import build as B
 from gazette.plans import split as SP
-from gazette.plans.workspace import stage_table
+from gazette.plans.workspace import staging
 from gazette.sources.tables import read_record_tables
 
 
@@ -28,10 +28,40 @@ def build_from_supply(
 ) -> DataFrame:
     """Split ``files`` into record tables, build and write the flat table, read it back."""
     SP.split_supply(spark, files, tables_dir, force=force)
+    return build_from_tables(
+        spark, tables_dir, flatfile_dir, num_chunks, force, chunks_per_job, preferred_scheme
+    )
+
+
+def build_from_supply_folder(
+    spark: SparkSession,
+    folder: str,
+    tables_dir: str,
+    flatfile_dir: str,
+    num_chunks: int = 1,
+    force: bool = False,
+    chunks_per_job: int | None = None,
+    preferred_scheme: str = PREFERRED_CLASS_SCHEME,
+) -> DataFrame:
+    """As ``build_from_supply`` for a folder of landed files of any size."""
+    SP.split_supply_folder(spark, folder, tables_dir, force=force)
+    return build_from_tables(
+        spark, tables_dir, flatfile_dir, num_chunks, force, chunks_per_job, preferred_scheme
+    )
+
+
+def build_from_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    flatfile_dir: str,
+    num_chunks: int = 1,
+    force: bool = False,
+    chunks_per_job: int | None = None,
+    preferred_scheme: str = PREFERRED_CLASS_SCHEME,
+) -> DataFrame:
+    """Build and write the flat table of split record tables, skipping finished chunks."""
     if force or not B.is_complete(spark, flatfile_dir, num_chunks) or chunks_per_job:
         tables = read_record_tables(spark, tables_dir)
-        flat = FF.address_flatfile(
-            tables, preferred_scheme, keep=lambda df, name: stage_table(spark, df, name)
-        )
+        flat = FF.address_flatfile(tables, preferred_scheme, keep=staging(spark))
         B.write_flatfile(spark, flat, flatfile_dir, num_chunks, force, chunks_per_job)
     return B.read_flatfile(spark, flatfile_dir)

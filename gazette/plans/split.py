@@ -87,6 +87,27 @@ def split_supply(
     return split_lines(spark, S.raw_lines(files), out_dir, level, parallel_writes)
 
 
+def split_supply_folder(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    force: bool = False,
+    level: int = ZSTD_LEVEL,
+    parallel_writes: int = 4,
+) -> dict:
+    """The split of every ``.csv`` file under ``folder``, read in splittable blocks.
+
+    No file size limit applies: large files are read by many tasks.
+    """
+    out_dir = out_dir.rstrip("/")
+    if not force and split_is_complete(spark, out_dir):
+        return split_report(spark, out_dir)
+    lines = S.read_supply_lines(spark, folder)
+    if lines.limit(1).count() == 0:
+        raise S.NoSupplyFilesError(f"no .csv line found under {folder}")
+    return split_lines(spark, lines, out_dir, level, parallel_writes)
+
+
 def split_archives(
     spark: SparkSession,
     folder: str,

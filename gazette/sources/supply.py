@@ -14,7 +14,7 @@ that the optimizer could prune.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -238,3 +238,48 @@ def parse_inferred(spark: SparkSession, lines: DataFrame, staging: str) -> DataF
     lines.select("line").write.mode("overwrite").text(staging)
     options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "columnNameOfCorruptRecord")}
     return spark.read.options(**options).option("inferSchema", "true").csv(staging)
+
+
+def read_supply_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every ``*.csv`` file under ``folder``, with exact line numbers.
+
+    Uses Spark's splittable text source, so a file of any size is read by
+    many tasks. Line numbers are recovered without ordering the data: each
+    split (file block) counts its lines, a running sum over the blocks of a
+    file (one row per block) gives each block's first line number, and a
+    line's place within its block comes from the increasing row id, which is
+    contiguous within a block. Lines end at ``\\n`` only; one byte order mark
+    at the start of a line is removed.
+    """
+    root = _path_part(folder.rstrip("/")).rstrip("/")
+    text = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .text(folder)
+        .select(
+            F.regexp_replace(
+                F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/", ""
+            ).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("raw"),
+        )
+    )
+    blocks = text.groupBy("file_path", "block").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("row_id").alias("first_id")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = blocks.select(
+        "file_path",
+        "block",
+        "first_id",
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
+    )
+    return text.join(offsets, ["file_path", "block"]).select(
+        "file_path",
+        (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint").alias("line_number"),
+        F.regexp_replace(F.col("raw"), "^" + _BOM, "").alias("line"),
+    )

@@ -211,3 +211,21 @@ def test_undeclared_record_type_gets_inferred_columns(spark, scratch):
     inferred = S.parse_inferred(spark, undeclared, os.path.join(scratch, "staged"))
     assert [t for _, t in inferred.dtypes] == ["int", "string", "int", "string", "date"]
     assert sorted(r[3] for r in inferred.collect()) == ["OTHER", "RESERVED, TYPE"]
+
+
+def test_splittable_folder_reader_numbers_lines_exactly(spark, scratch):
+    root = os.path.join(scratch, "big")
+    os.makedirs(os.path.join(root, "v"))
+    # made-up lines; the file is read in many small splits below
+    lines = ["﻿10,first"] + [f"24,line {i},{'x' * (i % 37)}" for i in range(2, 3000)] + ["99,last"]
+    with open(os.path.join(root, "v", "a.csv"), "w") as fh:
+        fh.write("\n".join(lines))
+    with open(os.path.join(root, "v", "b.csv"), "w") as fh:
+        fh.write("21,one\n21,two\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted(tuple(r) for r in S.read_supply_lines(spark, root).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted(tuple(r) for r in S.raw_lines(S.read_supply_folder(spark, root)).collect())
+    assert got == want and len(got) == len(lines) + 2
