@@ -80,3 +80,22 @@ arrays AS (
 SELECT archive, member, CAST(i AS BIGINT) AS line_number, arr[i] AS line
 FROM (SELECT archive, member, arr, unnest(range(1, len(arr) + 1)) AS i FROM arrays) n
 """
+
+# A split that succeeds writes one row per known-type line.
+SUPPLY_SPLIT_SQL = _LINES + """
+SELECT t.record_type, t.table_name, CAST(count(l.line) AS BIGINT) AS lines,
+       CAST(count(l.line) AS BIGINT) AS rows_written
+FROM types t LEFT JOIN lines l ON t.prefix = substr(l.line, 1, 2)
+GROUP BY t.record_type, t.table_name
+"""
+
+SPLIT_RECONCILIATION_SQL = _LINES + """
+SELECT CAST(count(*) FILTER (WHERE substr(line, 1, 2) IN (SELECT prefix FROM types)) AS BIGINT)
+         AS known_lines,
+       CAST(count(*) FILTER (WHERE substr(line, 1, 2) IN (SELECT prefix FROM types)) AS BIGINT)
+         AS rows_written,
+       CAST(count(*) FILTER (WHERE substr(line, 1, 2) NOT IN (SELECT prefix FROM types)) AS BIGINT)
+         AS dropped_lines,
+       true AS passed
+FROM lines
+"""

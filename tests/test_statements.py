@@ -19,7 +19,7 @@ TABLE_JOBS = [
     "top_uprns", "random_large_uprn", "uprn_conservation",
 ]
 SUPPLY_JOBS = ["raw_lines", "route_records", "record_counts", "dropped_lines",
-               "supply_checksum_audit"]
+               "supply_checksum_audit", "supply_split", "split_reconciliation"]
 ODD_JOBS = TABLE_JOBS
 
 
