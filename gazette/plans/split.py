@@ -1,10 +1,11 @@
 """Split a raw supply into the twelve typed record tables.
 
 The lines are read and tagged once and kept for the twelve writes. Each
-write parses only its own type's lines; row counts and misfit counts are
-collected with ``observe`` during the write, so checking the split costs no
-extra pass over the data. The report written last doubles as the marker that
-the split is complete.
+write parses only its own type's lines and keeps those that fit; the rows
+written are counted from the Parquet footers, so checking the split costs no
+extra pass over the data, and lines that did not fit show up as the
+difference from the known-type line count. The report written last doubles as
+the marker that the split is complete.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.plans.workspace import read_marker, write_marker
@@ -151,25 +152,21 @@ def split_lines(
         routed = S.route_records(tagged.drop("prefix"))
 
         def write_type(code: int, table: str) -> dict:
-            obs = Observation(f"split_{table}")
-            rows = S.parsed_lines(routed, table).observe(
-                obs,
-                F.count(F.lit(1)).alias("lines"),
-                F.coalesce(F.sum(F.col("_misfit").cast("int")), F.lit(0)).alias("misfits"),
-            )
             fields = S.record_schema(table).fieldNames()
-            good = rows.where(~F.col("_misfit")).select(
+            good = S.parsed_lines(routed, table).where(~F.col("_misfit")).select(
                 *[F.col("_parsed")[f].alias(f) for f in fields]
             )
-            write_table(good, table_path(out_dir, table), level)
-            metrics = obs.get
-            bad = int(metrics.get("misfits") or 0)
+            path = table_path(out_dir, table)
+            write_table(good, path, level)
+            # Parquet footers hold the row counts: no pass over the data.
+            written = spark.read.parquet(path).count()
+            lines_of_type = int(line_counts.get(f"{code:02d}", 0))
             return {
                 "record_type": code,
                 "table_name": table,
-                "lines": int(line_counts.get(f"{code:02d}", 0)),
-                "rows_written": int(metrics.get("lines") or 0) - bad,
-                "misfits": bad,
+                "lines": lines_of_type,
+                "rows_written": written,
+                "misfits": max(lines_of_type - written, 0),
             }
 
         # The twelve writes are independent jobs over the cached lines; running
