@@ -73,7 +73,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.step == "stats":
         R.flatfile_statistics(B.read_flatfile(spark, args.flatfile)).show(truncate=False)
     elif args.step == "lookup":
-        R.uprn_variants(B.read_flatfile(spark, args.flatfile), args.uprn).show(truncate=False)
+        R.uprn_variants(B.lookup_rows(spark, args.flatfile, args.uprn), args.uprn).show(
+            truncate=False
+        )
 
 
 if __name__ == "__main__":

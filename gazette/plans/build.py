@@ -222,3 +222,22 @@ def built_flatfile(
     out = f"{base}/{uuid.uuid4().hex[:12]}"
     write_flatfile(spark, build(), out, num_chunks)
     return read_flatfile(spark, out)
+
+
+def lookup_rows(spark: SparkSession, out_dir: str, uprn: int) -> DataFrame:
+    """The flat table rows of one property, reading only its chunk.
+
+    The chunk of a literal uprn folds to a constant, so the scan prunes every
+    other chunk's folder; files are sorted by uprn, so row-group statistics
+    skip most of the remaining chunk.
+    """
+    state = build_state(spark, out_dir)
+    if not is_complete(spark, out_dir):
+        raise IncompleteFlatfileError(f"{out_dir} is not a finished flat table")
+    key = F.lit(uprn).cast("bigint")
+    return (
+        read_chunks(spark, out_dir)
+        .where(F.col("chunk_id") == chunk_of(key, state["num_chunks"]))
+        .where(F.col("uprn") == key)
+        .select(*FLATFILE_COLUMNS)
+    )
