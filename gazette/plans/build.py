@@ -202,14 +202,14 @@ def _complete_builds(spark: SparkSession, base: str, num_chunks: int) -> list[st
     return sorted(found)
 
 
-def built_flatfile(
+def built_flatfile_dir(
     spark: SparkSession,
     input_paths: list[str],
     build: Callable[[], DataFrame],
     root: str,
     num_chunks: int = 1,
-) -> DataFrame:
-    """The flat table of these inputs, written once under ``root`` and then reused.
+) -> str:
+    """The folder of a finished flat table of these inputs, built now if none is.
 
     Datasets are grouped by ``input_snapshot``, so a change to any input file
     leads to a new build. Each build writes its own folder, so concurrent
@@ -218,10 +218,21 @@ def built_flatfile(
     base = f"{root.rstrip('/')}/flatfile-{input_snapshot(spark, input_paths)}"
     found = _complete_builds(spark, base, num_chunks)
     if found:
-        return read_flatfile(spark, found[0])
+        return found[0]
     out = f"{base}/{uuid.uuid4().hex[:12]}"
     write_flatfile(spark, build(), out, num_chunks)
-    return read_flatfile(spark, out)
+    return out
+
+
+def built_flatfile(
+    spark: SparkSession,
+    input_paths: list[str],
+    build: Callable[[], DataFrame],
+    root: str,
+    num_chunks: int = 1,
+) -> DataFrame:
+    """The flat table of these inputs, written once under ``root`` and then reused."""
+    return read_flatfile(spark, built_flatfile_dir(spark, input_paths, build, root, num_chunks))
 
 
 def lookup_rows(spark: SparkSession, out_dir: str, uprn: int) -> DataFrame:

@@ -45,14 +45,14 @@ def _flat(spark: SparkSession, folder: str) -> DataFrame:
     return FF.address_flatfile(_tables(spark, folder), keep=_keep(spark))
 
 
-def _built_flat(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat table of these tables as written by an earlier build, or built now.
+def _built_flat_dir(spark: SparkSession, folder: str) -> str:
+    """The folder of the flat table of these tables, as written by an earlier build.
 
     Reports read a written flat table, as they do after a build; it is rebuilt
     whenever any input file changes.
     """
     tables = _tables(spark, folder)
-    return B.built_flatfile(
+    return B.built_flatfile_dir(
         spark,
         [T.table_path(folder, name) for name in FLATFILE_INPUTS],
         lambda: FF.address_flatfile(tables, keep=_keep(spark)),
@@ -61,6 +61,10 @@ def _built_flat(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _built_flat(spark: SparkSession, folder: str) -> DataFrame:
+    return B.read_flatfile(spark, _built_flat_dir(spark, folder))
+
+
 def _base(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder, "lpi", "blpu", "street_descriptor")
     return A.address_base(t["lpi"], t["blpu"], t["street_descriptor"])
@@ -258,12 +262,9 @@ def variant_uplift(spark: SparkSession, folder: str) -> DataFrame:
 def uprn_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The variants of the example property; warns when it has none.
 
-    The few matching rows are staged first, so the emptiness check does not
-    build the flat table a second time.
+    Reads only the property's chunk of the written flat table.
     """
-    rows = stage_table(
-        spark, R.uprn_variants(_built_flat(spark, folder), EXAMPLE_UPRN, warn=False), "uprn_variants"
-    )
+    rows = B.lookup_rows(spark, _built_flat_dir(spark, folder), EXAMPLE_UPRN)
     return R.uprn_variants(rows, EXAMPLE_UPRN, warn=True)
 
 
