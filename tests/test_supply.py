@@ -229,3 +229,12 @@ def test_splittable_folder_reader_numbers_lines_exactly(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = sorted(tuple(r) for r in S.raw_lines(S.read_supply_folder(spark, root)).collect())
     assert got == want and len(got) == len(lines) + 2
+
+
+def test_folder_split_fails_without_csv_files(spark, scratch):
+    root = os.path.join(scratch, "empty_supply")
+    os.makedirs(root)
+    with open(os.path.join(root, "readme.txt"), "w") as fh:
+        fh.write("not data\n")
+    with pytest.raises(S.NoSupplyFilesError):
+        SP.split_supply_folder(spark, root, os.path.join(scratch, "tables"))
