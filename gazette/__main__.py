@@ -53,16 +53,14 @@ def main(argv: list[str] | None = None) -> None:
     from gazette.plans import build as B
     from gazette.plans import full_build as FB
     from gazette.plans import split as SP
-    from gazette.plans.workspace import stage_table
+    from gazette.plans.workspace import staging
     from gazette.sources.tables import read_record_tables
 
     if args.step == "split":
         report = SP.split_supply_folder(spark, args.supply, args.tables, args.force)
         print(json.dumps(report, indent=2))
     elif args.step == "flatfile":
-        flat = FF.address_flatfile(
-            read_record_tables(spark, args.tables), keep=lambda df, n: stage_table(spark, df, n)
-        )
+        flat = FF.address_flatfile(read_record_tables(spark, args.tables), keep=staging(spark))
         state = B.write_flatfile(spark, flat, args.out, args.chunks, args.force, args.chunks_per_job)
         print(json.dumps(state))
     elif args.step == "build":
