@@ -36,7 +36,7 @@ def test_plan_has_no_python_cross_product_or_single_partition_window(spark, data
     flat = FF.address_flatfile(read_record_tables(spark, str(data_dir / "sf0.001")))
     plan = _plan(flat, capsys)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-                "BroadcastNestedLoopJoin", "SinglePartition"):
+                "BroadcastNestedLoopJoin", "SinglePartition", "Window"):
         assert bad not in plan, bad
 
 
