@@ -131,9 +131,11 @@ def with_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Every row of (doc_id, text, ...) with its number of words and what was found in it.
 
     ``n_hit`` and ``items`` are NULL for documents without a shared passage. The
-    columns ``n_words``, ``n_hit`` and ``items`` must not be in ``docs`` yet.
+    columns ``n_words``, ``n_hit``, ``items`` and ``text_key`` must not be in ``docs`` yet.
     """
     found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (text_key(docs["text"]) == found["found_key"])
-    counted = docs.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
-    return counted.join(found, same, "left").drop("found_id", "found_key")
+    counted = docs.withColumns(
+        {"n_words": F.size(words_of(F.col("text"))).cast("long"), "text_key": text_key(F.col("text"))}
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    return counted.join(found, same, "left").drop("found_id", "found_key", "text_key")

@@ -37,6 +37,9 @@ LOOSE = {
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 
 
+SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches with their place and the text before them."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -110,7 +113,8 @@ def known_spans(text: Column) -> Column:
             ),
         )
 
-    return F.sort_array(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(KINDS)]))
+    found = F.sort_array(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(KINDS)]))
+    return F.when(text.rlike("[0-9@]"), found).otherwise(F.array().cast(SPANS))
 
 
 def _candidates(text: Column, known: Column) -> Column:
@@ -133,7 +137,8 @@ def _candidates(text: Column, known: Column) -> Column:
             ),
         )
 
-    return F.filter(F.transform(_matches(text, NUMBERLIKE), one), lambda c: c["kind"].isNotNull() & (c["value"] != ""))
+    found = F.filter(F.transform(_matches(text, NUMBERLIKE), one), lambda c: c["kind"].isNotNull() & (c["value"] != ""))
+    return F.when(text.rlike("[0-9@]"), found)
 
 
 def discover(

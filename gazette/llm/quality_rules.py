@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from gazette.llm.common import covered, let
 from gazette.plans.workspace import stage_table
 
-BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Words per window when looking for repeated passages inside one text.
 WINDOW = 8
@@ -69,29 +68,34 @@ def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataF
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, "[ \\t-\\r]+"), "")
-    lines = F.filter(F.split(body, "\n"), lambda x: F.translate(x, BLANKS, "") != "")
-    step = docs.withColumn(
-        f"{into}_hashes", F.transform(words, lambda w: F.xxhash64(w))
-    ).withColumn(f"{into}_lines", lines)
+    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike("[^ \\t-\\r]"))
+    step = docs.withColumn(f"{into}_words", words).withColumns(
+        {
+            f"{into}_hashes": F.transform(F.col(f"{into}_words"), lambda w: F.xxhash64(w)),
+            f"{into}_chars": F.length(F.array_join(f"{into}_words", "")),
+            f"{into}_lines": lines,
+            f"{into}_marks": F.regexp_replace(body, "[\\p{L} \\t-\\r]+", ""),
+        }
+    )
     hashes, lines = F.col(f"{into}_hashes"), F.col(f"{into}_lines")
     stutters = let(
         hashes,
         lambda h: F.size(F.filter(h, lambda x, i: F.coalesce(F.get(h, i - 1) == x, F.lit(False)))),
     )
-    packed = F.translate(body, BLANKS, "")
+    marks = F.col(f"{into}_marks")
     counts = {
         "n_words": F.size(hashes),
-        "word_chars": F.length(packed),
-        "n_symbols": F.length(body) - F.length(F.translate(body, SYMBOLS, "")),
+        "word_chars": F.col(f"{into}_chars"),
+        "n_symbols": F.length(marks) - F.length(F.translate(marks, SYMBOLS, "")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(hashes),
         "n_stutters": stutters,
-        "n_letters": F.length(F.regexp_replace(packed, "[^\\p{L}]+", "")),
+        "n_letters": F.col(f"{into}_chars") - F.length(marks),
     }
     return step.withColumn(
         into, F.struct(*[c.cast("long").alias(k) for k, c in counts.items()])
-    ).drop(f"{into}_hashes", f"{into}_lines")
+    ).drop(*[f"{into}_{part}" for part in ("words", "hashes", "chars", "lines", "marks")])
 
 
 def fails_limits(q: Column) -> Column:

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm import decontamination, private_data, quality_rules, shards
+from gazette.llm import (
+    decontamination,
+    perspectives,
+    pieces,
+    private_data,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    shards,
+    similar_texts,
+)
+from gazette.llm import main_text as layouts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +73,53 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
         F.col("n_hit").isNotNull().alias("contaminated"),
     )
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return layouts.extract(spark, pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def text_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text.
+
+    The model defaults to ``piece_bpe_32k.model`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_texts(_table(spark, folder, "documents"), model_file).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored"
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts of the main kinds and all spans."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+    main = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("spans", lambda s: s["kind"].isin(*main))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in main],
+        F.sha2(private_data.listed(known), 256).alias("base_sha256"),
+        private_data.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_texts_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    classes = similar_texts.find_similar(spark, docs)
+    return similar_texts.with_classes(spark, docs, classes).select("doc_id", "class_id", "n_links")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by text and page classifiers trained together."""
+    return quality_model.score(spark, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered once for each of its participants."""
+    return perspectives.rotate(_table(spark, folder, "conversations"))
