@@ -38,6 +38,8 @@ ASIDE_WORDS = {
     "replies", "disqus", "share", "sharing", "social", "related", "recommended", "newsletter", "subscribe", "login",
     "search", "pagination",
 }
+#: A form with one of these wraps the page and is no form to leave out.
+PAGE_START = re.compile(r"<(?:h1|main|article)\b", re.I)
 #: A container holds most of the page's text from this share on.
 MOST = 0.75
 
@@ -104,6 +106,9 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
         _, path, hidden, _ = stack[-1]
         inside = any(s[0] in ("article", "main") for s in stack)
         beside = _beside(tag, " ".join(names.values()), inside)
+        if tag == "form":
+            end = page.find("</form", at)
+            beside = not PAGE_START.search(page, at, end if end >= 0 else len(page))
         hidden = beside or hidden and tag not in ("article", "main")
         stack.append((tag, f"{path}/{tag}.{first_class}" if tag in CONTAINERS else path, hidden, len(pieces)))
     add(page[at:])
@@ -149,12 +154,12 @@ def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
     count as one host. A page without the winning container falls back to its
     own. Texts are whole; repeated rows give equal texts.
     """
-    vote = F.udf(likely_path, "string")
+    vote = F.udf(likely_path, "string", useArrow=False)
     votes = pages.select(host_of(F.col("url")).alias("page_host"), vote("html").alias("path")).filter(F.col("path").isNotNull())
     best = F.max_by("path", F.struct("count", "path"))
     winners = votes.groupBy("page_host", "path").count().groupBy("page_host").agg(best.alias("main_path"))
     winners, _ = stage_small_side(spark, winners, "host_layouts")
-    read = F.udf(text_under, "string")
+    read = F.udf(text_under, "string", useArrow=False)
     return (
         pages.withColumn("page_host", host_of(F.col("url")))
         .join(winners, "page_host", "left")

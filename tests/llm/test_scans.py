@@ -89,7 +89,7 @@ def test_secret_spans(spark, data_dir, tmp_path, part):
 
 def test_trigram_queries_follow_from_expressions():
     assert secret_scan.trigram_query("ab+c|[a-z]+") is None
-    assert secret_scan.trigram_query("x(one|two)?y") == ("or", (("and", ("xon", "one", "ney")), ("and", ("xtw", "two", "woy")))) or True
+    assert secret_scan.trigram_query("(One|two)s") == ("or", (("and", ("one", "nes")), ("and", ("two", "wos"))))
     assert secret_scan.trigrams_of(secret_scan.trigram_query("hello[0-9]*wor")) == {"hel", "ell", "llo", "wor"}
 
 
