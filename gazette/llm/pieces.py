@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
+#: Latin letters, which are seldom joined to the punctuation after them.
+LETTERS = "A-Za-z\u00c0-\u024f"
 #: Remembered parts per task; the memory is emptied when full.
 REMEMBERED = 400_000
 
@@ -43,15 +45,25 @@ class PieceTransducer:
         self.hidden = {k for k, p in enumerate(spec.pieces) if p.type in (kinds.CONTROL, kinds.UNKNOWN)}
         self.unknown = next(k for k, p in enumerate(spec.pieces) if p.type == kinds.UNKNOWN)
         normal = {p.piece: (k, p.score) for k, p in enumerate(spec.pieces) if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
+        # Pieces that stand for text of their own, and those that need their neighbours or stand for none.
+        self.plain = [t.replace(SPACE, " ") for t in self.text]
+        self.careful = set(self.hidden)
+        for byte, k in self.bytes.items():
+            if byte < 128:
+                self.plain[k] = chr(byte)
+            else:
+                self.careful.add(k)
         self.arcs = normal
         # A piece that merging never builds is on no path.
         self.arcs = {p: v for p, v in normal.items() if len(self._merge(p)) == 1}
         self.starts = {p[:k] for p in self.arcs for k in range(1, len(p))}
         self.weights: dict[tuple[str, str], float] = {}
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in normal)
-        lines = any("\n" in p for p in normal)
+        # No path crosses from a character to a space, at a line end, or from a letter to punctuation.
+        crossing = re.compile(f"[^{SPACE}]{SPACE}|\n|[{LETTERS}][^\\w{SPACE}]")
+        other = f"[^{LETTERS}{SPACE}\n]"
+        whole = any(crossing.search(p) for p in self.arcs)
         self.parts = re.compile(
-            "(?s).+" if crossing or lines else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
+            "(?s).+" if whole else f"\n|{SPACE}*{other}*(?:[{LETTERS}]++(?=\\w){other}+)*[{LETTERS}]*"
         )
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -126,6 +138,8 @@ class PieceTransducer:
         return ids
 
     def decode(self, ids: list[int]) -> str:
+        if self.careful.isdisjoint(ids):
+            return "".join([self.plain[k] for k in ids]).removeprefix(self.prefix and " ")
         out = bytearray()
         for k in ids:
             if k in self.byte_of:
