@@ -17,6 +17,8 @@ import json
 
 from pyspark.sql import SparkSession
 
+from gazette.operators.properties import PREFERRED_CLASS_SCHEME
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="gazette", description="Address variant flat table on Spark")
@@ -32,11 +34,15 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--chunks-per-job", type=int, default=None)
     f.add_argument("--force", action="store_true")
     b = sub.add_parser("build", help="split and build in one run")
-    b.add_argument("--supply", required=True)
+    source = b.add_mutually_exclusive_group(required=True)
+    source.add_argument("--supply", help="folder of .csv files")
+    source.add_argument("--archives", help="folder of zip archives")
     b.add_argument("--tables", required=True)
     b.add_argument("--out", required=True)
     b.add_argument("--chunks", type=int, default=1)
     b.add_argument("--force", action="store_true")
+    for step in (f, b):
+        step.add_argument("--class-scheme", default=PREFERRED_CLASS_SCHEME, help="scheme whose codes are preferred")
     st = sub.add_parser("stats", help="variants per property of a finished flat table")
     st.add_argument("--flatfile", required=True)
     lk = sub.add_parser("lookup", help="all variants of one property")
@@ -60,12 +66,14 @@ def main(argv: list[str] | None = None) -> None:
         report = SP.split_supply_folder(spark, args.supply, args.tables, args.force)
         print(json.dumps(report, indent=2))
     elif args.step == "flatfile":
-        flat = FF.address_flatfile(read_record_tables(spark, args.tables), keep=staging(spark))
+        flat = FF.address_flatfile(read_record_tables(spark, args.tables), args.class_scheme, keep=staging(spark))
         state = B.write_flatfile(spark, flat, args.out, args.chunks, args.force, args.chunks_per_job)
         print(json.dumps(state))
     elif args.step == "build":
-        FB.build_from_supply_folder(
-            spark, args.supply, args.tables, args.out, args.chunks, args.force
+        build = FB.build_from_archives if args.archives else FB.build_from_supply_folder
+        build(
+            spark, args.archives or args.supply, args.tables, args.out, args.chunks, args.force,
+            preferred_scheme=args.class_scheme,
         )
         print(json.dumps(B.build_state(spark, args.out)))
     elif args.step == "stats":

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,13 +107,21 @@ def eligible_addresses(lpi: DataFrame, blpu: DataFrame) -> DataFrame:
     )
 
 
-def address_base(lpi: DataFrame, blpu: DataFrame, street_descriptor: DataFrame) -> DataFrame:
+def address_base(
+    lpi: DataFrame,
+    blpu: DataFrame,
+    street_descriptor: DataFrame,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
+) -> DataFrame:
     """Each eligible address with its property's attributes and rendered text.
 
+    With ``keep`` the properties are written first: a join of two plain scans
+    is one that adaptive execution can split when a property is very large.
+
     One row per eligible lpi row, repeats kept. Hierarchy levels are taken over
     all blpu rows before the postal filter.
     """
-    properties = with_parent_flag(
+    attributes = with_parent_flag(
         blpu.where(_postal_property()).select(
             "uprn",
             F.col("postcode_locator").alias("postcode"),
@@ -128,6 +138,7 @@ def address_base(lpi: DataFrame, blpu: DataFrame, street_descriptor: DataFrame)
         "parent_uprn",
         hierarchy_level_of().alias("hierarchy_level"),
     )
+    properties = keep(attributes, "property_attributes")
     addresses = with_components(
         lpi.where(_eligible_status()).select(
             "uprn",
@@ -145,7 +156,7 @@ def address_base(lpi: DataFrame, blpu: DataFrame, street_descriptor: DataFrame)
         )
     )
     named = with_street_names(
-        addresses, street_descriptor, ("street_description", "locality_name", "town_name")
+        addresses.join(properties, ["uprn"]), street_descriptor, ("street_description", "locality_name", "town_name")
     )
     rendered = named.withColumn(
         "base_address",
@@ -156,7 +167,7 @@ def address_base(lpi: DataFrame, blpu: DataFrame, street_descriptor: DataFrame)
             F.col("town_name"),
         ),
     ).withColumn("status_rank", status_rank())
-    return rendered.join(properties, ["uprn"]).select(*ADDRESS_BASE_COLUMNS)
+    return rendered.select(*ADDRESS_BASE_COLUMNS)
 
 
 def distinct_addresses(base: DataFrame) -> DataFrame:

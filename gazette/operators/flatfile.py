@@ -79,11 +79,11 @@ def build_stages(tables: dict[str, DataFrame], keep: Keep = _lazy) -> Stages:
     computed once (staged) or left for each consumer to recompute.
     """
     base = keep(
-        A.address_base(tables["lpi"], tables["blpu"], tables["street_descriptor"]),
+        A.address_base(tables["lpi"], tables["blpu"], tables["street_descriptor"], keep),
         "address_base",
     )
-    distinct = A.distinct_addresses(base)
-    best_current = A.best_current_address(distinct)
+    distinct = keep(A.distinct_addresses(base), "distinct_addresses")
+    best_current = keep(A.best_current_address(distinct), "best_current_addresses")
     names = V.business_names(tables["organisation"])
     business = V.business_variants(
         V.business_current_variants(names, best_current),
@@ -170,9 +170,10 @@ def flatfile_from_variants(
     delivery_point: DataFrame,
     preferred_scheme: str = P.PREFERRED_CLASS_SCHEME,
     whitespace: str = "first",
+    keep: Keep = _lazy,
 ) -> DataFrame:
     """Dedupe, elect primaries and add classification and udprn per property."""
-    deduped = dedupe_variants(normalized_variants(variants, whitespace))
+    deduped = keep(dedupe_variants(normalized_variants(variants, whitespace)), "deduped_variants")
     facts = (
         property_facts(deduped)
         .join(
@@ -184,7 +185,7 @@ def flatfile_from_variants(
         )
         .join(P.best_delivery_point(delivery_point), ["uprn"], "left")
     )
-    return _elected(deduped, facts).select(*FLATFILE_COLUMNS)
+    return _elected(deduped, keep(facts, "property_facts")).select(*FLATFILE_COLUMNS)
 
 
 def address_flatfile(
@@ -200,6 +201,7 @@ def address_flatfile(
         tables["delivery_point"],
         preferred_scheme,
         whitespace,
+        keep,
     )
 
 

@@ -149,13 +149,11 @@ def uprn_conservation(distinct: DataFrame, flat: DataFrame) -> DataFrame:
     diff = both.where(F.col("_e").isNull() | F.col("_f").isNull()).select(
         "uprn", status.alias("status")
     )
-    checked = F.when(
-        F.col("status") == "LOST",
-        F.raise_error(
-            F.concat(F.lit("property lost from the flat table: uprn "), F.col("uprn").cast("string"))
-        ),
-    ).otherwise(F.col("status"))
-    return diff.select("uprn", checked.alias("status"))
+    lost = F.raise_error(
+        F.concat(F.lit("property lost from the flat table: uprn "), F.col("uprn").cast("string"))
+    )
+    # In a filter, as a selected column is not evaluated when rows are only counted.
+    return diff.where(F.when(F.col("status") == "LOST", lost).otherwise(F.lit(True)))
 
 
 def chunk_assignment(tables: dict[str, DataFrame], num_chunks: int) -> DataFrame:

@@ -128,6 +128,12 @@ def rebuild_chunks(
             f"{out_dir} is not a finished flat table of {num_chunks} chunks"
         )
     if chunk_ids:
+        kept = [c for c in range(num_chunks) if c not in chunk_ids]
+        write_marker(spark, f"{out_dir}/{MARKER}", {"num_chunks": num_chunks, "complete": kept})
+        # A chunk that has lost all its rows is not among the partitions written below.
+        empty = flat.limit(0).select(*FLATFILE_COLUMNS)
+        for chunk in chunk_ids:
+            empty.write.mode("overwrite").parquet(f"{out_dir}/chunk_id={chunk}")
         rows = with_chunk(flat, num_chunks).where(F.col("chunk_id").isin(chunk_ids))
         _write(rows, out_dir, "dynamic")
     write_marker(

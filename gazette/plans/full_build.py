@@ -50,6 +50,23 @@ def build_from_supply_folder(
     )
 
 
+def build_from_archives(
+    spark: SparkSession,
+    folder: str,
+    tables_dir: str,
+    flatfile_dir: str,
+    num_chunks: int = 1,
+    force: bool = False,
+    chunks_per_job: int | None = None,
+    preferred_scheme: str = PREFERRED_CLASS_SCHEME,
+) -> DataFrame:
+    """As ``build_from_supply`` for a folder of zip archives of any size."""
+    SP.split_archives(spark, folder, tables_dir, force=force)
+    return build_from_tables(
+        spark, tables_dir, flatfile_dir, num_chunks, force, chunks_per_job, preferred_scheme
+    )
+
+
 def build_from_tables(
     spark: SparkSession,
     tables_dir: str,

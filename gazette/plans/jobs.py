@@ -2,12 +2,14 @@
 
 Every job takes ``(spark, folder)``: the folder holds one Parquet dataset per
 record table (``blpu.parquet``, ``lpi.parquet`` ...), as the split writes
-them. Each returns a lazy DataFrame; nothing is collected to the driver.
+them. Jobs with shared intermediates or outputs of their own write them to the
+cluster's shared folder first; no table is collected to the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazette.operators import addresses as A
 from gazette.operators import flatfile as FF
@@ -237,13 +239,17 @@ def elect_primary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_flatfile(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat table, built afresh from the six record tables."""
-    return _flat(spark, folder)
+    """The flat table, built afresh, written in chunks and read back."""
+    out = new_run_folder(spark, "flatfile")
+    B.write_flatfile(spark, _flat(spark, folder), out, DEFAULT_CHUNKS)
+    return B.read_flatfile(spark, out)
 
 
 def sorted_flatfile(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat table ordered by uprn, source and variant_label."""
-    return FF.sorted_flatfile(_built_flat(spark, folder))
+    """The flat table written in order of uprn, source and variant_label, and read back."""
+    out = new_run_folder(spark, "sorted_flatfile")
+    B.write_sorted_flatfile(_built_flat(spark, folder), out)
+    return FF.sorted_flatfile(spark.read.parquet(out))
 
 
 # Reports over the flat table.
@@ -338,10 +344,10 @@ def dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _parse(table: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return SU.parse_records(_routed(spark, folder), table)
+        return stage_table(spark, SU.parse_records(_routed(spark, folder), table), table)
 
     job.__name__ = f"parse_{table}"
-    job.__doc__ = f"Every supply line of the {table} record type, typed."
+    job.__doc__ = f"Every supply line of the {table} record type, typed, written as Parquet and read back."
     return job
 
 
@@ -360,10 +366,11 @@ parse_trailer = _parse("trailer")
 
 
 def parse_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Supply lines of types without a declared schema, with inferred columns."""
+    """Lines of the most frequent record type without a declared schema, with inferred columns."""
     lines = SU.raw_lines(_landed(spark, folder))
     undeclared = lines.where(~SU.record_prefix().isin(*[f"{c:02d}" for c in RECORD_TYPES]))
-    return SU.parse_inferred(spark, undeclared, new_run_folder(spark, "inferred_lines"))
+    most = SU.dropped_lines(lines).orderBy(F.desc("lines"), "prefix").first()
+    return SU.parse_inferred(undeclared.where(SU.record_prefix() == (most["prefix"] if most else "")))
 
 
 def supply_checksum_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,6 +134,8 @@ def split_lines(
 ) -> dict:
     """Split supply lines ``(file_path, line_number, line)`` into record tables."""
     out_dir = out_dir.rstrip("/")
+    # Until the new split has passed, no run may take the tables for finished.
+    write_marker(spark, f"{out_dir}/{REPORT}", {"passed": False})
     tagged = lines.select(
         "file_path",
         "line_number",

@@ -103,7 +103,8 @@ def scan_archives(spark: SparkSession, folder: str, member_suffix: str = ".csv")
     members = archive_members(list_archives(spark, folder)).where(
         F.col("member").endswith(member_suffix)
     )
-    spread = members.repartition(F.col("archive"), F.col("member"))
+    # With a number, as adaptive execution would put a short list into one task.
+    spread = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "archive", "member")
     return spread.mapInPandas(_lines, LINES_DDL)
 
 

@@ -7,6 +7,7 @@ file size limit of the ``binaryFile`` source applies.
 
 from __future__ import annotations
 
+import re
 from typing import BinaryIO
 from urllib.parse import unquote, urlparse
 
@@ -19,6 +20,7 @@ def open_uri(uri: str) -> BinaryIO:
         return open(uri, "rb")
     from pyarrow import fs
 
+    uri = re.sub("^s3[an]://", "s3://", uri)  # Spark's names of the same store
     filesystem, path = fs.FileSystem.from_uri(uri)
     return filesystem.open_input_file(path)
 

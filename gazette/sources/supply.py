@@ -177,13 +177,18 @@ def _misfit(table: str, parsed: Column) -> Column:
     return bad
 
 
+def _record() -> Column:
+    """A line without the carriage return that may end it."""
+    return F.regexp_replace("line", "\r\\z", "")
+
+
 def parsed_lines(routed: DataFrame, table: str) -> DataFrame:
     """Lines of one record type with their parse and a misfit flag.
 
     Columns: file_path, line_number, line, _parsed (struct), _misfit.
     """
     code = {v: k for k, v in RECORD_TYPES.items()}[table]
-    parsed = F.from_csv(F.col("line"), _parse_schema(table).simpleString(), CSV_OPTIONS)
+    parsed = F.from_csv(_record(), _parse_schema(table).simpleString(), CSV_OPTIONS)
     rows = routed.where(F.col("record_type") == code).select(
         "file_path", "line_number", "line", parsed.alias("_parsed")
     )
@@ -218,7 +223,7 @@ def malformed_records(routed: DataFrame) -> DataFrame:
     """
     misfit = F.lit(None).cast("boolean")
     for code, table in RECORD_TYPES.items():
-        parsed = F.from_csv(F.col("line"), _parse_schema(table).simpleString(), CSV_OPTIONS)
+        parsed = F.from_csv(_record(), _parse_schema(table).simpleString(), CSV_OPTIONS)
         misfit = F.when(F.col("record_type") == code, _misfit(table, parsed)).otherwise(misfit)
     return routed.where(misfit).select("file_path", "line_number", "record_type", "line")
 
@@ -228,16 +233,32 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def parse_inferred(spark: SparkSession, lines: DataFrame, staging: str) -> DataFrame:
-    """Parse lines of a record type that has no declared schema.
+#: Types that the values of a column may have, narrowest first.
+INFERRED_TYPES = ("int", "bigint", "double", "date")
+
+
+def parse_inferred(lines: DataFrame) -> DataFrame:
+    """Parse the lines of one record type that has no declared schema.
 
-    The lines are staged as text under ``staging`` and read back as CSV with
-    schema inference (one extra pass over the staged lines), using the same
-    quoting rules as declared types.
+    The longest line gives the number of columns ``_c0``, ``_c1``...; each gets the
+    narrowest type that all its values fit, else string. Columns without any
+    value at the end are left out. No lines give no columns.
     """
-    lines.select("line").write.mode("overwrite").text(staging)
+    width = lines.agg(F.max(F.size(F.split(_record(), ",")))).first()[0] or 0
+    names = [f"_c{k}" for k in range(width)]
     options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "columnNameOfCorruptRecord")}
-    return spark.read.options(**options).option("inferSchema", "true").csv(staging)
+    parsed = F.from_csv(_record(), ", ".join(f"{n} STRING" for n in names) or "_c0 STRING", options)
+    rows = lines.select(parsed.alias("r")).select("r.*")
+    fits = [
+        F.count(F.expr(f"try_cast({n} AS {kind})")).alias(f"{n}_{kind}") for n in names for kind in INFERRED_TYPES
+    ]
+    counts = rows.agg(F.count(F.lit(1)), *[F.count(n).alias(n) for n in names], *fits).first().asDict()
+    used = max((k + 1 for k, n in enumerate(names) if counts[n]), default=0)
+    kinds = {
+        n: next((k for k in INFERRED_TYPES if counts[n] and counts[f"{n}_{k}"] == counts[n]), "string")
+        for n in names[:used]
+    }
+    return rows.select(*[F.col(n).cast(kind) for n, kind in kinds.items()])
 
 
 def read_supply_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,21 +13,21 @@ from gazette.operators import streets as S
 from gazette.operators import variants as V
 
 PREFERRED = "National Gazetteer Classification Scheme"
-U = 100100077917
+U = 100987650011
 
 
 def sample(spark):
     return tables(
         spark,
-        street_descriptor=[dict(usrn=5801201, street_description="LLANDAFF ROAD",
-                                locality="PONTCANNA", town_name="CARDIFF", language="ENG")],
-        blpu=[dict(uprn=U, addressbase_postal="D", postcode_locator="CF11 9PX")],
+        street_descriptor=[dict(usrn=7310042, street_description="QUILL LANE",
+                                locality="NETHERBY", town_name="OXWICK", language="ENG")],
+        blpu=[dict(uprn=U, addressbase_postal="D", postcode_locator="ZZ4 8QT")],
         lpi=[dict(uprn=U, lpi_key="L1", language="ENG", logical_status=1,
-                  pao_start_number=166, usrn=5801201)],
-        delivery_point=[dict(uprn=U, udprn=4201646, building_number=166,
-                             thoroughfare="LLANDAFF ROAD", post_town="CARDIFF",
-                             postcode="CF11 9PX")],
-        organisation=[dict(uprn=U, org_key="O1", organisation="EXAMPLE ORGANISATION NAME")],
+                  pao_start_number=27, usrn=7310042)],
+        delivery_point=[dict(uprn=U, udprn=9915503, building_number=27,
+                             thoroughfare="QUILL LANE", post_town="OXWICK",
+                             postcode="ZZ4 8QT")],
+        organisation=[dict(uprn=U, org_key="O1", organisation="PAPER KITE STUDIO")],
         classification=[dict(uprn=U, class_key="C1", classification_code="R",
                              class_scheme=PREFERRED)],
     )
@@ -41,12 +41,12 @@ def test_sample_property_gives_three_rows(spark):
         for r in flat.collect()
     )
     assert rows == sorted([
-        ("166 LLANDAFF ROAD PONTCANNA CARDIFF", "LPI", "APPROVED", 1, "D", "S", True,
-         "CF11 9PX", "R", 4201646),
-        ("EXAMPLE ORGANISATION NAME 166 LLANDAFF ROAD PONTCANNA CARDIFF", "ORGANISATION",
-         "BUSINESS_CURRENT", 1, "D", "S", False, "CF11 9PX", "R", 4201646),
-        ("166 LLANDAFF ROAD CARDIFF", "DELIVERY_POINT", "DELIVERY", None, None, None, False,
-         "CF11 9PX", "R", 4201646),
+        ("27 QUILL LANE NETHERBY OXWICK", "LPI", "APPROVED", 1, "D", "S", True,
+         "ZZ4 8QT", "R", 9915503),
+        ("PAPER KITE STUDIO 27 QUILL LANE NETHERBY OXWICK", "ORGANISATION",
+         "BUSINESS_CURRENT", 1, "D", "S", False, "ZZ4 8QT", "R", 9915503),
+        ("27 QUILL LANE OXWICK", "DELIVERY_POINT", "DELIVERY", None, None, None, False,
+         "ZZ4 8QT", "R", 9915503),
     ])
     stats = R.flatfile_statistics(flat).first()
     assert tuple(stats) == (1, 3, 3.0, 3.0, 3, 3)
@@ -214,4 +214,4 @@ def test_conservation_fails_when_a_property_is_lost(spark):
     flat = FF.address_flatfile(t)
     assert [tuple(r) for r in R.uprn_conservation(A.distinct_addresses(base), flat).collect()] == []
     with pytest.raises(Exception, match="lost from the flat table"):
-        R.uprn_conservation(A.distinct_addresses(base), flat.where("uprn <> 100100077917")).collect()
+        R.uprn_conservation(A.distinct_addresses(base), flat.where("uprn <> 100987650011")).count()

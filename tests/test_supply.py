@@ -205,12 +205,23 @@ def test_split_from_zip_archives_equals_split_from_files(spark, scratch):
 
 def test_undeclared_record_type_gets_inferred_columns(spark, scratch):
     # made-up lines of a record type with no declared schema
-    text = '77,"I",0,"RESERVED, TYPE",2026-06-30\n77,"U",12,"OTHER",2026-07-01\n10,x\n'
+    text = '77,"I",0,"RESERVED, TYPE",2026-06-30\n77,"U",12,"OTHER",2026-07-01\r\n77,,,,,late\n10,x\n'
     lines = S.raw_lines(_files(spark, {"s/f.csv": text.encode()}))
     undeclared = lines.where(~S.record_prefix().isin(*[f"{c:02d}" for c in RECORD_TYPES]))
-    inferred = S.parse_inferred(spark, undeclared, os.path.join(scratch, "staged"))
-    assert [t for _, t in inferred.dtypes] == ["int", "string", "int", "string", "date"]
-    assert sorted(r[3] for r in inferred.collect()) == ["OTHER", "RESERVED, TYPE"]
+    inferred = S.parse_inferred(undeclared)
+    assert [t for _, t in inferred.dtypes] == ["int", "string", "int", "string", "date", "string"]
+    assert sorted(str(r[3]) for r in inferred.collect()) == ["None", "OTHER", "RESERVED, TYPE"]
+
+
+def test_failed_split_is_not_taken_for_finished(spark, scratch):
+    line = '21,"I",1,{},1,,,,1.0,2.0,3.0,4.0,1,9000,"E",2001-01-01,,,2001-01-01,"D","AB1 2CD",0\r\n'
+    good, bad = (_files(spark, {"v/f.csv": t.encode()}) for t in (line.format(100) * 3, line.format("x")))
+    out = os.path.join(scratch, "tables")
+    assert SP.split_supply(spark, good, out)["rows_written"] == 3
+    with pytest.raises(SP.MalformedRecordsError):
+        SP.split_supply(spark, bad, out, force=True)
+    assert SP.split_supply(spark, good, out)["rows_written"] == 3
+    assert read_table(spark, out, "blpu").count() == 3
 
 
 def test_splittable_folder_reader_numbers_lines_exactly(spark, scratch):

@@ -80,8 +80,8 @@ def test_delivery_address_keeps_double_space_from_empty_premises(spark):
             "post_town STRING")
     rows = [
         (None, "", "FLAT 1", "", 5, "", "HIGH ST", None, "", "TOWN"),
-        (None, None, None, None, 166, None, "LLANDAFF ROAD", None, None, "CARDIFF"),
+        (None, None, None, None, 27, None, "QUILL LANE", None, None, "OXWICK"),
         (None, None, None, None, None, None, None, None, None, None),
     ]
     got = _one(spark, rows, cols, delivery_address())
-    assert got == ["FLAT 1  5 HIGH ST TOWN", "166 LLANDAFF ROAD CARDIFF", ""]
+    assert got == ["FLAT 1  5 HIGH ST TOWN", "27 QUILL LANE OXWICK", ""]
