@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gazette.operators import addresses as A
 from gazette.operators import flatfile as FF
+from gazette.operators import links as L
 from gazette.operators import properties as P
 from gazette.operators import reports as R
 from gazette.operators import streets as S
@@ -412,3 +413,30 @@ def rebuild_flatfile_chunks(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "flatfile")
     B.write_flatfile(spark, _flat(spark, folder), out, DEFAULT_CHUNKS)
     return B.rebuild_chunks(spark, _flat(spark, folder), out, DEFAULT_CHUNKS, [1, 3])
+
+
+def record_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose street or property is absent, per link between the record tables.
+
+    The orphans are set aside: their links, keys and counts are written to the
+    shared folder.
+    """
+    out, _ = _split(spark, folder)
+    keys = stage_table(spark, L.link_keys(T.read_record_tables(spark, out, tuple(RECORD_TYPES.values()))), "record_links")
+    stage_table(spark, keys.where(~F.col("found")), "orphan_links")
+    links = spark.createDataFrame([link[:3] for link in L.LINKS], "table_name STRING, column_name STRING, target_table STRING")
+    return L.link_audit(keys, links)
+
+
+def lpi_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest version of every address after all changes; live ones are written as a table."""
+    changes = SU.route_records(SU.raw_lines(SU.read_landed_files(spark, T.table_path(folder, "change_files"))))
+    latest = L.latest_versions(
+        SU.parse_records(_routed(spark, folder), "lpi"), SU.parse_records(changes, "lpi"), "lpi_key"
+    )
+    latest = stage_table(spark, latest, "lpi_versions")
+    SP.write_table(
+        latest.where(~F.col("deleted")).drop("deleted", "full_supply_rows"),
+        T.table_path(new_run_folder(spark, "current_tables"), "lpi"),
+    )
+    return latest
