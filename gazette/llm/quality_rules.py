@@ -2,7 +2,7 @@
 
 Every rule looks at simple counts of a text and votes *good* (1), *bad* (-1)
 or abstains (0). No labels are needed: expectation-maximisation over the
-combinations of votes estimates how often each rule is right, and a text is
+combinations of votes estimates what each vote is worth, and a text is
 kept by its posterior probability of being good, not by passing every rule.
 """
 
@@ -122,53 +122,61 @@ def votes(q: Column) -> Column:
         vote(lines, lines < 0.1, lines > 0.3),
         vote(stutter, stutter < 0.05, stutter > 0.2),
         vote(mean, (mean >= 3) & (mean <= 10), (mean < 2) | (mean > 20)),
-        vote(letters, letters > 0.8, letters < 0.6),
+        vote(letters, letters > 0.93, letters < 0.9),
     )
 
 
 def posterior(ballot: Column, model: dict) -> Column:
     """Probability that a text with these votes is good, under the model."""
     odds = F.lit(math.log(model["prior"] / (1 - model["prior"])))
-    for k, accuracy in enumerate(model["accuracy"]):
-        odds = odds + F.get(ballot, F.lit(k)) * F.lit(math.log(accuracy / (1 - accuracy)))
+    for k, (good, bad) in enumerate(zip(model["good"], model["bad"], strict=True)):
+        v = F.get(ballot, F.lit(k))
+        odds = odds + F.when(v == 1, good).when(v == -1, bad).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
 def estimate_accuracies(
     spark: SparkSession, ballots: DataFrame, ballot: str, rounds: int = 25
 ) -> dict:
-    """Estimate each rule's accuracy and the share of good texts from all votes.
-
-    Texts are first counted by their combination of votes (at most 3 to the
-    number of rules), so each round aggregates a small table whatever the
-    number of texts. Accuracies stay between 0.55 and 0.99: rules are assumed
-    better than chance, which settles which class is the good one. An empty
-    table leaves the starting values.
+    """Estimate from all votes what each rule's votes are worth.
+
+    A vote's weight is the logarithm of how much more often good texts get it
+    than bad ones: a fault that good texts hardly show counts for much, a
+    missing fault for little, as many bad texts lack it too. Texts are
+    first counted by their combination of votes (at most 3 to the number of
+    rules), so each round aggregates a small table whatever the number of
+    texts. A *good* vote never speaks against a text nor a *bad* one for it,
+    which settles which class is which. An empty table leaves the starting values.
     """
     counts = stage_table(
         spark, ballots.groupBy(F.col(ballot).alias("ballot")).count().coalesce(1), "ballots"
     )
-    model = {"prior": 0.8, "accuracy": [0.8] * len(RULES)}
+    model = {"prior": 0.85, "good": [0.0] * len(RULES), "bad": [-4.0] * len(RULES)}
     for _ in range(rounds):
         p, n = posterior(F.col("ballot"), model), F.col("count")
         sums = [F.sum(n).alias("n"), F.sum(n * p).alias("good")]
         for k in range(len(RULES)):
-            v = F.get("ballot", F.lit(k))
-            right = F.when(v == 1, p).when(v == -1, 1 - p)
-            sums += [F.sum(n * right).alias(f"right{k}"), F.sum(n * F.abs(v)).alias(f"cast{k}")]
+            for vote in (1, -1):
+                cast = F.when(F.get("ballot", F.lit(k)) == vote, n).otherwise(0)
+                sums += [F.sum(cast).alias(f"cast{k}_{vote}"), F.sum(cast * p).alias(f"good{k}_{vote}")]
         got = counts.agg(*sums).first()
         if not got["n"]:
             break
+
+        def weight(k: int, vote: int) -> float:
+            good = got[f"good{k}_{vote}"]
+            among_good = (good + 0.5) / (got["good"] + 1)
+            among_bad = (got[f"cast{k}_{vote}"] - good + 0.5) / (got["n"] - got["good"] + 1)
+            return vote * min(6.0, max(0.0, vote * math.log(among_good / among_bad)))
+
         new = {
-            "prior": min(0.99, max(0.01, (got["good"] + 1) / (got["n"] + 2))),
-            "accuracy": [
-                min(0.99, max(0.55, ((got[f"right{k}"] or 0) + 4) / ((got[f"cast{k}"] or 0) + 5)))
-                for k in range(len(RULES))
-            ],
+            "prior": min(0.95, max(0.05, (got["good"] + 1) / (got["n"] + 2))),
+            "good": [weight(k, 1) for k in range(len(RULES))],
+            "bad": [weight(k, -1) for k in range(len(RULES))],
         }
-        moved = max(abs(a - b) for a, b in zip(new["accuracy"], model["accuracy"], strict=True))
+        moved = max(abs(a - b) for side in ("good", "bad") for a, b in zip(new[side], model[side], strict=True))
         model = new
-        if moved < 1e-3:
+        if moved < 0.01:
             break
     return model
 
@@ -185,9 +193,9 @@ def judge(
     q = F.col(into)
     measured = measure(docs, text, into).withColumn(into, q.withField("votes", votes(q)))
     measured = stage_table(spark, measured if keep_text else measured.drop(text), "measured_texts")
-    model = estimate_accuracies(
-        spark, measured.select(q["votes"].alias("votes")), "votes"
-    )
+    # Texts that fail the limits are settled; among the others, votes on the same fault agree less.
+    open_texts = measured.filter(~fails_limits(q)).select(q["votes"].alias("votes"))
+    model = estimate_accuracies(spark, open_texts, "votes")
     good = posterior(q["votes"], model)
     return measured.withColumn(
         into,

@@ -83,3 +83,11 @@ def test_shard_plan(spark, folder):
         rows = [r for r in got if r["shard"] == shard]
         assert sorted(r["slot"] for r in rows) == list(range(len(rows)))
         assert abs(sum(r["size"] for r in rows) - total / 24) <= largest
+
+
+def test_votes_tell_good_texts_from_bad(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = queries.text_quality(spark, folder).join(labels, "doc_id").filter("not base_failed").collect()
+    good, bad = ([r["kept"] for r in rows if r["quality"] == q] for q in (1, 0))
+    assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)
