@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from gazette.functions.ranks import (
     asc_nulls_last,
     desc_date_nulls_earliest,
-    first_if,
     status_label,
 )
 from gazette.functions.text import delivery_address as render_delivery_address
 from gazette.functions.text import gaz_trim
 from gazette.operators.addresses import ADDRESS_ATTRIBUTES, with_floor_level
 from gazette.operators.best import first_per_key
+from gazette.operators.overlaps import best_overlapping
 from gazette.schemas import VARIANT_SCHEMA
 
 
@@ -113,128 +113,11 @@ def _address_preference() -> list[Column]:
     ]
 
 
-# Day numbers of 0001-01-01 and 9999-12-31 shifted so that every date maps
-# into [1, 2**22): start dates grow upwards from 1, end dates downwards from 1,
-# and 0 stands for a missing (open) date.
-_START_SHIFT = 719163
-_END_SHIFT = 2932897
-_DATE_BITS = 22
-# Rows a property costs in the date tree, per address or name (levels squared).
-TREE_ROWS = _DATE_BITS * _DATE_BITS
-
-
 def _day_key(c: str) -> Column:
     """A non-NULL join key of a nullable date."""
     return F.coalesce(F.unix_date(F.col(c)), F.lit(-(10**9)))
 
 
-def _pick_by_pairs(keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Choose per name key by comparing it with every candidate of its property."""
-    overlap = (
-        (F.col("start_date").isNull() | (F.col("name_end") >= F.col("start_date")))
-        & (F.col("end_date").isNull() | (F.col("name_start") <= F.col("end_date")))
-    )
-    pairs = keys.join(candidates, ["uprn"])
-    return first_per_key(
-        pairs,
-        ["uprn", "name_start", "name_end"],
-        [first_if(overlap), *_address_preference()],
-        payload=["start_date", "end_date"],
-    )
-
-
-def _levels(name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(_DATE_BITS - 1))).alias(name)
-
-
-def _pick_by_tree(keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Choose per name key with a two-dimensional dominance tree over dates.
-
-    An address overlaps a name when its start is not after the name's end and
-    its end is not before the name's start (open dates always pass). With
-    x = shifted start and y = shifted end, that is x <= e and y <= s for the
-    name's shifted (e, s): a 2-D prefix query. Every address is filed under
-    each of its dyadic ancestor boxes (one per level pair) with the best
-    address per box kept by aggregation; every name looks up the disjoint
-    boxes that tile its prefix, so each overlapping address is seen through
-    exactly one box. Work grows with (levels squared) times rows, whatever
-    the number of names and addresses a property has.
-    """
-    x = F.when(F.col("start_date").isNull(), F.lit(0)).otherwise(
-        F.unix_date(F.col("start_date")) + F.lit(_START_SHIFT)
-    )
-    y = F.when(F.col("end_date").isNull(), F.lit(0)).otherwise(
-        F.lit(_END_SHIFT) - F.unix_date(F.col("end_date"))
-    )
-    order_cols = ["status_rank", "last_update_date", "base_address", "official_flag"]
-    points = candidates.select(
-        "uprn", x.alias("x"), y.alias("y"), *order_cols, "start_date", "end_date"
-    )
-    boxes = (
-        points.select("*", _levels("lx"))
-        .select("*", _levels("ly"))
-        .select(
-            "uprn",
-            "lx",
-            F.expr("shiftright(x, lx)").alias("ix"),
-            "ly",
-            F.expr("shiftright(y, ly)").alias("iy"),
-            *order_cols,
-            "start_date",
-            "end_date",
-        )
-    )
-    best_box = first_per_key(
-        boxes, ["uprn", "lx", "ix", "ly", "iy"], _address_preference(),
-        payload=["start_date", "end_date", *order_cols],
-    )
-    wx = F.unix_date(F.col("name_end")) + F.lit(_START_SHIFT + 1)
-    wy = F.when(F.col("name_start").isNull(), F.lit(1)).otherwise(
-        F.lit(_END_SHIFT + 1) - F.unix_date(F.col("name_start"))
-    )
-    probes = (
-        keys.select("uprn", "name_start", "name_end", wx.alias("wx"), wy.alias("wy"))
-        .select("*", _levels("lx"))
-        .where(F.expr("shiftright(wx, lx) & 1 = 1"))
-        .select("*", _levels("ly"))
-        .where(F.expr("shiftright(wy, ly) & 1 = 1"))
-        .select(
-            "uprn",
-            "name_start",
-            "name_end",
-            "lx",
-            F.expr("shiftright(wx, lx) - 1").alias("ix"),
-            "ly",
-            F.expr("shiftright(wy, ly) - 1").alias("iy"),
-        )
-    )
-    hits = probes.join(best_box, ["uprn", "lx", "ix", "ly", "iy"])
-    overlapping = first_per_key(
-        hits, ["uprn", "name_start", "name_end"], _address_preference(),
-        payload=["start_date", "end_date"],
-    )
-    fallback = first_per_key(
-        candidates, ["uprn"], _address_preference(), payload=["start_date", "end_date"]
-    ).select(
-        "uprn",
-        F.col("start_date").alias("_fb_start"),
-        F.col("end_date").alias("_fb_end"),
-    )
-    keyed = keys.withColumn("_ns", _day_key("name_start"))
-    found = overlapping.withColumn("_ns", _day_key("name_start")).drop("name_start")
-    joined = keyed.join(
-        found.withColumn("_matched", F.lit(True)), ["uprn", "_ns", "name_end"], "left"
-    ).join(fallback, ["uprn"])
-    hit = F.coalesce(F.col("_matched"), F.lit(False))
-    return joined.select(
-        "uprn",
-        "name_start",
-        "name_end",
-        F.when(hit, F.col("start_date")).otherwise(F.col("_fb_start")).alias("start_date"),
-        F.when(hit, F.col("end_date")).otherwise(F.col("_fb_end")).alias("end_date"),
-    )
-
-
 def _lazy(df: DataFrame, name: str) -> DataFrame:
     return df
 
@@ -242,7 +125,6 @@ def _lazy(df: DataFrame, name: str) -> DataFrame:
 def business_historical_variants(
     names: DataFrame,
     distinct: DataFrame,
-    pair_budget: int = TREE_ROWS,
     keep=_lazy,
 ) -> DataFrame:
     """Each ended name before the address of its property that best fits its dates.
@@ -254,18 +136,16 @@ def business_historical_variants(
     first reduced to the best per (uprn, start_date, end_date), which cannot
     change the winner.
 
-    A property whose name keys times address candidates is at most
-    ``pair_budget`` times their sum is decided by comparing every pair, which
-    is cheapest there; any other property, such as a very large site with
-    many names, goes through a date tree whose cost is linear in its rows.
-    Both ways are exact. The candidates feed both ways and the final join;
-    ``keep`` may compute them once.
+    Names and addresses meet by spans of days (``gazette.operators.overlaps``),
+    so a very large site with many names costs no more per row than any other.
+    The candidates feed both the choice and the final join; ``keep`` may compute
+    them once.
     """
     ended = names.where(F.col("end_date").isNotNull())
     name_keys = ended.select(
         "uprn",
-        F.col("start_date").alias("name_start"),
-        F.col("end_date").alias("name_end"),
+        F.col("start_date").alias("from_date"),
+        F.col("end_date").alias("to_date"),
     ).distinct()
     payload = ["base_address", *ADDRESS_ATTRIBUTES, "status_rank", "last_update_date"]
     candidates = keep(
@@ -277,32 +157,12 @@ def business_historical_variants(
         ),
         "historical_candidates",
     )
-    sizes = (
-        name_keys.groupBy("uprn")
-        .agg(F.count(F.lit(1)).alias("_names"))
-        .join(candidates.groupBy("uprn").agg(F.count(F.lit(1)).alias("_cands")), ["uprn"])
-    )
-    heavy = sizes.where(
-        F.col("_names") * F.col("_cands") > F.lit(pair_budget) * (F.col("_names") + F.col("_cands"))
-    ).select("uprn")
-    if heavy.limit(1).count() == 0:
-        # No property needs the tree: one pass over bounded pairs.
-        chosen = _pick_by_pairs(name_keys, candidates)
-    else:
-        light = sizes.join(heavy, ["uprn"], "left_anti").select("uprn")
-        chosen = _pick_by_pairs(
-            name_keys.join(light, ["uprn"], "left_semi"),
-            candidates.join(light, ["uprn"], "left_semi"),
-        ).unionByName(
-            _pick_by_tree(
-                name_keys.join(heavy, ["uprn"], "left_semi"),
-                candidates.join(heavy, ["uprn"], "left_semi"),
-            )
-        )
+    order_columns = ["status_rank", "last_update_date", "base_address", "official_flag"]
+    chosen = best_overlapping(name_keys, candidates, "uprn", _address_preference(), order_columns, keep)
     picked = chosen.select(
         "uprn",
-        _day_key("name_start").alias("_ns"),
-        "name_end",
+        _day_key("from_date").alias("_ns"),
+        "to_date",
         _day_key("start_date").alias("_as"),
         _day_key("end_date").alias("_ae"),
     ).join(
@@ -316,7 +176,7 @@ def business_historical_variants(
         ["uprn", "_as", "_ae"],
     )
     joined = ended.withColumn("_ns", _day_key("start_date")).join(
-        picked.withColumnRenamed("name_end", "end_date"), ["uprn", "_ns", "end_date"]
+        picked.withColumnRenamed("to_date", "end_date"), ["uprn", "_ns", "end_date"]
     )
     return to_variant_schema(
         joined.select("uprn", "name_source", "name_value", "base_address", *ADDRESS_ATTRIBUTES),

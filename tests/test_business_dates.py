@@ -1,7 +1,7 @@
 """The date-fitting choice for ended business names, against a brute force.
 
-Names, dates and addresses are made up for the tests; both ways of choosing
-(pairs and the date tree) must agree with a plain Python ranking.
+Names, dates and addresses are made up for the tests, some with an end before
+their start; the choice must agree with a plain Python ranking.
 """
 
 import random
@@ -66,13 +66,10 @@ def _brute(addresses, names):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("budget", [0, 10**9])
-def test_tree_and_pairs_match_brute_force(spark, seed, budget):
+def test_choice_matches_brute_force(spark, seed):
     addresses, names = _random_case(seed)
     distinct = spark.createDataFrame(addresses, DISTINCT).distinct()
-    got = V.business_historical_variants(
-        spark.createDataFrame(names, NAMES), distinct, pair_budget=budget
-    )
+    got = V.business_historical_variants(spark.createDataFrame(names, NAMES), distinct)
     rows = sorted(((r.uprn, r.raw_address, r.logical_status, r.official_flag)
                    for r in got.collect()), key=str)
     assert rows == _brute(list(set(addresses)), names)
