@@ -76,3 +76,46 @@ def latest_versions(full: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     )
     deleted = F.coalesce((F.col("best.f") == 0) & (F.col("best.row.change_type") == "D"), F.lit(False))
     return best.select("best.row.*", deleted.alias("deleted"), "full_supply_rows")
+
+
+#: The key of each record table whose rows later supplies change.
+RECORD_KEYS = {
+    "blpu": "uprn",
+    "lpi": "lpi_key",
+    "delivery_point": "udprn",
+    "organisation": "org_key",
+    "classification": "class_key",
+}
+
+
+def current_records(full: DataFrame, changes: DataFrame, key: str | None) -> DataFrame:
+    """The newest version of every record that no change deleted.
+
+    Rows without a key cannot be versions of each other and all stay, as do
+    those of a table without one (``key`` None).
+    """
+    if key is None:
+        return full.unionByName(changes)
+    live = latest_versions(full, changes, key).where(~F.col("deleted")).select(full.columns)
+    return live.unionByName(full.where(F.col(key).isNull())).unionByName(changes.where(F.col(key).isNull()))
+
+
+def release_delta(old: DataFrame, new: DataFrame, keys: tuple[str, ...] = ("uprn", "address_concat")) -> DataFrame:
+    """Rows that differ between two releases of a table, with ``change``.
+
+    ADDED and CHANGED rows hold the new release's values, REMOVED ones the old
+    one's. ``keys`` name a row in each release; equal rows are left out.
+    """
+    row = F.struct(*new.columns)
+    versions = old.select(*keys, row.alias("row"), F.lit(False).alias("_new")).unionByName(
+        new.select(*keys, row.alias("row"), F.lit(True).alias("_new"))
+    )
+    pairs = versions.groupBy(*keys).agg(
+        F.max(F.when(~F.col("_new"), F.col("row"))).alias("old"), F.max(F.when(F.col("_new"), F.col("row"))).alias("new")
+    )
+    change = (
+        F.when(F.col("old").isNull(), "ADDED").when(F.col("new").isNull(), "REMOVED").when(F.col("old") != F.col("new"), "CHANGED")
+    )
+    return pairs.select(F.coalesce("new", "old").alias("row"), change.alias("change")).where(
+        F.col("change").isNotNull()
+    ).select("row.*", "change")

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gazette.operators import flatfile as FF
+from gazette.operators.links import RECORD_KEYS, current_records
 from gazette.operators.properties import PREFERRED_CLASS_SCHEME
 from gazette.plans import build as B
 from gazette.plans import split as SP
 from gazette.plans.workspace import staging
-from gazette.sources.tables import read_record_tables
+from gazette.sources.tables import read_record_tables, table_path
 
 
 def build_from_supply(
@@ -82,3 +83,24 @@ def build_from_tables(
         flat = FF.address_flatfile(tables, preferred_scheme, keep=staging(spark))
         B.write_flatfile(spark, flat, flatfile_dir, num_chunks, force, chunks_per_job)
     return B.read_flatfile(spark, flatfile_dir)
+
+
+def build_current(
+    spark: SparkSession,
+    full_dir: str,
+    changes_dir: str | None,
+    tables_dir: str,
+    flatfile_dir: str,
+    num_chunks: int = 1,
+    preferred_scheme: str = PREFERRED_CLASS_SCHEME,
+) -> DataFrame:
+    """Apply change-only record tables to full ones, write the current tables, build the flat table.
+
+    Both folders hold split record tables; without changes the newest
+    versions within the full supply are used.
+    """
+    full = read_record_tables(spark, full_dir)
+    changes = read_record_tables(spark, changes_dir) if changes_dir else {n: t.limit(0) for n, t in full.items()}
+    for name, table in full.items():
+        SP.write_table(current_records(table, changes[name], RECORD_KEYS.get(name)), table_path(tables_dir, name))
+    return build_from_tables(spark, tables_dir, flatfile_dir, num_chunks, preferred_scheme=preferred_scheme)

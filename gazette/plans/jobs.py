@@ -440,3 +440,28 @@ def lpi_latest_version(spark: SparkSession, folder: str) -> DataFrame:
         T.table_path(new_run_folder(spark, "current_tables"), "lpi"),
     )
     return latest
+
+
+def _split_changes(spark: SparkSession, folder: str) -> str:
+    """Record tables of the change-only supplies, empty where nothing changed."""
+    out = new_run_folder(spark, "change_tables")
+    files = SU.read_landed_files(spark, T.table_path(folder, "change_files"))
+    SP.split_lines(spark, SU.raw_lines(files, require=False), out)
+    return out
+
+
+def _current_flat(spark: SparkSession, full: str, changes: str | None) -> DataFrame:
+    tables, flat = new_run_folder(spark, "current_tables"), new_run_folder(spark, "flatfile")
+    return FB.build_current(spark, full, changes, tables, flat, DEFAULT_CHUNKS)
+
+
+def change_supply_to_flatfile(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table of the current records: the full supply with all later changes applied."""
+    full, _ = _split(spark, folder)
+    return _current_flat(spark, full, _split_changes(spark, folder))
+
+
+def flatfile_release_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Address variants that the change-only supplies add, remove or change."""
+    full, _ = _split(spark, folder)
+    return L.release_delta(_current_flat(spark, full, None), _current_flat(spark, full, _split_changes(spark, folder)))
