@@ -12,16 +12,20 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Latin letters, which are seldom joined to the punctuation after them.
 LETTERS = "A-Za-z\u00c0-\u024f"
-#: Remembered parts per task; the memory is emptied when full.
-REMEMBERED = 400_000
+#: Remembered parts per worker process; the memory is emptied before a text when full.
+REMEMBERED = 1_000_000
 
 
 class PieceTransducer:
@@ -56,7 +60,10 @@ class PieceTransducer:
         self.arcs = normal
         # A piece that merging never builds is on no path.
         self.arcs = {p: v for p, v in normal.items() if len(self._merge(p)) == 1}
-        self.starts = {p[:k] for p in self.arcs for k in range(1, len(p))}
+        # All arcs at the start of every beginning of a piece, shortest first.
+        self.ways: dict[str, tuple[str, ...]] = {"": ()}
+        for start in sorted({p[:k] for p in self.arcs for k in range(1, len(p) + 1)}, key=len):
+            self.ways[start] = self.ways[start[:-1]] + ((start,) if start in self.arcs else ())
         self.weights: dict[tuple[str, str], float] = {}
         # No path crosses from a character to a space, at a line end, or from a letter to punctuation.
         crossing = re.compile(f"[^{SPACE}]{SPACE}|\n|[{LETTERS}][^\\w{SPACE}]")
@@ -81,16 +88,15 @@ class PieceTransducer:
         """Weight of taking an arc right after another: nothing or infinite."""
         return 0.0 if self._merge(before + piece) == [before, piece] else math.inf
 
-    def _arcs_at(self, part: str, at: int) -> list[str]:
+    def _arcs_at(self, part: str, at: int) -> tuple[str, ...]:
         """Arcs that can begin at a place, shortest first."""
-        found = []
+        ways: tuple[str, ...] = ()
         for end in range(at + 1, len(part) + 1):
-            piece = part[at:end]
-            if piece in self.arcs:
-                found.append(piece)
-            if piece not in self.starts:
+            found = self.ways.get(part[at:end])
+            if found is None:
                 break
-        return found or [""]  # no piece for this character: its bytes
+            ways = found
+        return ways or ("",)  # no piece for this character: its bytes
 
     def shortest_path(self, part: str) -> tuple[int, ...]:
         """Ids on the lightest path over a part of the normalised text.
@@ -102,40 +108,46 @@ class PieceTransducer:
         if part in self.arcs:
             return (self.arcs[part][0],)
         weights, dead = self.weights, set()
-        path: list[tuple[int, str, list[str]]] = [(0, "", self._arcs_at(part, 0))]
-        while path[-1][0] < len(part):
-            at, before, ways = path[-1]
-            if not ways:
+        path: list[tuple[int, str, tuple[str, ...], int]] = []
+        at, before, ways = 0, "", self._arcs_at(part, 0)
+        left = len(ways)
+        while at < len(part):
+            if not left:
                 dead.add((at, before))
-                path.pop()
+                at, before, ways, left = path.pop()
                 continue
-            piece = ways.pop()
-            weight = weights.get((before, piece)) if before and piece else 0.0
-            if weight is None:
-                weight = weights[before, piece] = self._weight(before, piece)
+            left -= 1
+            piece = ways[left]
+            if before and piece:
+                weight = weights.get((before, piece))
+                if weight is None:
+                    weight = weights[before, piece] = self._weight(before, piece)
+                if weight:
+                    continue
             end = at + (len(piece) or 1)
-            if weight == 0 and (end, piece) not in dead:
-                path.append((end, piece, self._arcs_at(part, end) if end < len(part) else []))
+            if (end, piece) in dead:
+                continue
+            path.append((at, before, ways, left))
+            at, before, ways = end, piece, self._arcs_at(part, end)
+            left = len(ways)
         ids: list[int] = []
-        for (start, _, _), (end, piece, _) in zip(path, path[1:]):
-            if piece:
-                ids.append(self.arcs[piece][0])
+        for start, _, ways, left in path:
+            if ways[left]:
+                ids.append(self.arcs[ways[left]][0])
             else:
-                ids += [self.bytes.get(b, self.unknown) for b in part[start:end].encode()]
+                ids += [self.bytes.get(b, self.unknown) for b in part[start].encode()]
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        ids: list[int] = []
-        for part in self.parts.findall(self.prefix + text.replace(" ", SPACE)):
-            found = self.known.get(part)
-            if found is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                found = self.known[part] = self.shortest_path(part)
-            ids += found
-        return ids
+        known = self.known
+        if len(known) >= REMEMBERED:
+            known.clear()
+        parts = self.parts.findall(self.prefix + text.replace(" ", SPACE))
+        for part in set(parts).difference(known):
+            known[part] = self.shortest_path(part)
+        return list(chain.from_iterable(map(known.__getitem__, parts)))
 
     def decode(self, ids: list[int]) -> str:
         if self.careful.isdisjoint(ids):
@@ -150,6 +162,12 @@ class PieceTransducer:
         return text.removeprefix(self.prefix).replace(SPACE, " ")
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> PieceTransducer:
+    """The transducer of a model, kept for the later tasks of a worker process."""
+    return PieceTransducer(model)
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Ids of every text: (doc_id, pieces, restored).
 
@@ -161,15 +179,17 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model)
+        transducer = compiled(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids = [transducer.encode(t) for t in texts]
                 same = [transducer.decode(k) == t for k, t in zip(ids, texts, strict=True)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                pieces = pa.ListArray.from_arrays(ends, np.frombuffer(array("i", chain.from_iterable(ids)), np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(same)],
+                    [part.column(0), pieces, pa.array(same)],
                     names=["doc_id", "pieces", "restored"],
                 )
 
