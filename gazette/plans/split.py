@@ -1,7 +1,7 @@
 """Split a raw supply into the twelve typed record tables.
 
-The lines are read and tagged once and kept for the twelve writes. Each
-write parses only its own type's lines and keeps those that fit; the rows
+The lines are read once and written to the shared folder by record type. Each of
+the twelve writes reads and parses only its own type's lines and keeps those that fit; the rows
 written are counted from the Parquet footers, so checking the split costs no
 extra pass over the data, and lines that did not fit show up as the
 difference from the known-type line count. The report written last doubles as
@@ -12,16 +12,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.plans.workspace import read_marker, write_marker
+from gazette.plans.workspace import read_marker, stage_table, write_marker
 from gazette.schemas import RECORD_TYPES
 from gazette.sources import supply as S
 from gazette.sources.archives import archive_lines_as_files, scan_archives
 from gazette.sources.tables import read_table, table_path
 
+# Record type under which lines of no known type are counted.
+UNKNOWN = 0
+
 REPORT = "_split_report"
 QUARANTINE = "_malformed.parquet"
 
@@ -136,60 +138,50 @@ def split_lines(
     out_dir = out_dir.rstrip("/")
     # Until the new split has passed, no run may take the tables for finished.
     write_marker(spark, f"{out_dir}/{REPORT}", {"passed": False})
-    tagged = lines.select(
-        "file_path",
-        "line_number",
-        "line",
-        S.record_prefix().alias("prefix"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        known = {f"{c:02d}" for c in RECORD_TYPES}
-        # Lines per two-character prefix: at most a few thousand distinct values.
-        prefix_counts = {
-            r["prefix"]: r["n"]
-            for r in tagged.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).collect()
+    prefix = S.record_prefix()
+    record_type = F.when(prefix.isin(*[f"{c:02d}" for c in RECORD_TYPES]), prefix.cast("int")).otherwise(UNKNOWN)
+    routed = stage_table(
+        spark,
+        lines.select("file_path", "line_number", "line", record_type.alias("record_type")),
+        "supply_lines",
+        by="record_type",
+    )
+    line_counts = {
+        r["record_type"]: r["n"]
+        for r in routed.groupBy("record_type").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    dropped = line_counts.get(UNKNOWN, 0)
+
+    def write_type(code: int, table: str) -> dict:
+        fields = S.record_schema(table).fieldNames()
+        good = S.parsed_lines(routed, table).where(~F.col("_misfit")).select(
+            *[F.col("_parsed")[f].alias(f) for f in fields]
+        )
+        path = table_path(out_dir, table)
+        write_table(good, path, level)
+        # Parquet footers hold the row counts: no pass over the data.
+        return {
+            "record_type": code,
+            "table_name": table,
+            "lines": line_counts.get(code, 0),
+            "rows_written": spark.read.parquet(path).count(),
         }
-        line_counts = {p: n for p, n in prefix_counts.items() if p in known}
-        dropped = sum(n for p, n in prefix_counts.items() if p not in known)
-        routed = S.route_records(tagged.drop("prefix"))
-
-        def write_type(code: int, table: str) -> dict:
-            fields = S.record_schema(table).fieldNames()
-            good = S.parsed_lines(routed, table).where(~F.col("_misfit")).select(
-                *[F.col("_parsed")[f].alias(f) for f in fields]
-            )
-            path = table_path(out_dir, table)
-            write_table(good, path, level)
-            # Parquet footers hold the row counts: no pass over the data.
-            written = spark.read.parquet(path).count()
-            lines_of_type = int(line_counts.get(f"{code:02d}", 0))
-            return {
-                "record_type": code,
-                "table_name": table,
-                "lines": lines_of_type,
-                "rows_written": written,
-                "misfits": max(lines_of_type - written, 0),
-            }
-
-        # The twelve writes are independent jobs over the cached lines; running
-        # them together lets small tables fill the cluster beside large ones.
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            results = list(pool.map(lambda item: write_type(*item), sorted(RECORD_TYPES.items())))
-        misfits = sum(r.pop("misfits") for r in results)
-        per_type = results
-        if misfits:
-            quarantine = S.malformed_records(routed)
-            write_table(quarantine, f"{out_dir}/{QUARANTINE}", level)
-            sample = [
-                f"{r['file_path']}:{r['line_number']} (type {r['record_type']})"
-                for r in spark.read.parquet(f"{out_dir}/{QUARANTINE}").limit(5).collect()
-            ]
-            raise MalformedRecordsError(
-                f"{misfits} supply lines do not fit their record schema, e.g. "
-                f"{', '.join(sample)}; all are in {out_dir}/{QUARANTINE}"
-            )
-    finally:
-        tagged.unpersist()
+
+    # The twelve writes are independent jobs; running them together lets
+    # small tables fill the cluster beside large ones.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        per_type = list(pool.map(lambda item: write_type(*item), sorted(RECORD_TYPES.items())))
+    misfits = sum(max(t["lines"] - t["rows_written"], 0) for t in per_type)
+    if misfits:
+        write_table(S.malformed_records(routed), f"{out_dir}/{QUARANTINE}", level)
+        sample = [
+            f"{r['file_path']}:{r['line_number']} (type {r['record_type']})"
+            for r in spark.read.parquet(f"{out_dir}/{QUARANTINE}").limit(5).collect()
+        ]
+        raise MalformedRecordsError(
+            f"{misfits} supply lines do not fit their record schema, e.g. "
+            f"{', '.join(sample)}; all are in {out_dir}/{QUARANTINE}"
+        )
 
     known_lines = sum(t["lines"] for t in per_type)
     rows_written = sum(t["rows_written"] for t in per_type)
@@ -197,7 +189,7 @@ def split_lines(
         "tables": per_type,
         "known_lines": known_lines,
         "rows_written": rows_written,
-        "dropped_lines": int(dropped),
+        "dropped_lines": dropped,
         "passed": known_lines == rows_written,
     }
     write_marker(spark, f"{out_dir}/{REPORT}", report)

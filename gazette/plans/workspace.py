@@ -44,15 +44,16 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     return json.loads(rows[0]["value"])
 
 
-def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def stage_table(spark: SparkSession, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in a fresh shared folder and read it back.
 
     Cuts the lineage of an intermediate with several consumers: it is
     computed once, consumers scan only the columns they need, and a lost
-    executor does not force the whole chain to be recomputed.
+    executor does not force the whole chain to be recomputed. With ``by``, the last
+    column, each of its values gets a folder, so a filter on it reads no other rows.
     """
     path = new_run_folder(spark, name)
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path, partitionBy=by)
     return spark.read.schema(df.schema).parquet(path)
 
 
