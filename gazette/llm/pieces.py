@@ -13,9 +13,8 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,17 @@ LETTERS = "A-Za-z\u00c0-\u024f"
 REMEMBERED = 1_000_000
 
 
+class Remembered(dict):
+    """Packed ids of every part met so far, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        self[part] = ids = self.encode(part)
+        return ids
+
+
 class PieceTransducer:
     """A compiled model: ``encode`` and ``decode`` for one process."""
 
@@ -59,7 +69,8 @@ class PieceTransducer:
                 self.careful.add(k)
         self.arcs = normal
         # A piece that merging never builds is on no path.
-        self.arcs = {p: v for p, v in normal.items() if len(self._merge(p)) == 1}
+        self.joins = {p: joins for p in normal for parts, joins in [self._merge(p)] if len(parts) == 1}
+        self.arcs = {p: normal[p] for p in self.joins}
         # All arcs at the start of every beginning of a piece, shortest first.
         self.ways: dict[str, tuple[str, ...]] = {"": ()}
         for start in sorted({p[:k] for p in self.arcs for k in range(1, len(p) + 1)}, key=len):
@@ -72,21 +83,44 @@ class PieceTransducer:
         self.parts = re.compile(
             "(?s).+" if whole else f"\n|{SPACE}*{other}*(?:[{LETTERS}]++(?=\\w){other}+)*[{LETTERS}]*"
         )
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = Remembered(lambda part: array("i", self.shortest_path(part)).tobytes())
 
-    def _merge(self, text: str) -> list[str]:
-        """Join the neighbours of best rank until none are left to join."""
-        parts = list(text)
+    def _merge(self, text: str) -> tuple[list[str], list[tuple[float, str, str]]]:
+        """Join the neighbours of best rank until none are left to join.
+
+        Returns what is left and every join: its rank, and the first and last
+        part after it. A join of no rank ends the list.
+        """
+        parts, joins = list(text), []
         while True:
             ranked = [(-self.arcs[a + b][1], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.arcs]
             if not ranked:
-                return parts
-            k = min(ranked)[1]
+                return parts, [*joins, (math.inf, "", "")]
+            rank, k = min(ranked)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            joins.append((rank, parts[0], parts[-1]))
 
     def _weight(self, before: str, piece: str) -> float:
-        """Weight of taking an arc right after another: nothing or infinite."""
-        return 0.0 if self._merge(before + piece) == [before, piece] else math.inf
+        """Weight of taking an arc right after another: nothing or infinite.
+
+        The joins inside both pieces are replayed by rank, the left one first
+        among equals. The weight is infinite if joining across the border comes first once.
+        """
+        left, right = iter(self.joins[before]), iter(self.joins[piece])
+        (a, _, next_last), (b, next_first, _) = next(left), next(right)
+        last, first = before[-1], piece[0]
+        while True:
+            across = self.arcs.get(last + first)
+            if across and -across[1] < a and -across[1] <= b:
+                return math.inf
+            if a == b == math.inf:
+                return 0.0
+            if a <= b:
+                last = next_last
+                a, _, next_last = next(left)
+            else:
+                first = next_first
+                b, next_first, _ = next(right)
 
     def _arcs_at(self, part: str, at: int) -> tuple[str, ...]:
         """Arcs that can begin at a place, shortest first."""
@@ -138,18 +172,19 @@ class PieceTransducer:
                 ids += [self.bytes.get(b, self.unknown) for b in part[start].encode()]
         return tuple(ids)
 
-    def encode(self, text: str) -> list[int]:
+    def pack(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers."""
         if not text:
-            return []
-        known = self.known
-        if len(known) >= REMEMBERED:
-            known.clear()
+            return b""
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
         parts = self.parts.findall(self.prefix + text.replace(" ", SPACE))
-        for part in set(parts).difference(known):
-            known[part] = self.shortest_path(part)
-        return list(chain.from_iterable(map(known.__getitem__, parts)))
+        return b"".join(map(self.known.__getitem__, parts))
+
+    def encode(self, text: str) -> list[int]:
+        return array("i", self.pack(text)).tolist()
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         if self.careful.isdisjoint(ids):
             return "".join([self.plain[k] for k in ids]).removeprefix(self.prefix and " ")
         out = bytearray()
@@ -184,10 +219,10 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = [transducer.encode(t) for t in texts]
-                same = [transducer.decode(k) == t for k, t in zip(ids, texts, strict=True)]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                pieces = pa.ListArray.from_arrays(ends, np.frombuffer(array("i", chain.from_iterable(ids)), np.int32))
+                packed = [transducer.pack(t) for t in texts]
+                same = [transducer.decode(array("i", p)) == t for p, t in zip(packed, texts, strict=True)]
+                ends = np.cumsum([0, *map(len, packed)]) // 4
+                pieces = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pieces, pa.array(same)],
                     names=["doc_id", "pieces", "restored"],
