@@ -1,9 +1,10 @@
 """Extract the article of web pages by the layout that pages of a host share.
 
-Every page names the smallest container that holds most of its running text.
+Every page names the smallest container that holds all of its running text.
 Containers are known by their path of tags and first classes, without digits,
 so pages of one template name the same path. The path that most pages of a host
-name wins, and every page of the host is read again under the winning path.
+name wins, and every page of the host whose running text lies under that path
+is read there; other pages are read in the container that they name themselves.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Blocks that do not say what their text is.
+PLAIN = CONTAINERS | {"", "html"}
 #: Elements that never belong to an article, and words that say so in a class, id or role.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 ASIDE_WORDS = {
@@ -40,7 +43,7 @@ ASIDE_WORDS = {
 }
 #: A form with one of these wraps the page and is no form to leave out.
 PAGE_START = re.compile(r"<(?:h1|main|article)\b", re.I)
-#: A container holds most of the page's text from this share on.
+#: An ``article`` or ``main`` element is taken at its word from this share of the page's text on.
 MOST = 0.75
 
 
@@ -57,26 +60,29 @@ def _beside(tag: str, names: str, inside: bool) -> bool:
     return False
 
 
-def read_page(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
-    """The pieces of text outside page furniture, and the containers around them.
+def read_page(page: str) -> tuple[list[str], list[str | None], list[tuple[str, str, int, int]]]:
+    """The pieces of text outside page furniture, their blocks, and the containers around them.
 
-    A container is (path, first piece, piece after its last). Blocks are parted
-    by a piece of one space.
+    Blocks are parted by a piece of one space, which has no block (None); other
+    pieces have the tag of the block around them, empty outside all elements.
+    A container is (tag, path, first piece, piece after its last).
     """
     pieces: list[str] = []
-    boxes: list[tuple[str, int, int]] = []
-    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
+    blocks: list[str | None] = []
+    boxes: list[tuple[str, str, int, int]] = []
+    stack: list[tuple[str, str, bool, int, str]] = [("", "", False, 0, "")]
     at = 0
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            tag, path, hidden, first = stack.pop()
+            tag, path, hidden, first, _ = stack.pop()
             if tag in CONTAINERS and not hidden:
-                boxes.append((path, first, len(pieces)))
+                boxes.append((tag, path, first, len(pieces)))
 
     def add(text: str) -> None:
         if text and not stack[-1][2]:
             pieces.append(html.unescape(text))
+            blocks.append(stack[-1][4])
 
     while found := MARKUP.search(page, at):
         add(page[at : found.start()])
@@ -86,6 +92,7 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
         tag = found["tag"].lower()
         if tag not in INLINE:
             pieces.append(" ")
+            blocks.append(None)
         if found["end"]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             if depth:
@@ -103,43 +110,73 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
                 close(depth)
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(found["rest"])}
         first_class = re.sub(r"\d+", "", (names.get("class") or " ").split(" ")[0])
-        _, path, hidden, _ = stack[-1]
+        _, path, hidden, _, block = stack[-1]
         inside = any(s[0] in ("article", "main") for s in stack)
         beside = _beside(tag, " ".join(names.values()), inside)
         if tag == "form":
             end = page.find("</form", at)
             beside = not PAGE_START.search(page, at, end if end >= 0 else len(page))
         hidden = beside or hidden and tag not in ("article", "main")
-        stack.append((tag, f"{path}/{tag}.{first_class}" if tag in CONTAINERS else path, hidden, len(pieces)))
+        path = f"{path}/{tag}.{first_class}" if tag in CONTAINERS else path
+        stack.append((tag, path, hidden, len(pieces), block if tag in INLINE else tag))
     add(page[at:])
     close(1)
-    return pieces, boxes
+    return pieces, blocks, boxes
+
+
+def _running_text(
+    pieces: list[str], blocks: list[str | None], boxes: list[tuple[str, str, int, int]]
+) -> tuple[int, int] | None:
+    """First piece of the page's running text and the piece after its last.
+
+    Single words that stand alone in a plain container are labels and do not
+    count, unless the page has nothing else. Where one ``article`` or ``main``
+    holds most of the text, every headline and all other such elements, only
+    the text inside it counts.
+    """
+    found: list[tuple[int, int, int, bool]] = []
+    start = 0
+    for k, block in enumerate([*blocks, None]):
+        if block is None:
+            text = "".join(pieces[start:k]).strip()
+            if text:
+                label = blocks[start] in PLAIN and len(text.split(None, 1)) == 1
+                found.append((start, k, len(text), label))
+            start = k + 1
+    if not found:
+        return None
+    marked = [(first, last) for tag, _, first, last in boxes if tag in ("article", "main")]
+    if marked:
+        first, last = max(marked, key=lambda m: m[1] - m[0])
+        inside = [f for f in found if first <= f[0] and f[1] <= last]
+        needed = marked + [f[:2] for f in found if blocks[f[0]] == "h1"]
+        if sum(f[2] for f in inside) >= MOST * sum(f[2] for f in found) and all(first <= a and b <= last for a, b in needed):
+            found = inside
+    told = [f for f in found if not f[3]] or found
+    return told[0][0], told[-1][1]
+
+
+def _article(page: str | None, path: str | None = None) -> tuple[str | None, str]:
+    """Path and text of the smallest container with all running text, one at ``path`` before others."""
+    pieces, blocks, boxes = read_page(page or "")
+    told = _running_text(pieces, blocks, boxes)
+    if told is None:
+        return None, ""
+    whole = [(at != path, last - first, -k) for k, (_, at, first, last) in enumerate(boxes) if first <= told[0] and told[1] <= last]
+    if not whole:
+        return None, ""
+    _, at, first, last = boxes[-min(whole)[2]]
+    return at, " ".join("".join(pieces[first:last]).split())
 
 
 def likely_path(page: str | None) -> str | None:
-    """Path of the smallest container that holds most of the page's text."""
-    pieces, boxes = read_page(page or "")
-    ends = [0]
-    for piece in pieces:
-        ends.append(ends[-1] + len(piece.strip()))
-    held = [(ends[last] - ends[first], -path.count("/"), path) for path, first, last in boxes]
-    most = [h for h in held if h[0] >= MOST * ends[-1] > 0]
-    return min(most, key=lambda h: (h[1], h[0]))[2] if most else None
+    """Path of the smallest container that holds all of the page's running text."""
+    return _article(page)[0]
 
 
 def text_under(page: str | None, path: str | None) -> str:
-    """Text of the containers at a path, or of the page's own likely container."""
-    pieces, boxes = read_page(page or "")
-    chosen = sorted((first, last) for at, first, last in boxes if at == path)
-    if not chosen and path is not None:
-        own = likely_path(page)
-        return text_under(page, own) if own is not None and own != path else ""
-    out: list[str] = []
-    done = 0
-    for first, last in chosen:
-        out += [" ", *pieces[max(first, done) : last]]
-        done = max(done, last)
-    return " ".join("".join(out).split())
+    """Text of the container at a path, or of the page's own where that one misses running text."""
+    return _article(page, path)[1]
 
 
 def host_of(url: Column) -> Column:
@@ -151,8 +188,8 @@ def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Add ``text``, the article of every row's ``html``, by its host's layout.
 
     NULL, empty and text-free pages give an empty text; pages without a URL
-    count as one host. A page without the winning container falls back to its
-    own. Texts are whole; repeated rows give equal texts.
+    count as one host. A page whose running text is not all in the winning
+    container falls back to its own. Texts are whole; repeated rows give equal texts.
     """
     vote = F.udf(likely_path, "string", useArrow=False)
     votes = pages.select(host_of(F.col("url")).alias("page_host"), vote("html").alias("path")).filter(F.col("path").isNotNull())

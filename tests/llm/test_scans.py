@@ -53,6 +53,18 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert main_text.extract(spark, pages.limit(0)).count() == 0
 
 
+def test_main_text_keeps_headline_and_intro_beside_the_body_text(spark):
+    # Made-up pages: the body text has a box of its own; the third page has most of its text elsewhere.
+    page = '<body><nav>Menu</nav><article><h1>Title</h1><p>Intro</p><div class="text"><p>{}</p></div>{}</article></body>'
+    body = ("long text " * 50).strip()
+    plain_boxes = f'<body><div class="post"><div>An intro</div><div class="text">{body}</div></div><div>Terms</div></body>'
+    rows = [(1, "http://a.example/1", page.format(body, "")), (2, "http://a.example/2", page.format(body, "")),
+            (3, "http://a.example/3", page.format("short", f"<p>{body}</p>")), (4, "http://b.example/", plain_boxes)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract(spark, pages).collect()}
+    assert got == {1: f"Title Intro {body}", 2: f"Title Intro {body}", 3: f"Title Intro short {body}", 4: f"An intro {body}"}
+
+
 def secrets(text):
     out = []
     rules = [
