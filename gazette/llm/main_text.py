@@ -65,7 +65,8 @@ def read_page(page: str) -> tuple[list[str], list[str | None], list[tuple[str, s
 
     Blocks are parted by a piece of one space, which has no block (None); other
     pieces have the tag of the block around them, empty outside all elements.
-    A container is (tag, path, first piece, piece after its last).
+    A container is (tag, path, first piece, piece after its last); the page
+    itself is the last one, with an empty tag and path.
     """
     pieces: list[str] = []
     blocks: list[str | None] = []
@@ -121,7 +122,7 @@ def read_page(page: str) -> tuple[list[str], list[str | None], list[tuple[str, s
         stack.append((tag, path, hidden, len(pieces), block if tag in INLINE else tag))
     add(page[at:])
     close(1)
-    return pieces, blocks, boxes
+    return pieces, blocks, [*boxes, ("", "", 0, len(pieces))]
 
 
 def _running_text(
@@ -163,8 +164,6 @@ def _article(page: str | None, path: str | None = None) -> tuple[str | None, str
     if told is None:
         return None, ""
     whole = [(at != path, last - first, -k) for k, (_, at, first, last) in enumerate(boxes) if first <= told[0] and told[1] <= last]
-    if not whole:
-        return None, ""
     _, at, first, last = boxes[-min(whole)[2]]
     return at, " ".join("".join(pieces[first:last]).split())
 

@@ -50,6 +50,7 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got[1] == "Title & more First part Second part " + ("long text " * 30).strip()
     assert got[2] == "Title & more First part Second part x"
     assert got[3] == got[4] == got[6] == ""
+    assert got[5] == "1 < 2 <b unclosed"
     assert main_text.extract(spark, pages.limit(0)).count() == 0
 
 
@@ -65,6 +66,11 @@ def test_main_text_keeps_headline_and_intro_beside_the_body_text(spark):
     assert got == {1: f"Title Intro {body}", 2: f"Title Intro {body}", 3: f"Title Intro short {body}", 4: f"An intro {body}"}
 
 
+def test_main_text_of_pages_without_a_body_tag():
+    for page in ("<h1>Title</h1><p>Text</p>", "<div>Title</div> <div>Text</div>"):
+        assert main_text.text_under(page, main_text.likely_path(page)) == "Title Text"
+
+
 def secrets(text):
     out = []
     rules = [
