@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers that fixed
 patterns find are seeds. The words before them become patterns of their own: a
-context such as ``call us on`` that nearly always stands before a known phone
-number is trusted, and other number-like strings after it are taken for phone
-numbers too. Trust passes between contexts and strings for a few rounds. All
-work is done by Spark's own functions; offsets are code points, ends exclusive.
+context such as ``call us on`` that stands before known phone numbers, and
+hardly ever before strings that can be none, is trusted: other strings after it
+that look like phone numbers are taken for such. These are seeds in turn, which
+may make further contexts trusted in the next round. All work is done by Spark's
+own functions; offsets are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm.common import let, text_key
+from gazette.llm.common import let, stage_small_side, text_key
 from gazette.plans.workspace import stage_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -27,13 +28,16 @@ PATTERNS = {
 }
 #: Runs of words that hold a digit or an at sign: what could be an identifier.
 NUMBERLIKE = "(?<!\\S)[^\\s0-9@]*+[0-9@]\\S*+(?: [^\\s0-9@]*+[0-9@]\\S*+)*+"
+DATE = "(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})"
 #: Looser forms by which an unseen string may belong to a kind.
 LOOSE = {
     "email": "^[^@\\s]+@[^@\\s]+$",
     "ip": "^[0-9]{1,3}(?:[.:-][0-9]{1,3}){3}$",
     "card": "^(?:[0-9][ -]?){12,18}[0-9]$",
-    "phone": "^[+(]?(?:[0-9][ ().-]{0,2}){6,11}[0-9]$",
+    "phone": f"^(?!{DATE}$)[+(]?(?:[0-9][ ().-]{{0,2}}){{6,11}}[0-9]$",
 }
+#: The kind of strings that fit none.
+OTHER = "other"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 
 
@@ -118,7 +122,7 @@ def known_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column, known: Column) -> Column:
-    """Number-like strings with their context words and the kind they have or may have."""
+    """Number-like strings with their context words and the kind they have or may have, else ``OTHER``."""
 
     def one(m: Column) -> Column:
         core = F.regexp_extract(m["value"], "[\\p{L}0-9+(](?:.*[\\p{L}0-9])?", 0)
@@ -129,57 +133,78 @@ def _candidates(text: Column, known: Column) -> Column:
         return F.struct(
             start.cast("long").alias("start"),
             (start + F.length(core)).cast("long").alias("end"),
-            core.alias("value"),
+            F.xxhash64(core).alias("value"),
             (F.size(inside) > 0).alias("known"),
-            F.coalesce(F.get(inside, F.lit(0))["kind"], loose).alias("kind"),
+            F.coalesce(F.get(inside, F.lit(0))["kind"], loose, F.lit(OTHER)).alias("kind"),
             F.array(F.element_at(words, -1), F.concat_ws(" ", F.slice(words, F.greatest(F.lit(1), F.size(words) - 1), 2))).alias(
                 "contexts"
             ),
         )
 
-    found = F.filter(F.transform(_matches(text, NUMBERLIKE), one), lambda c: c["kind"].isNotNull() & (c["value"] != ""))
+    found = F.filter(F.transform(_matches(text, NUMBERLIKE), one), lambda c: c["end"] > c["start"])
     return F.when(text.rlike("[0-9@]"), found)
 
 
 def discover(
     spark: SparkSession, scanned: DataFrame, rounds: int = 2, min_seeds: int = 5, trust: float = 0.8
 ) -> DataFrame:
-    """Unseen identifiers that stand in trusted contexts: (doc_id, text_key, spans).
+    """Identifiers that the fixed patterns miss: (doc_id, text_key, discovered).
 
     ``scanned`` has doc_id, text_key and candidates. A context is trusted for a
-    kind when at least ``min_seeds`` different known identifiers stand in it and
-    they make up the share ``trust`` of all strings of that kind there.
+    kind when at least ``min_seeds`` different identifiers stand in it, known or
+    found in an earlier round, and they make up the share ``trust`` of these and
+    of the strings there that cannot be of that kind. Unseen strings of fitting
+    form say nothing against a context: they are what it is to find. A string
+    found in one place is an identifier wherever it stands.
     """
     places = stage_table(
         spark,
         scanned.select("doc_id", "text_key", F.inline("candidates")).withColumn("context", F.explode("contexts")).drop("contexts"),
         "identifier_places",
     )
-    links = places.groupBy("kind", "context", "value").agg(F.max("known").cast("double").alias("known"))
-    seeded = links.groupBy("kind", "context").agg(F.sum("known").alias("seeds")).filter(F.col("seeds") >= min_seeds)
-    links = stage_table(spark, links.join(stage_table(spark, seeded, "seeded_contexts").drop("seeds"), ["kind", "context"]), "identifier_links")
-    scores = links.groupBy("kind", "value").agg(F.max("known").alias("score"))
+    links = stage_table(
+        spark, places.groupBy("kind", "context", "value").agg(F.max("known").alias("known")), "identifier_links"
+    )
+    strings = links.groupBy("context").agg(F.count("*").alias("strings"))
+    fitting = links.groupBy("kind", "context").agg(F.count("*").alias("fitting"))
+    against = stage_table(
+        spark,
+        fitting.filter(F.col("kind") != OTHER)
+        .join(strings, "context")
+        .select("kind", "context", (F.col("strings") - F.col("fitting")).alias("against")),
+        "context_strings",
+    )
+    links = links.filter(F.col("kind") != OTHER)
+    known = links.filter("known").select("kind", "value", F.lit(1.0).alias("score")).distinct()
+    seeds = known
     for _ in range(rounds):
+        share = F.round(F.col("score") / (F.col("seeds") + F.col("against")), 9)
         contexts = stage_table(
             spark,
-            links.join(scores, ["kind", "value"])
+            links.join(seeds, ["kind", "value"])
             .groupBy("kind", "context")
-            .agg((F.sum("score") / F.count("*")).alias("trust"))
+            .agg(F.count("*").alias("seeds"), F.sum("score").alias("score"))
+            .filter(F.col("seeds") >= min_seeds)
+            .join(against, ["kind", "context"])
+            .select("kind", "context", share.alias("trust"))
             .filter(F.col("trust") >= trust),
             "trusted_contexts",
         )
-        scores = stage_table(
+        found = stage_table(
             spark,
-            links.join(contexts, ["kind", "context"], "left")
+            links.join(contexts, ["kind", "context"])
             .groupBy("kind", "value")
-            .agg(F.greatest(F.max("known"), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score")),
-            "identifier_scores",
+            .agg(F.max("trust").alias("score"))
+            .join(known, ["kind", "value"], "left_anti"),
+            "found_identifiers",
         )
+        seeds = known.unionByName(found)
+    found, _ = stage_small_side(spark, found.select("kind", "value"), "new_identifiers")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")) - 1
     span = F.struct("start", rank.cast("int").alias("rank"), "kind", "end")
     return (
         places.filter(~F.col("known"))
-        .join(contexts, ["kind", "context"], "left_semi")
+        .join(found, ["kind", "value"], "left_semi")
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(span).alias("discovered"))
     )

@@ -10,7 +10,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).parent))
 
 import plain
-from gazette.llm import queries
+from gazette.llm import private_data, queries
 
 # Made up for the test: personal data, broken patterns and odd white space.
 ODD_TEXTS = [
@@ -59,6 +59,20 @@ def test_private_spans(spark, folder):
         assert r["spans"].count(":") >= 2 * sum(r[1:5])
 
 
+def test_unseen_identifiers_are_found_from_their_contexts(spark):
+    # Made-up numbers: ten known phone numbers, and others in a national form that no fixed pattern finds.
+    known = [f"Ask. phone: +44 20 7946 0{k:03d} thanks" for k in range(10)]
+    unseen = [f"020 7946 1{k:03d}" for k in range(12)]
+    first = [f"Ask. phone: {u} thanks" for u in unseen]
+    second = [f"Reach desk {u} today" for u in unseen[:6]] + ["Reach desk 030 1234 567 today"]
+    other = ["It was sold on 2026-07-01 for 1234567 coins", "Only 12 of 30 came", "phone: 7"]
+    rows = list(enumerate(known + first + second + other))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: [r["text"][s["start"] : s["end"]] for s in r["private"]] for r in private_data.annotate(spark, docs).collect()}
+    want = [[f"+44 20 7946 0{k:03d}"] for k in range(10)] + [[u] for u in unseen + unseen[:6]] + [["030 1234 567"], [], [], []]
+    assert got == dict(enumerate(want))
+
+
 def test_text_quality(spark, folder):
     got = [tuple(r)[:7] for r in queries.text_quality(spark, folder).collect()]
     assert ordered(got) == ordered((d, *plain.quality_counts(t)) for d, t in texts(spark, folder))
