@@ -43,6 +43,17 @@ def link_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [of(*link) for link in LINKS])
 
 
+def orphan_rows(tables: dict[str, DataFrame], keys: DataFrame, table: str, column: str) -> DataFrame:
+    """Whole rows of ``table`` whose target record is absent, with the link's table_name and column_name.
+
+    ``keys`` are those of ``link_keys``. Repeated rows all stay.
+    """
+    link = (F.col("table_name") == table) & (F.col("column_name") == column)
+    absent = keys.where(link & ~F.col("found")).select(F.col("key").alias("_key"))
+    rows = tables[table].join(absent, F.col(column).cast("bigint") == F.col("_key"), "left_semi")
+    return rows.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), *tables[table].columns)
+
+
 def link_audit(keys: DataFrame, links: DataFrame) -> DataFrame:
     """Rows, NULLs and orphans of every link in ``links``, zeros included."""
     total = lambda of: F.coalesce(F.sum(of), F.lit(0)).cast("bigint")

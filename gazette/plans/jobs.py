@@ -418,12 +418,15 @@ def rebuild_flatfile_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def record_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose street or property is absent, per link between the record tables.
 
-    The orphans are set aside: their links, keys and counts are written to the
-    shared folder.
+    The orphans are set aside: their whole rows are written to a folder
+    ``orphan_rows-...`` of the shared folder, one table per link.
     """
     out, _ = _split(spark, folder)
-    keys = stage_table(spark, L.link_keys(T.read_record_tables(spark, out, tuple(RECORD_TYPES.values()))), "record_links")
-    stage_table(spark, keys.where(~F.col("found")), "orphan_links")
+    tables = T.read_record_tables(spark, out, tuple(RECORD_TYPES.values()))
+    keys = stage_table(spark, L.link_keys(tables), "record_links")
+    quarantine = new_run_folder(spark, "orphan_rows")
+    for table, column, *_ in L.LINKS:
+        SP.write_table(L.orphan_rows(tables, keys, table, column), T.table_path(quarantine, f"{table}_{column}"))
     links = spark.createDataFrame([link[:3] for link in L.LINKS], "table_name STRING, column_name STRING, target_table STRING")
     return L.link_audit(keys, links)
 
