@@ -188,6 +188,19 @@ def test_dialogue_from_every_side(spark):
     assert got[1, "bo", 1]["mask"] == []
 
 
+def test_later_parts_of_a_dialogue_begin_with_what_came_before(spark):
+    # Made-up chat of two people with instructions at the start, a gap in the numbers, and three parts.
+    turns = [0, *range(1, 258), 600]
+    rows = [(1, k, "system" if k == 0 else ("ann", "bo")[k % 2], f"t{k}") for k in turns]
+    got = perspectives.rotate(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    seen = {(r["speaker"], r["part"]): r for r in got}
+    for part, first, own in ((1, 240, [256, 257]), (2, 242, [600])):
+        r = seen["ann", part]
+        assert re.findall(r"\bt\d+", r["text"]) == ["t0", *[f"t{k}" for k in range(first, first + 16)], *[f"t{k}" for k in own]]
+        assert [r["text"][s["start"] : s["end"]] for s in r["mask"]] == [f"t{k}<|end|>" for k in own if k % 2 == 0]
+        assert r["n_turns"] == len(own) and r["text"].startswith("<|system|>\nt0<|end|>\n")
+
+
 def test_quality_scores_on_labels_held_out(spark, data_dir):
     from gazette.llm import quality_model
 
