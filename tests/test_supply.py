@@ -11,6 +11,7 @@ import pytest
 from builders import d, table
 from pyspark.sql import functions as F
 
+from gazette.plans import jobs
 from gazette.plans import split as SP
 from gazette.schemas import RECORD_TYPES, record_schema
 from gazette.sources import archives as AR
@@ -213,6 +214,16 @@ def test_undeclared_record_type_gets_inferred_columns(spark, scratch):
     assert sorted(str(r[3]) for r in inferred.collect()) == ["None", "OTHER", "RESERVED, TYPE"]
 
 
+def test_every_undeclared_record_type_is_parsed(spark, scratch):
+    # made-up lines of three record types with no declared schema, one of them without any value
+    text = '77,"I",2026-06-30\n77,"U",2026-07-01\n78,5,1.5,x\n10,x\n, \n'
+    _files(spark, {"s/f.csv": text.encode()}).withColumn("landed_at", F.current_timestamp()).write.parquet(f"{scratch}/supply_files.parquet")
+    got = jobs.parse_inferred(spark, scratch)
+    rows = {(r["record_type"], str(r["type_77"] and r["type_77"]["_c2"]), r["type_78"] and r["type_78"]["_c2"]) for r in got.collect()}
+    assert rows == {("77", "2026-06-30", None), ("77", "2026-07-01", None), ("78", "None", 1.5), (", ", "None", None)}
+    assert got.schema["type_78"].dataType.simpleString() == "struct<_c0:int,_c1:int,_c2:double,_c3:string>"
+
+
 def test_failed_split_is_not_taken_for_finished(spark, scratch):
     line = '21,"I",1,{},1,,,,1.0,2.0,3.0,4.0,1,9000,"E",2001-01-01,,,2001-01-01,"D","AB1 2CD",0\r\n'
     good, bad = (_files(spark, {"v/f.csv": t.encode()}) for t in (line.format(100) * 3, line.format("x")))
