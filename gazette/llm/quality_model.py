@@ -1,6 +1,6 @@
 """Score documents by two classifiers that teach each other.
 
-One sees only the text, the other only what is known about the page: language,
+One sees only the text, by its words and its form, the other only what is known about the page: language,
 source, length and layout. Both start from few labelled documents. In every
 round each labels the unlabelled documents it is surest of, and the other learns
 from them. At the end both scores are calibrated together on labels that neither
@@ -19,6 +19,11 @@ from gazette.plans.workspace import stage_table
 #: Labelled, and unlabelled, documents used for training at most.
 SAMPLE = 20_000
 SOURCES = 16
+#: Buckets over which the words of a text are counted, and the weight of these counts beside the other shares.
+WORDS = 512
+WORD_SCALE = 16.0
+#: Rows that a fit works on at a time.
+BLOCK = 4096
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -35,6 +40,18 @@ def text_view(q: Column) -> Column:
     return F.array(*shares, *[F.sqrt(s) for s in shares[:4]])
 
 
+def word_buckets(text: Column) -> Column:
+    """The bucket of every word of a text, whatever its case."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \\t-\\r]+"), "")
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(WORDS)).cast("short"))
+
+
+def word_shares(buckets: list[int]) -> bytes:
+    """Scaled share of every bucket among the words, as 32-bit floats."""
+    counts = np.bincount(np.array(buckets, int), minlength=WORDS)
+    return (counts * (WORD_SCALE / max(1, len(buckets)))).astype(np.float32).tobytes()
+
+
 def page_view(lang: Column, source: Column, q: Column) -> Column:
     """What is known about the page: language, source, length and lines."""
     lang, source = F.coalesce(lang, F.lit("")), F.coalesce(source, F.lit(""))
@@ -46,13 +63,18 @@ def page_view(lang: Column, source: Column, q: Column) -> Column:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    ridge = np.eye(x.shape[1]) * penalty
+    n = x.shape[1] + 1
+    w = np.zeros(n)
+    ridge = np.eye(n) * penalty
     ridge[-1, -1] = 1e-6
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
+        curve, slope = ridge.copy(), -ridge @ w
+        for k in range(0, len(x), BLOCK):  # only a block at a time is held in full precision
+            part = np.column_stack([x[k : k + BLOCK], np.ones(len(x[k : k + BLOCK]))])
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            curve += (part * (p * (1 - p) + 1e-9)[:, None]).T @ part
+            slope += part.T @ (y[k : k + BLOCK] - p)
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -60,7 +82,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarr
 
 
 def logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return np.clip(x @ w[:-1] + w[-1], -30, 30)
+    parts = [x[k : k + BLOCK] @ w[:-1] for k in range(0, max(1, len(x)), BLOCK)]
+    return np.clip(np.concatenate(parts) + w[-1], -30, 30)
 
 
 def co_train(
@@ -90,9 +113,16 @@ def co_train(
     return weights, fit_logistic(scores, y[aside], 0.1)
 
 
-def _linear(view: Column, w: np.ndarray) -> Column:
+def _of_words(buckets: Column, w: np.ndarray) -> Column:
+    """What the words add to the text's score, as ``word_shares`` times their weights."""
+    weights = F.array(*[F.lit(float(k)) for k in w])
+    total = F.aggregate(buckets, F.lit(0.0), lambda a, b: a + F.get(weights, b.cast("int")))
+    return F.coalesce(F.try_divide(total * WORD_SCALE, F.size(buckets)), F.lit(0.0))
+
+
+def _linear(view: Column, w: np.ndarray, more: Column | float = 0.0) -> Column:
     products = F.zip_with(view, F.array(*[F.lit(float(k)) for k in w[:-1]]), lambda a, b: a * b)
-    total = F.aggregate(products, F.lit(float(w[-1])), lambda a, b: a + b)
+    total = F.aggregate(products, F.lit(float(w[-1])), lambda a, b: a + b) + more
     return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))
 
 
@@ -108,7 +138,10 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int =
     seen = stage_table(
         spark,
         measure(docs.select("doc_id", "text", "lang", "source")).select(
-            "doc_id", text_view(q).alias("text_view"), page_view(F.col("lang"), F.col("source"), q).alias("page_view")
+            "doc_id",
+            text_view(q).alias("text_view"),
+            page_view(F.col("lang"), F.col("source"), q).alias("page_view"),
+            word_buckets(F.col("text")).alias("words"),
         ),
         "document_views",
     )
@@ -117,17 +150,23 @@ def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int =
     n = joined.agg(F.count("y").alias("with"), F.count("*").alias("all")).first()
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("draw")), 11) / float(1 << 53)
     chance = F.when(F.col("y").isNull(), sample / max(1, n["all"] - n["with"])).otherwise(sample / max(1, n["with"]))
-    rows = joined.filter(draw < chance).select("doc_id", "text_view", "page_view", "y").toPandas().sort_values("doc_id")
+    shares = F.udf(word_shares, "binary", useArrow=False)
+    rows = joined.filter(draw < chance).select("doc_id", "text_view", "page_view", "y", shares("words").alias("words"))
+    rows = rows.toPandas().sort_values("doc_id")
     known = rows["y"].notna().to_numpy()
     y = rows["y"][known].to_numpy(float)
     out = [F.lit(0.0), F.lit(0.0), F.lit(0.5)]
     if len(set(y)) == 2 and len(set(y[::5])) == 2:
         width = {c: len(rows[c].iloc[0]) for c in ("text_view", "page_view")}
         stack = lambda c, which: np.array(rows[c][which].tolist(), float).reshape(-1, width[c])
-        weights, both = co_train(
-            [stack(c, known) for c in width], y, [stack(c, ~known) for c in width]
-        )
-        out = [_linear(F.col(c), w) for c, w in zip(width, weights, strict=True)]
+        words = lambda which: np.frombuffer(b"".join(rows["words"][which]), np.float32).reshape(-1, WORDS)
+        views = lambda which: [np.hstack([stack("text_view", which).astype(np.float32), words(which)]), stack("page_view", which)]
+        (by_text, by_page), both = co_train(views(known), y, views(~known))
+        form = width["text_view"]
+        out = [
+            _linear(F.col("text_view"), np.append(by_text[:form], by_text[-1]), _of_words(F.col("words"), by_text[form:-1])),
+            _linear(F.col("page_view"), by_page),
+        ]
         out.append(1 / (1 + F.exp(-(out[0] * float(both[0]) + out[1] * float(both[1]) + float(both[2])))))
     return seen.select(
         "doc_id", out[0].alias("text_score"), out[1].alias("page_score"), out[2].alias("probability"), (out[2] >= 0.5).alias("kept")

@@ -212,3 +212,16 @@ def test_quality_scores_on_labels_held_out(spark, data_dir):
     assert both > 0.95 and scores.count() == docs.count()
     none = quality_model.score(spark, docs.limit(5), labels.limit(0))
     assert [r["kept"] for r in none.collect()] == [True] * 5
+
+
+def test_quality_model_learns_from_words(spark):
+    from gazette.llm import quality_model
+
+    # Made-up texts of equal form; only their words tell good from bad.
+    draw = np.random.default_rng(5)
+    words = [[f"{a}{b}{end}" for a in "bcdfg" for b in "aeiou"] for end in ("ll", "rr")]
+    rows = [(k, " ".join(draw.permutation(words[k % 2])), "en", "x") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, quality int")
+    got = quality_model.score(spark, docs, labels).filter("doc_id >= 300").collect()
+    assert len(got) == 100 and all(r["kept"] == (r["doc_id"] % 2 == 1) for r in got)
