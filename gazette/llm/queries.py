@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from gazette.llm import (
     decontamination,
+    hard_negatives,
+    language_id,
     perspectives,
+    phrases,
     pieces,
     private_data,
     quality_model,
@@ -123,3 +126,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once for each of its participants."""
     return perspectives.rotate(_table(spark, folder, "conversations"))
+
+
+def negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of all labels moved on by one."""
+    vectors = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(spark, vectors, F.col("vec_id") % 100 == 0, label)
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    apart = language_id.held_out(F.col("doc_id"))
+    languages = language_id.learn(spark, docs.filter(~apart))
+    return language_id.predict(spark, docs.select("doc_id", "text"), languages).select(
+        "doc_id", apart.alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.share").alias("score")
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two to four words of every language."""
+    return phrases.mine_phrases(spark, _table(spark, folder, "documents"))
