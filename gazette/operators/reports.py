@@ -43,7 +43,11 @@ def flatfile_statistics(flat: DataFrame) -> DataFrame:
     The mean is rounded half up to two places in integer arithmetic; the
     median is exact. An empty table gives zeros.
     """
-    counts = variant_counts(flat)
+    return count_statistics(variant_counts(flat))
+
+
+def count_statistics(counts: DataFrame) -> DataFrame:
+    """``flatfile_statistics`` from the variants of each property (uprn, variant_count)."""
     agg = counts.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("variant_count").alias("total"),
@@ -66,9 +70,12 @@ def flatfile_statistics(flat: DataFrame) -> DataFrame:
 
 def variant_uplift(flat: DataFrame) -> DataFrame:
     """Extra variants per property, as a percentage of properties."""
-    agg = flat.agg(
-        F.count_distinct("uprn").alias("uprns"), F.count(F.lit(1)).alias("rows")
-    )
+    return count_uplift(variant_counts(flat))
+
+
+def count_uplift(counts: DataFrame) -> DataFrame:
+    """``variant_uplift`` from the variants of each property."""
+    agg = counts.agg(F.count("uprn").alias("uprns"), F.coalesce(F.sum("variant_count"), F.lit(0)).alias("rows"))
     uprns, rows = F.col("uprns"), F.col("rows")
     uplift = F.when(uprns > 0, (rows - uprns) / uprns * 100.0).otherwise(F.lit(0.0))
     return agg.select(
@@ -121,8 +128,12 @@ def random_uprn(flat: DataFrame, seed: str = "0") -> DataFrame:
 
 def top_uprns(flat: DataFrame, n: int = 100, condition: Column | str | None = None) -> DataFrame:
     """The n properties with the most variants passing the condition."""
-    counts = variant_counts(_filter(flat, condition))
-    return counts.orderBy(F.col("variant_count").desc(), F.col("uprn").asc()).limit(n)
+    return largest(variant_counts(_filter(flat, condition)), n)
+
+
+def largest(counts: DataFrame, n: int) -> DataFrame:
+    """The n properties with the most variants, from the variants of each."""
+    return counts.select("uprn", "variant_count").orderBy(F.col("variant_count").desc(), F.col("uprn").asc()).limit(n)
 
 
 def random_large_uprn(
@@ -174,12 +185,15 @@ def chunk_assignment(tables: dict[str, DataFrame], num_chunks: int) -> DataFrame
 
 def chunk_metrics(spark: SparkSession, flat: DataFrame, num_chunks: int) -> DataFrame:
     """Properties and rows per chunk, exactly one row per chunk id."""
+    counts = variant_counts(flat).withColumn("chunk_id", chunk_of("uprn", num_chunks))
+    return chunk_totals(spark, counts, num_chunks)
+
+
+def chunk_totals(spark: SparkSession, counts: DataFrame, num_chunks: int) -> DataFrame:
+    """``chunk_metrics`` from the variants of each property and its ``chunk_id``."""
     check_chunks(num_chunks)
-    per_uprn = flat.groupBy(chunk_of("uprn", num_chunks).alias("chunk_id"), "uprn").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_chunk = per_uprn.groupBy("chunk_id").agg(
-        F.count(F.lit(1)).alias("uprns"), F.sum("n").alias("rows")
+    per_chunk = counts.groupBy("chunk_id").agg(
+        F.count(F.lit(1)).alias("uprns"), F.sum("variant_count").alias("rows")
     )
     ids = spark.range(num_chunks).select(F.col("id").cast("int").alias("chunk_id"))
     return ids.join(per_chunk, ["chunk_id"], "left").select(

@@ -1,17 +1,14 @@
-"""Write the flat table as N hash chunks of uprn, and rebuild chosen chunks.
-
-The dataset is one Parquet directory partitioned by ``chunk_id``; a marker
-``_build`` records the chunk count and which chunks are complete, and is
-only written after the data it describes. A full build is one Spark job with
-a static overwrite. Building in groups of chunks (``chunks_per_job``) makes a
-long build resumable: each finished group is recorded, and a restart skips
-it. Rebuilding chosen chunks uses a dynamic partition overwrite, which
-replaces exactly those chunks.
-
-Per-property facts (parents, best rows, hierarchy) are computed with the
-chunk filter on ``uprn`` only, which the optimizer pushes below the per-uprn
-aggregations; a property's facts never depend on rows of other chunks except
-through parent references, which are keyed by the parent's own uprn.
+"""Write the flat table as N hash chunks of uprn, and replace chosen chunks.
+
+Every write goes to a folder of its own, ``build=<id>/chunk_id=<k>``, below the
+dataset. A record under ``_build`` then names the build that holds each chunk, and
+readers follow the latest record that covers all chunks. So a table stays as it
+was until its replacement is written whole; a write that fails leaves nothing but
+files that no reader looks at. Folders of builds that the latest record no longer
+names may be deleted once nobody reads them (``builds_in_use``).
+
+Building in groups of chunks (``chunks_per_job``) makes a long build resumable:
+each finished group is recorded, and a restart skips it.
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 
@@ -28,52 +26,100 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gazette.functions.chunks import check_chunks, chunk_of
-from gazette.plans.workspace import read_marker, write_marker
 from gazette.schemas import FLATFILE_COLUMNS, FLATFILE_SCHEMA
 
 MARKER = "_build"
+COUNTS = "_variant_counts"
 COMPRESSION = "zstd"
+#: Part of the name of every kept flat table; raise it when the same inputs give other rows.
+BUILD_VERSION = 3
+
+_CHUNK, _BUILD = T.StructField("chunk_id", T.IntegerType(), True), T.StructField("build", T.StringType(), True)
+STORED_SCHEMA = T.StructType([*FLATFILE_SCHEMA.fields, _BUILD, _CHUNK])
+COUNTS_SCHEMA = T.StructType([T.StructField("uprn", T.LongType()), T.StructField("variant_count", T.LongType()), _BUILD, _CHUNK])
 
-CHUNKED_SCHEMA = T.StructType(
-    [*FLATFILE_SCHEMA.fields, T.StructField("chunk_id", T.IntegerType(), True)]
-)
+#: The flat table, or a function that gives its rows for some chunks.
+Flat = DataFrame | Callable[[list[int]], DataFrame]
 
 
 class IncompleteFlatfileError(FileNotFoundError):
     """Raised when a flat table dataset is missing or not completely written."""
 
 
+def _is_whole(state: dict) -> bool:
+    return len(state["builds"]) == state["num_chunks"]
+
+
+def _states(spark: SparkSession, pattern: str) -> dict[str, list[dict]]:
+    """The records of all datasets that match a path pattern, oldest first."""
+    try:
+        rows = spark.read.text(f"{pattern}/{MARKER}").select("_metadata.file_path", "value").collect()
+    except AnalysisException:
+        return {}
+    found: dict[str, list[dict]] = {}
+    for row in rows:
+        found.setdefault(row["file_path"].split(f"/{MARKER}/")[0], []).append(json.loads(row["value"]))
+    return {path: sorted(states, key=lambda s: s["version"]) for path, states in found.items()}
+
+
+def _history(spark: SparkSession, out_dir: str) -> list[dict]:
+    return next(iter(_states(spark, out_dir.rstrip("/")).values()), [])
+
+
+def _record(spark: SparkSession, out_dir: str, num_chunks: int, builds: dict[str, str]) -> None:
+    version = max((s["version"] for s in _history(spark, out_dir)), default=0) + 1
+    text = json.dumps({"version": version, "num_chunks": num_chunks, "builds": builds}, sort_keys=True)
+    spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("append").text(f"{out_dir}/{MARKER}")
+
+
 def build_state(spark: SparkSession, out_dir: str) -> dict | None:
-    return read_marker(spark, f"{out_dir.rstrip('/')}/{MARKER}")
+    """Chunk count and finished chunks of the latest build, whole or not."""
+    history = _history(spark, out_dir)
+    if not history:
+        return None
+    return {"num_chunks": history[-1]["num_chunks"], "complete": sorted(map(int, history[-1]["builds"]))}
+
+
+def _readable(spark: SparkSession, out_dir: str) -> dict:
+    whole = [s for s in _history(spark, out_dir) if _is_whole(s)]
+    if not whole:
+        raise IncompleteFlatfileError(f"{out_dir} is not a finished flat table")
+    return whole[-1]
+
+
+def builds_in_use(spark: SparkSession, out_dir: str) -> list[str]:
+    """The builds whose folders readers of the dataset need."""
+    return sorted(set(_readable(spark, out_dir)["builds"].values()))
 
 
 def is_complete(spark: SparkSession, out_dir: str, num_chunks: int | None = None) -> bool:
-    state = build_state(spark, out_dir)
-    if not state:
-        return False
-    if num_chunks is not None and state["num_chunks"] != num_chunks:
-        return False
-    return sorted(state["complete"]) == list(range(state["num_chunks"]))
+    """Whether the latest build is whole and has ``num_chunks`` chunks."""
+    history = _history(spark, out_dir)
+    return bool(history) and _is_whole(history[-1]) and num_chunks in (None, history[-1]["num_chunks"])
 
 
 def with_chunk(flat: DataFrame, num_chunks: int) -> DataFrame:
     return flat.withColumn("chunk_id", chunk_of("uprn", num_chunks))
 
 
-def _write(rows: DataFrame, out_dir: str, mode: str) -> None:
-    (
-        rows.sortWithinPartitions("chunk_id", "uprn")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .option("compression", COMPRESSION)
-        .partitionBy("chunk_id")
-        .parquet(out_dir)
-    )
+def _write_chunks(spark: SparkSession, flat: Flat, out_dir: str, num_chunks: int, chunk_ids: list[int]) -> dict[str, str]:
+    """Write some chunks and their variants per property as a new build: chunk to build."""
+    build = f"b{uuid.uuid4().hex[:12]}"
+    rows = flat(chunk_ids) if callable(flat) else flat
+    rows = with_chunk(rows.select(*FLATFILE_COLUMNS), num_chunks)
+    if len(chunk_ids) < num_chunks:
+        rows = rows.where(F.col("chunk_id").isin(chunk_ids))
+    path = f"{out_dir}/build={build}"
+    rows.sortWithinPartitions("chunk_id", "uprn").write.option("compression", COMPRESSION).partitionBy("chunk_id").parquet(path)
+    written = spark.read.schema(T.StructType([*FLATFILE_SCHEMA.fields, _CHUNK])).parquet(path)
+    counts = written.groupBy("chunk_id", "uprn").agg(F.count(F.lit(1)).alias("variant_count"))
+    counts.write.option("compression", COMPRESSION).partitionBy("chunk_id").parquet(f"{out_dir}/{COUNTS}/build={build}")
+    return {str(c): build for c in chunk_ids}
 
 
 def write_flatfile(
     spark: SparkSession,
-    flat: DataFrame,
+    flat: Flat,
     out_dir: str,
     num_chunks: int = 1,
     force: bool = False,
@@ -82,36 +128,26 @@ def write_flatfile(
     """Write ``flat`` as ``num_chunks`` disjoint chunks whose union is the table.
 
     Skips chunks already complete for the same chunk count unless ``force``.
-    A different chunk count, or ``force``, rewrites the whole dataset.
+    A different chunk count, or ``force``, writes the whole dataset anew; until
+    that is finished, readers see the table as it was. Given as a function,
+    ``flat`` is asked for the rows of each group of chunks in turn.
     """
     check_chunks(num_chunks)
     out_dir = out_dir.rstrip("/")
-    state = build_state(spark, out_dir)
-    if force or not state or state["num_chunks"] != num_chunks:
-        done: set[int] = set()
-    else:
-        done = set(state["complete"])
-    todo = [c for c in range(num_chunks) if c not in done]
-    if not todo:
-        return state
+    history = _history(spark, out_dir)
+    resumes = history and not force and history[-1]["num_chunks"] == num_chunks
+    builds = dict(history[-1]["builds"]) if resumes else {}
+    todo = [c for c in range(num_chunks) if str(c) not in builds]
     size = chunks_per_job or num_chunks
-    chunked = with_chunk(flat, num_chunks)
     for start in range(0, len(todo), size):
-        group = todo[start : start + size]
-        rows = chunked if len(group) == num_chunks else chunked.where(F.col("chunk_id").isin(group))
-        # The first write of a fresh build clears the folder; later groups
-        # replace only their own chunks.
-        mode = "static" if not done and start == 0 else "dynamic"
-        _write(rows, out_dir, mode)
-        done.update(group)
-        state = {"num_chunks": num_chunks, "complete": sorted(done)}
-        write_marker(spark, f"{out_dir}/{MARKER}", state)
-    return state
+        builds |= _write_chunks(spark, flat, out_dir, num_chunks, todo[start : start + size])
+        _record(spark, out_dir, num_chunks, builds)
+    return build_state(spark, out_dir)
 
 
 def rebuild_chunks(
     spark: SparkSession,
-    flat: DataFrame,
+    flat: Flat,
     out_dir: str,
     num_chunks: int,
     chunk_ids: Iterable[int],
@@ -128,26 +164,48 @@ def rebuild_chunks(
             f"{out_dir} is not a finished flat table of {num_chunks} chunks"
         )
     if chunk_ids:
-        kept = [c for c in range(num_chunks) if c not in chunk_ids]
-        write_marker(spark, f"{out_dir}/{MARKER}", {"num_chunks": num_chunks, "complete": kept})
-        # A chunk that has lost all its rows is not among the partitions written below.
-        empty = flat.limit(0).select(*FLATFILE_COLUMNS)
-        for chunk in chunk_ids:
-            empty.write.mode("overwrite").parquet(f"{out_dir}/chunk_id={chunk}")
-        rows = with_chunk(flat, num_chunks).where(F.col("chunk_id").isin(chunk_ids))
-        _write(rows, out_dir, "dynamic")
-    write_marker(
-        spark, f"{out_dir}/{MARKER}", {"num_chunks": num_chunks, "complete": list(range(num_chunks))}
-    )
+        builds = _readable(spark, out_dir)["builds"]
+        _record(spark, out_dir, num_chunks, builds | _write_chunks(spark, flat, out_dir, num_chunks, chunk_ids))
     return read_chunks(spark, out_dir).where(F.col("chunk_id").isin(chunk_ids))
 
 
+def update_flatfile(spark: SparkSession, out_dir: str, properties: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace all rows of some properties of a finished dataset, and read it back.
+
+    ``properties`` holds their ``uprn``, and ``rows`` what the flat table now has
+    for them. Only chunks with such properties are written again.
+    """
+    num_chunks = _readable(spark, out_dir)["num_chunks"]
+    changed = properties.select(F.col("uprn").cast("bigint").alias("uprn")).where("uprn IS NOT NULL").distinct()
+    chunk_ids = [r[0] for r in changed.select(chunk_of("uprn", num_chunks)).distinct().collect()]
+    stored = read_chunks(spark, out_dir).where(F.col("chunk_id").isin(chunk_ids)).select(*FLATFILE_COLUMNS)
+    kept = stored.join(changed, ["uprn"], "left_anti")
+    rebuild_chunks(spark, kept.unionByName(rows.select(*FLATFILE_COLUMNS)), out_dir, num_chunks, chunk_ids)
+    return read_flatfile(spark, out_dir)
+
+
+def _stored(spark: SparkSession, out_dir: str, path: str, schema: T.StructType) -> DataFrame:
+    """The rows below ``path`` that belong to the chunks in use."""
+    chunks: dict[str, list[int]] = {}
+    for chunk, build in _readable(spark, out_dir)["builds"].items():
+        chunks.setdefault(build, []).append(int(chunk))
+    used = reduce(lambda a, b: a | b, [(F.col("build") == b) & F.col("chunk_id").isin(c) for b, c in sorted(chunks.items())])
+    return spark.read.schema(schema).parquet(path).where(used).drop("build")
+
+
 def read_chunks(spark: SparkSession, out_dir: str) -> DataFrame:
     """All chunks of a finished flat table, with their ``chunk_id``."""
     out_dir = out_dir.rstrip("/")
-    if not is_complete(spark, out_dir):
-        raise IncompleteFlatfileError(f"{out_dir} is not a finished flat table")
-    return spark.read.schema(CHUNKED_SCHEMA).parquet(out_dir)
+    return _stored(spark, out_dir, out_dir, STORED_SCHEMA)
+
+
+def read_variant_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Variants of every property of a finished flat table: (uprn, variant_count, chunk_id).
+
+    They are written with each chunk, so reports need not read the table itself.
+    """
+    out_dir = out_dir.rstrip("/")
+    return _stored(spark, out_dir, f"{out_dir}/{COUNTS}", COUNTS_SCHEMA)
 
 
 def read_flatfile(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -191,21 +249,8 @@ def input_snapshot(spark: SparkSession, paths: list[str]) -> str:
 
 def _complete_builds(spark: SparkSession, base: str, num_chunks: int) -> list[str]:
     """Finished datasets of ``num_chunks`` chunks directly under ``base``."""
-    try:
-        markers = (
-            spark.read.text(f"{base}/*/{MARKER}")
-            .select(F.col("_metadata.file_path").alias("path"), "value")
-            .collect()
-        )
-    except AnalysisException:
-        return []
-    found = []
-    for row in markers:
-        state = json.loads(row["value"])
-        done = sorted(state["complete"]) == list(range(state["num_chunks"]))
-        if done and state["num_chunks"] == num_chunks:
-            found.append(row["path"].split(f"/{MARKER}/")[0])
-    return sorted(found)
+    found = _states(spark, f"{base}/*")
+    return sorted(p for p, states in found.items() if _is_whole(states[-1]) and states[-1]["num_chunks"] == num_chunks)
 
 
 def built_flatfile_dir(
@@ -217,11 +262,11 @@ def built_flatfile_dir(
 ) -> str:
     """The folder of a finished flat table of these inputs, built now if none is.
 
-    Datasets are grouped by ``input_snapshot``, so a change to any input file
-    leads to a new build. Each build writes its own folder, so concurrent
+    Datasets are grouped by ``input_snapshot`` and ``BUILD_VERSION``, so a change to
+    any input file, or to what a build gives, leads to a new build. Each build writes its own folder, so concurrent
     callers never overwrite each other; readers take any finished one.
     """
-    base = f"{root.rstrip('/')}/flatfile-{input_snapshot(spark, input_paths)}"
+    base = f"{root.rstrip('/')}/flatfile-{BUILD_VERSION}-{input_snapshot(spark, input_paths)}"
     found = _complete_builds(spark, base, num_chunks)
     if found:
         return found[0]
@@ -248,13 +293,11 @@ def lookup_rows(spark: SparkSession, out_dir: str, uprn: int) -> DataFrame:
     other chunk's folder; files are sorted by uprn, so row-group statistics
     skip most of the remaining chunk.
     """
-    state = build_state(spark, out_dir)
-    if not is_complete(spark, out_dir):
-        raise IncompleteFlatfileError(f"{out_dir} is not a finished flat table")
+    num_chunks = _readable(spark, out_dir)["num_chunks"]
     key = F.lit(uprn).cast("bigint")
     return (
         read_chunks(spark, out_dir)
-        .where(F.col("chunk_id") == chunk_of(key, state["num_chunks"]))
+        .where(F.col("chunk_id") == chunk_of(key, num_chunks))
         .where(F.col("uprn") == key)
         .select(*FLATFILE_COLUMNS)
     )

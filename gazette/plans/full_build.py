@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gazette.operators import flatfile as FF
-from gazette.operators.links import RECORD_KEYS, current_records
+from gazette.operators import subsets
+from gazette.operators.links import RECORD_KEYS, current_records, release_delta
 from gazette.operators.properties import PREFERRED_CLASS_SCHEME
 from gazette.plans import build as B
 from gazette.plans import split as SP
-from gazette.plans.workspace import staging
+from gazette.plans.workspace import stage_table, staging
 from gazette.sources.tables import read_record_tables, table_path
 
 
@@ -104,3 +105,29 @@ def build_current(
     for name, table in full.items():
         SP.write_table(current_records(table, changes[name], RECORD_KEYS.get(name)), table_path(tables_dir, name))
     return build_from_tables(spark, tables_dir, flatfile_dir, num_chunks, preferred_scheme=preferred_scheme)
+
+
+def changed_variants(
+    spark: SparkSession,
+    full: dict[str, DataFrame],
+    changes: dict[str, DataFrame],
+    preferred_scheme: str = PREFERRED_CLASS_SCHEME,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What change-only record tables do to the flat table of the full ones.
+
+    Returns the variants that differ (see ``release_delta``), the properties that a
+    change may affect, and the new variants of these. Only these properties are
+    built. ``plans.build.update_flatfile`` takes the last two to bring a stored flat
+    table up to date.
+    """
+    affected = stage_table(spark, subsets.affected_properties(full, changes), "affected_properties")
+
+    def build(later: dict[str, DataFrame]) -> DataFrame:
+        tables = subsets.current_for_properties(full, later, affected)
+        tables = {name: stage_table(spark, rows, name) for name, rows in tables.items()}
+        flat = FF.address_flatfile(tables, preferred_scheme, keep=staging(spark))
+        return stage_table(spark, flat.join(affected, ["uprn"], "left_semi").select(flat.columns), "affected_variants")
+
+    new = build(changes)
+    old = build({name: rows.limit(0) for name, rows in changes.items()})
+    return release_delta(old, new), affected, new

@@ -19,6 +19,7 @@ from gazette.operators import reports as R
 from gazette.operators import streets as S
 from gazette.operators import variants as V
 from gazette.plans import build as B
+from gazette.plans import chunk_tables as CT
 from gazette.plans import full_build as FB
 from gazette.plans import split as SP
 from gazette.plans.workspace import new_run_folder, shared_root, stage_table, staging
@@ -68,6 +69,11 @@ def _built_flat(spark: SparkSession, folder: str) -> DataFrame:
     return B.read_flatfile(spark, _built_flat_dir(spark, folder))
 
 
+def _built_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Variants per property, as written with each chunk of the flat table."""
+    return B.read_variant_counts(spark, _built_flat_dir(spark, folder))
+
+
 def _base(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder, "lpi", "blpu", "street_descriptor")
     return A.address_base(t["lpi"], t["blpu"], t["street_descriptor"])
@@ -258,12 +264,12 @@ def sorted_flatfile(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatfile_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Properties, variants, and mean, median, min and max variants per property."""
-    return R.flatfile_statistics(_built_flat(spark, folder))
+    return R.count_statistics(_built_counts(spark, folder))
 
 
 def variant_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Extra variants per property as a percentage."""
-    return R.variant_uplift(_built_flat(spark, folder))
+    return R.count_uplift(_built_counts(spark, folder))
 
 
 def uprn_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +288,7 @@ def random_uprn(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_uprns(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 properties with the most variants."""
-    return R.top_uprns(_built_flat(spark, folder), 100)
+    return R.largest(_built_counts(spark, folder), 100)
 
 
 def random_large_uprn(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +310,7 @@ def chunk_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Properties and rows in each of four chunks of the flat table."""
-    return R.chunk_metrics(spark, _built_flat(spark, folder), DEFAULT_CHUNKS)
+    return R.chunk_totals(spark, _built_counts(spark, folder), DEFAULT_CHUNKS)
 
 
 def required_inputs_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,9 +428,11 @@ def supply_to_flatfile(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_flatfile_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Build the flat table in chunks, then rebuild chunks 1 and 3 in place."""
-    out = new_run_folder(spark, "flatfile")
-    B.write_flatfile(spark, _flat(spark, folder), out, DEFAULT_CHUNKS)
-    return B.rebuild_chunks(spark, _flat(spark, folder), out, DEFAULT_CHUNKS, [1, 3])
+    stored, out = new_run_folder(spark, "chunk_tables"), new_run_folder(spark, "flatfile")
+    CT.write_chunk_tables(spark, _tables(spark, folder), stored, DEFAULT_CHUNKS)
+    build = lambda chunks: FF.address_flatfile(CT.read_chunk_tables(spark, stored, chunks), keep=_keep(spark))
+    B.write_flatfile(spark, build, out, DEFAULT_CHUNKS)
+    return B.rebuild_chunks(spark, build, out, DEFAULT_CHUNKS, [1, 3])
 
 
 def record_link_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,7 +453,8 @@ def record_link_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def lpi_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Newest version of every address after all changes; live ones are written as a table."""
-    changes = SU.route_records(SU.raw_lines(SU.read_landed_files(spark, T.table_path(folder, "change_files"))))
+    files = SU.read_landed_files(spark, T.table_path(folder, "change_files"))
+    changes = SU.route_records(SU.raw_lines(files, require=False))
     latest = L.latest_versions(
         SU.parse_records(_routed(spark, folder), "lpi"), SU.parse_records(changes, "lpi"), "lpi_key"
     )
@@ -477,6 +486,10 @@ def change_supply_to_flatfile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatfile_release_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """Address variants that the change-only supplies add, remove or change."""
-    full, _ = _split(spark, folder)
-    return L.release_delta(_current_flat(spark, full, None), _current_flat(spark, full, _split_changes(spark, folder)))
+    """Address variants that the change-only supplies add, remove or change.
+
+    Only properties that a change may affect are built, before and after.
+    """
+    full = _tables(spark, _split(spark, folder)[0])
+    changes = _tables(spark, _split_changes(spark, folder))
+    return FB.changed_variants(spark, full, changes)[0]
