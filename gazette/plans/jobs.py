@@ -373,23 +373,10 @@ parse_trailer = _parse("trailer")
 
 
 def parse_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of all record types without a declared schema, with inferred columns.
-
-    Every type is written as a table of its own. The result has all their lines:
-    ``record_type``, and for each type a struct ``type_...`` of its typed fields,
-    NULL in the lines of other types.
-    """
+    """Lines of all record types without a declared schema, with typed fields, written as a table."""
     lines = SU.raw_lines(_landed(spark, folder))
     undeclared = lines.where(~SU.record_prefix().isin(*[f"{c:02d}" for c in RECORD_TYPES]))
-    undeclared = stage_table(spark, undeclared.select("line"), "undeclared_lines")
-    found = spark.createDataFrame([], "record_type STRING")
-    for (prefix,) in SU.dropped_lines(undeclared).select("prefix").orderBy("prefix").collect():
-        name = f"type_{prefix if prefix.isalnum() else prefix.encode().hex()}"
-        rows = SU.parse_inferred(undeclared.where(SU.record_prefix() == prefix))
-        table = stage_table(spark, rows.select(F.lit(prefix).alias("record_type"), "*"), name)
-        fields = [F.struct(*rows.columns).alias(name)] if rows.columns else []
-        found = found.unionByName(table.select("record_type", *fields), allowMissingColumns=True)
-    return found
+    return stage_table(spark, SU.parse_inferred(undeclared), "undeclared_records")
 
 
 def supply_checksum_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gazette.plans.workspace import read_marker, stage_table, write_marker
 from gazette.schemas import RECORD_TYPES
 from gazette.sources import supply as S
-from gazette.sources.archives import archive_lines_as_files, scan_archives
+from gazette.sources.archives import archive_lines_as_files, archive_parts, scan_archives
 from gazette.sources.tables import read_table, table_path
 
 # Record type under which lines of no known type are counted.
@@ -105,7 +105,7 @@ def split_supply_folder(
     out_dir = out_dir.rstrip("/")
     if not force and split_is_complete(spark, out_dir):
         return split_report(spark, out_dir)
-    lines = S.read_supply_lines(spark, folder)
+    lines = S.read_block_lines(spark, folder)
     if lines.limit(1).count() == 0:
         raise S.NoSupplyFilesError(f"no .csv line found under {folder}")
     return split_lines(spark, lines, out_dir, level, parallel_writes)
@@ -123,6 +123,8 @@ def split_archives(
     out_dir = out_dir.rstrip("/")
     if not force and split_is_complete(spark, out_dir):
         return split_report(spark, out_dir)
+    if archive_parts(spark, folder).isEmpty():
+        raise S.NoSupplyFilesError(f"no .csv file found in the archives under {folder}")
     lines = archive_lines_as_files(scan_archives(spark, folder))
     return split_lines(spark, lines, out_dir, level, parallel_writes)
 
@@ -134,7 +136,11 @@ def split_lines(
     level: int = ZSTD_LEVEL,
     parallel_writes: int = 4,
 ) -> dict:
-    """Split supply lines ``(file_path, line_number, line)`` into record tables."""
+    """Split supply lines ``(file_path, line_number, line)`` into record tables.
+
+    In place of ``line_number``, lines may carry ``block`` and ``row_id``; then only
+    lines that do not fit their schema are numbered.
+    """
     out_dir = out_dir.rstrip("/")
     # Until the new split has passed, no run may take the tables for finished.
     write_marker(spark, f"{out_dir}/{REPORT}", {"passed": False})
@@ -142,7 +148,7 @@ def split_lines(
     record_type = F.when(prefix.isin(*[f"{c:02d}" for c in RECORD_TYPES]), prefix.cast("int")).otherwise(UNKNOWN)
     routed = stage_table(
         spark,
-        lines.select("file_path", "line_number", "line", record_type.alias("record_type")),
+        lines.withColumn("record_type", record_type),
         "supply_lines",
         by="record_type",
     )
@@ -173,7 +179,9 @@ def split_lines(
         per_type = list(pool.map(lambda item: write_type(*item), sorted(RECORD_TYPES.items())))
     misfits = sum(max(t["lines"] - t["rows_written"], 0) for t in per_type)
     if misfits:
-        write_table(S.malformed_records(routed), f"{out_dir}/{QUARANTINE}", level)
+        bad = S.malformed_records(routed)
+        bad = bad if "line_number" in bad.columns else S.number_lines(bad, routed)
+        write_table(bad, f"{out_dir}/{QUARANTINE}", level)
         sample = [
             f"{r['file_path']}:{r['line_number']} (type {r['record_type']})"
             for r in spark.read.parquet(f"{out_dir}/{QUARANTINE}").limit(5).collect()

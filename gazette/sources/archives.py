@@ -1,10 +1,11 @@
 """Zip archives of the supply as a distributed source.
 
 Archives are listed with the ``binaryFile`` source without reading their
-content. A first pass lists each archive's members from its central
-directory (one small task per archive); the members are then spread over
-tasks and each task streams its own member's lines. A 10 GB archive of many
-members is read in parallel, and no archive size limit applies.
+content. A first pass reads each archive's directory (one small task per archive)
+and packs its members into parts of similar size; the parts are then spread over
+tasks, and each task opens an archive once per part and streams its lines. A large
+archive is read in parallel, many small members are read together, and no archive
+size limit applies.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 
 from gazette.sources.files import open_uri, relative_to
 
-MEMBERS_DDL = "archive STRING, archive_uri STRING, member STRING, size BIGINT"
+PARTS_DDL = "archive STRING, archive_uri STRING, members ARRAY<STRING>, size BIGINT"
 LINES_DDL = "archive STRING, member STRING, line_number BIGINT, line STRING"
 BATCH_LINES = 20_000
+#: Members are packed until a part has so many unzipped bytes; a larger member is a part of its own.
+PART_BYTES = 64 << 20
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,40 +50,49 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return found.mapInPandas(name, "archive STRING, archive_uri STRING")
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {"archive": [], "archive_uri": [], "member": [], "size": []}
-        for archive, uri in zip(pdf["archive"], pdf["archive_uri"]):
-            with open_uri(uri) as fh, zipfile.ZipFile(fh) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    out["archive"].append(archive)
-                    out["archive_uri"].append(uri)
-                    out["member"].append(info.filename)
-                    out["size"].append(info.file_size)
-        yield pd.DataFrame(out)
-
+def archive_parts(spark: SparkSession, folder: str, member_suffix: str = ".csv", part_bytes: int = PART_BYTES) -> DataFrame:
+    """The members to read of each archive, packed into parts by their listed size."""
 
-def archive_members(archives: DataFrame) -> DataFrame:
-    """The members of each archive, from its central directory."""
-    return archives.mapInPandas(_members, MEMBERS_DDL)
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            parts = []
+            for archive, uri in zip(pdf["archive"], pdf["archive_uri"]):
+                with open_uri(uri) as fh, zipfile.ZipFile(fh) as zf:
+                    found = [m for m in zf.infolist() if not m.is_dir() and m.filename.endswith(member_suffix)]
+                members, size = [], 0
+                for m in sorted(found, key=lambda m: m.file_size):
+                    if members and size + m.file_size > part_bytes:
+                        parts.append((archive, uri, members, size))
+                        members, size = [], 0
+                    members.append(m.filename)
+                    size += m.file_size
+                if members:
+                    parts.append((archive, uri, members, size))
+            yield pd.DataFrame(parts, columns=["archive", "archive_uri", "members", "size"])
+
+    return list_archives(spark, folder).mapInPandas(pack, PARTS_DDL)
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        for archive, uri, member in zip(pdf["archive"], pdf["archive_uri"], pdf["member"]):
-            with open_uri(uri) as fh, zipfile.ZipFile(fh) as zf, zf.open(member) as raw:
-                text = io.TextIOWrapper(raw, encoding="utf-8", newline="\n")
+        for archive, uri, members in zip(pdf["archive"], pdf["archive_uri"], pdf["members"]):
+            with open_uri(uri) as fh, zipfile.ZipFile(fh) as zf:
+                for member in members:
+                    yield from _member_lines(zf, archive, member)
+
+
+def _member_lines(zf: zipfile.ZipFile, archive: str, member: str) -> Iterator[pd.DataFrame]:
+    with zf.open(member) as raw:
+        text = io.TextIOWrapper(raw, encoding="utf-8", newline="\n")
+        numbers, lines = [], []
+        for number, line in enumerate(text, start=1):
+            numbers.append(number)
+            lines.append(line[:-1] if line.endswith("\n") else line)
+            if len(lines) >= BATCH_LINES:
+                yield _batch(archive, member, numbers, lines)
                 numbers, lines = [], []
-                for number, line in enumerate(text, start=1):
-                    numbers.append(number)
-                    lines.append(line[:-1] if line.endswith("\n") else line)
-                    if len(lines) >= BATCH_LINES:
-                        yield _batch(archive, member, numbers, lines)
-                        numbers, lines = [], []
-                if lines:
-                    yield _batch(archive, member, numbers, lines)
+        if lines:
+            yield _batch(archive, member, numbers, lines)
 
 
 def _batch(archive: str, member: str, numbers: list[int], lines: list[str]) -> pd.DataFrame:
@@ -100,12 +112,9 @@ def scan_archives(spark: SparkSession, folder: str, member_suffix: str = ".csv")
     Lines end at ``\\n`` (not kept); a final ``\\n`` starts no empty line; a
     byte order mark stays in the line. Other members give no rows.
     """
-    members = archive_members(list_archives(spark, folder)).where(
-        F.col("member").endswith(member_suffix)
-    )
-    # With a number, as adaptive execution would put a short list into one task.
-    spread = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "archive", "member")
-    return spread.mapInPandas(_lines, LINES_DDL)
+    # Dealt out in turn. With a number, as adaptive execution would put a short list into one task.
+    parts = archive_parts(spark, folder, member_suffix).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return parts.mapInPandas(_lines, LINES_DDL)
 
 
 def archive_lines_as_files(lines: DataFrame) -> DataFrame:

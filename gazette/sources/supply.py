@@ -185,13 +185,11 @@ def _record() -> Column:
 def parsed_lines(routed: DataFrame, table: str) -> DataFrame:
     """Lines of one record type with their parse and a misfit flag.
 
-    Columns: file_path, line_number, line, _parsed (struct), _misfit.
+    Adds _parsed (struct) and _misfit to the line and its place.
     """
     code = {v: k for k, v in RECORD_TYPES.items()}[table]
     parsed = F.from_csv(_record(), _parse_schema(table).simpleString(), CSV_OPTIONS)
-    rows = routed.where(F.col("record_type") == code).select(
-        "file_path", "line_number", "line", parsed.alias("_parsed")
-    )
+    rows = routed.where(F.col("record_type") == code).withColumn("_parsed", parsed)
     return rows.withColumn("_misfit", _misfit(table, F.col("_parsed")))
 
 
@@ -225,7 +223,8 @@ def malformed_records(routed: DataFrame) -> DataFrame:
     for code, table in RECORD_TYPES.items():
         parsed = F.from_csv(_record(), _parse_schema(table).simpleString(), CSV_OPTIONS)
         misfit = F.when(F.col("record_type") == code, _misfit(table, parsed)).otherwise(misfit)
-    return routed.where(misfit).select("file_path", "line_number", "record_type", "line")
+    place = [c for c in ("file_path", "line_number", "block", "row_id") if c in routed.columns]
+    return routed.where(misfit).select(*place, "record_type", "line")
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -233,74 +232,97 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-#: Types that the values of a column may have, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "double", "date")
+# A field after its comma: quoted with doubled inner quotes, or plain. Spaces before it do not count.
+_FIELD = r',[\x09\x20]*+("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+#: Types that the values of a column may have, narrowest first, and where a field holds them.
+INFERRED_TYPES = {"int": "whole", "bigint": "whole", "double": "number", "date": "day", "string": "text"}
+
+
+def _fields() -> Column:
+    """The fields of a line as text; an empty field is NULL."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _record()), F.lit(_FIELD), 1)
+    inner = lambda f: F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(raw, lambda f: F.nullif(F.when(f.startswith('"') & f.endswith('"') & (F.length(f) > 1), inner(f)).otherwise(f), F.lit("")))
 
 
 def parse_inferred(lines: DataFrame) -> DataFrame:
-    """Parse the lines of one record type that has no declared schema.
+    """Parse lines of record types that have no declared schema, all types at once.
 
-    The longest line gives the number of columns ``_c0``, ``_c1``...; each gets the
-    narrowest type that all its values fit, else string. Columns without any
-    value at the end are left out. No lines give no columns.
+    Every column of a record type gets the narrowest type that all its values fit.
+    One row per line: ``record_type`` (its first two characters, case kept) and
+    ``fields``, one struct per column with the column's ``type`` and the value in the
+    member for that type: ``whole``, ``number``, ``day`` or ``text``. A missing value
+    leaves all of them NULL. Columns at the end without any value are left out.
     """
-    width = lines.agg(F.max(F.size(F.split(_record(), ",")))).first()[0] or 0
-    names = [f"_c{k}" for k in range(width)]
-    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "columnNameOfCorruptRecord")}
-    parsed = F.from_csv(_record(), ", ".join(f"{n} STRING" for n in names) or "_c0 STRING", options)
-    rows = lines.select(parsed.alias("r")).select("r.*")
-    fits = [
-        F.count(F.expr(f"try_cast({n} AS {kind})")).alias(f"{n}_{kind}") for n in names for kind in INFERRED_TYPES
-    ]
-    counts = rows.agg(F.count(F.lit(1)), *[F.count(n).alias(n) for n in names], *fits).first().asDict()
-    used = max((k + 1 for k, n in enumerate(names) if counts[n]), default=0)
-    kinds = {
-        n: next((k for k in INFERRED_TYPES if counts[n] and counts[f"{n}_{k}"] == counts[n]), "string")
-        for n in names[:used]
-    }
-    return rows.select(*[F.col(n).cast(kind) for n, kind in kinds.items()])
+    rows = lines.select(record_prefix().alias("record_type"), _fields().alias("found"))
+    narrow = [t for t in INFERRED_TYPES if t != "string"]
+    columns = (
+        rows.select("record_type", F.posexplode("found").alias("place", "value"))
+        .groupBy("record_type", "place")
+        .agg(F.count("value").alias("used"), *[F.count(F.col("value").try_cast(t)).alias(t) for t in narrow])
+        .where("used > 0")
+    )
+    fitting = F.coalesce(*[F.when(F.col(t) == F.col("used"), t) for t in narrow], F.lit("string"))
+    types = columns.groupBy("record_type").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", fitting))).alias("types"), F.max("place").alias("last")
+    )
 
+    def field(place: Column) -> Column:
+        value, kind = F.get("found", place), F.coalesce(F.col("types")[place], F.lit("string"))
+        held = {"whole": "bigint", "number": "double", "day": "date", "text": "string"}
+        members = [
+            F.when(kind.isin(*[t for t, m in INFERRED_TYPES.items() if m == member]), value.try_cast(t)).alias(member)
+            for member, t in held.items()
+        ]
+        return F.struct(kind.alias("type"), *members)
 
-def read_supply_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every ``*.csv`` file under ``folder``, with exact line numbers.
-
-    Uses Spark's splittable text source, so a file of any size is read by
-    many tasks. Line numbers are recovered without ordering the data: each
-    split (file block) counts its lines, a running sum over the blocks of a
-    file (one row per block) gives each block's first line number, and a
-    line's place within its block comes from the increasing row id, which is
-    contiguous within a block. Lines end at ``\\n`` only; one byte order mark
-    at the start of a line is removed.
+    places = F.when(F.col("last").isNull(), F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), "last"))
+    return rows.join(types, ["record_type"], "left").select("record_type", F.transform(places, field).alias("fields"))
+
+
+def read_block_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every ``*.csv`` file under ``folder``, with their place in the scan.
+
+    Uses Spark's splittable text source, so a file of any size is read by many
+    tasks. ``block`` is where a line's part of the file starts, and ``row_id`` goes up
+    by one from line to line within it; ``number_lines`` turns both into a line
+    number. Lines end at ``\\n`` only; one byte order mark at the start of a line is
+    removed.
     """
     root = _path_part(folder.rstrip("/")).rstrip("/")
-    text = (
+    return (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .text(folder)
         .select(
-            F.regexp_replace(
-                F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/", ""
-            ).alias("file_path"),
+            F.regexp_replace(F.col("_metadata.file_path"), "^.*?\\Q" + root + "\\E/", "").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("raw"),
+            F.regexp_replace("value", "^" + _BOM, "").alias("line"),
         )
     )
-    blocks = text.groupBy("file_path", "block").agg(
+
+
+def number_lines(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give the ``wanted`` lines of ``lines`` their exact ``line_number`` in their file.
+
+    Each block's lines are counted, and a running sum over the blocks of a file (one
+    row per block) gives each block's first number. No line is moved but the wanted ones.
+    """
+    blocks = lines.groupBy("file_path", "block").agg(
         F.count(F.lit(1)).alias("lines"), F.min("row_id").alias("first_id")
     )
-    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        "file_path",
-        "block",
-        "first_id",
-        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
-    )
-    return text.join(offsets, ["file_path", "block"]).select(
-        "file_path",
-        (F.col("before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint").alias("line_number"),
-        F.regexp_replace(F.col("raw"), "^" + _BOM, "").alias("line"),
+        "file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first_id") + 1).alias("_shift")
     )
+    numbered = wanted.join(offsets, ["file_path", "block"]).withColumn("line_number", F.col("row_id") + F.col("_shift"))
+    rest = [c for c in wanted.columns if c not in ("file_path", "block", "row_id")]
+    return numbered.select("file_path", "line_number", *rest)
+
+
+def read_supply_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every ``*.csv`` file under ``folder``, all with their line numbers."""
+    lines = read_block_lines(spark, folder)
+    return number_lines(lines, lines)

@@ -5,6 +5,7 @@ Supply lines below are made up for the tests.
 
 import io
 import os
+from datetime import date
 import zipfile
 
 import pytest
@@ -204,24 +205,66 @@ def test_split_from_zip_archives_equals_split_from_files(spark, scratch):
     assert a == b and len(a) == 1
 
 
-def test_undeclared_record_type_gets_inferred_columns(spark, scratch):
-    # made-up lines of a record type with no declared schema
-    text = '77,"I",0,"RESERVED, TYPE",2026-06-30\n77,"U",12,"OTHER",2026-07-01\r\n77,,,,,late\n10,x\n'
-    lines = S.raw_lines(_files(spark, {"s/f.csv": text.encode()}))
-    undeclared = lines.where(~S.record_prefix().isin(*[f"{c:02d}" for c in RECORD_TYPES]))
-    inferred = S.parse_inferred(undeclared)
-    assert [t for _, t in inferred.dtypes] == ["int", "string", "int", "string", "date", "string"]
-    assert sorted(str(r[3]) for r in inferred.collect()) == ["None", "OTHER", "RESERVED, TYPE"]
+def test_undeclared_record_types_get_inferred_columns(spark, scratch):
+    # Made-up lines of record types with no declared schema: two differ only in case, one has no value.
+    text = (
+        '77,"I",0,"RESERVED, TYPE",2026-06-30\n77,"U", 12,  "A ""B"" C",2026-07-01\r\n77,,,,,late\n10,x\n, \n'
+        'ab,5,1.5,x,,\nAB,99999999999,y\nAB,1,"half\n'
+    )
+    _files(spark, {"s/f.csv": text.encode()}).withColumn("landed_at", F.current_timestamp()).write.parquet(f"{scratch}/supply_files.parquet")
+    got = {}
+    for r in jobs.parse_inferred(spark, scratch).collect():
+        values = [next((v for v in f[1:] if v is not None), None) for f in r["fields"]]
+        got.setdefault(r["record_type"], []).append(([f["type"] for f in r["fields"]], values))
+    types = ["int", "string", "int", "string", "date", "string"]
+    assert sorted(got.pop("77"), key=str) == sorted([
+        (types, [77, "I", 0, "RESERVED, TYPE", date(2026, 6, 30), None]),
+        (types, [77, "U", 12, 'A "B" C', date(2026, 7, 1), None]),
+        (types, [77, None, None, None, None, "late"]),
+    ], key=str)
+    large = ["string", "bigint", "string"]
+    assert sorted(got.pop("AB"), key=str) == sorted([(large, ["AB", 99999999999, "y"]), (large, ["AB", 1, '"half'])], key=str)
+    assert got == {"ab": [(["string", "int", "double", "string"], ["ab", 5, 1.5, "x"])], ", ": [([], [])]}
+
+
+def test_archive_members_are_packed_by_size(spark, scratch):
+    os.makedirs(os.path.join(scratch, "zips"))
+    with zipfile.ZipFile(os.path.join(scratch, "zips", "v.zip"), "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("large.csv", "77,x\n" * 100_000)
+        for k in range(1000):
+            zf.writestr(f"d/{k}.csv", f"77,{k}\n" * 10)
+        zf.writestr("note.txt", "x" * 10_000_000)
+    parts = AR.archive_parts(spark, os.path.join(scratch, "zips"), part_bytes=30_000).collect()
+    assert sorted(len(p["members"]) for p in parts)[0] == 1 and sum(len(p["members"]) for p in parts) == 1001
+    assert len(parts) <= 5 and sorted(p["size"] for p in parts)[-2] <= 30_000
+    assert AR.scan_archives(spark, os.path.join(scratch, "zips")).count() == 110_000
+
+
+def test_archives_without_csv_files_are_no_supply(spark, scratch):
+    os.makedirs(os.path.join(scratch, "zips"))
+    with zipfile.ZipFile(os.path.join(scratch, "zips", "v.zip"), "w") as zf:
+        zf.writestr("readme.txt", "note")
+    with pytest.raises(S.NoSupplyFilesError):
+        SP.split_archives(spark, os.path.join(scratch, "zips"), os.path.join(scratch, "tables"))
 
 
-def test_every_undeclared_record_type_is_parsed(spark, scratch):
-    # made-up lines of three record types with no declared schema, one of them without any value
-    text = '77,"I",2026-06-30\n77,"U",2026-07-01\n78,5,1.5,x\n10,x\n, \n'
-    _files(spark, {"s/f.csv": text.encode()}).withColumn("landed_at", F.current_timestamp()).write.parquet(f"{scratch}/supply_files.parquet")
-    got = jobs.parse_inferred(spark, scratch)
-    rows = {(r["record_type"], str(r["type_77"] and r["type_77"]["_c2"]), r["type_78"] and r["type_78"]["_c2"]) for r in got.collect()}
-    assert rows == {("77", "2026-06-30", None), ("77", "2026-07-01", None), ("78", "None", 1.5), (", ", "None", None)}
-    assert got.schema["type_78"].dataType.simpleString() == "struct<_c0:int,_c1:int,_c2:double,_c3:string>"
+def test_folder_split_names_misfits_by_file_and_line(spark, scratch):
+    root = os.path.join(scratch, "supply", "deep", "er")
+    os.makedirs(root)
+    good = '32,"I",1,100,"{}","CODE","scheme",1.0,2020-01-01,,2020-01-01,2020-01-01\r\n'
+    with open(os.path.join(root, "a.csv"), "w", newline="") as fh:
+        fh.write("".join(good.format(k) for k in range(500)))
+    tables = os.path.join(scratch, "tables")
+    report = SP.split_supply_folder(spark, os.path.join(scratch, "supply"), tables)
+    assert report["rows_written"] == 500 and report["passed"]
+    with open(os.path.join(root, "b.csv"), "w", newline="") as fh:
+        fh.write("".join(good.format(k) if k != 321 else "32,broken\r\n" for k in range(500)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        with pytest.raises(SP.MalformedRecordsError, match="deep/er/b.csv:322 "):
+            SP.split_supply_folder(spark, os.path.join(scratch, "supply"), tables, force=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_failed_split_is_not_taken_for_finished(spark, scratch):
