@@ -201,3 +201,31 @@ def chunk_totals(spark: SparkSession, counts: DataFrame, num_chunks: int) -> Dat
         F.coalesce(F.col("uprns"), F.lit(0)).cast("bigint").alias("uprns"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+def ambiguous_addresses(flat: DataFrame) -> DataFrame:
+    """Variants whose address several properties of one postcode share.
+
+    Addresses are compared without regard to case and to the length of white space;
+    ``properties`` counts those that share one. Rows without a postcode share none.
+    """
+    spaces = F.lit(r"(?U)\s+")
+    keyed = flat.where(F.col("postcode").isNotNull() & F.col("address_concat").isNotNull()).select(
+        "uprn", "postcode", "address_concat", "source", "variant_label", "is_primary",
+        F.lower(F.regexp_replace("postcode", spaces, F.lit(""))).alias("_place"),
+        F.lower(F.btrim(F.regexp_replace("address_concat", spaces, F.lit(" ")))).alias("_text"),
+    )
+    owners = keyed.select("_place", "_text", "uprn").distinct().groupBy("_place", "_text")
+    shared = owners.agg(F.count(F.lit(1)).alias("properties")).where("properties > 1")
+    return keyed.join(shared, ["_place", "_text"]).drop("_place", "_text")
+
+
+def external_references(references: DataFrame, flat: DataFrame) -> DataFrame:
+    """Valid identifiers of outside datasets with their property's primary addresses.
+
+    An identifier whose property has no row in the flat table keeps NULL in their place.
+    """
+    valid = references.where("end_date IS NULL AND source IS NOT NULL AND cross_reference IS NOT NULL AND uprn IS NOT NULL")
+    primary = flat.where("is_primary").select("uprn", "postcode", "address_concat")
+    joined = valid.select("source", "cross_reference", "uprn").distinct().join(primary, ["uprn"], "left")
+    return joined.select("source", "cross_reference", "uprn", "postcode", "address_concat")

@@ -17,6 +17,8 @@ from gazette.operators import links as L
 from gazette.operators import properties as P
 from gazette.operators import reports as R
 from gazette.operators import streets as S
+from gazette.operators import subsets
+from gazette.operators import successors as SC
 from gazette.operators import variants as V
 from gazette.plans import build as B
 from gazette.plans import chunk_tables as CT
@@ -480,3 +482,52 @@ def flatfile_release_delta(spark: SparkSession, folder: str) -> DataFrame:
     full = _tables(spark, _split(spark, folder)[0])
     changes = _tables(spark, _split_changes(spark, folder))
     return FB.changed_variants(spark, full, changes)[0]
+
+
+# What a build is used for.
+
+
+def ambiguous_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Address variants that several properties of one postcode share."""
+    return R.ambiguous_addresses(_built_flat(spark, folder))
+
+
+def file_completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files against the number of lines that their own trailers state."""
+    audits = [
+        SU.completeness_audit(SU.read_landed_files(spark, T.table_path(folder, name))).select(F.lit(name).alias("table_name"), "*")
+        for name in ("supply_files", "change_files")
+    ]
+    return audits[0].unionByName(audits[1])
+
+
+def current_successors(spark: SparkSession, folder: str) -> DataFrame:
+    """The properties that stand today in the place of every replaced one."""
+    tables = T.read_record_tables(spark, _split(spark, folder)[0], ("successor", "blpu"))
+    return SC.current_successors(tables["successor"], tables["blpu"], _keep(spark))
+
+
+def external_reference_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers of outside datasets with their property and its official addresses."""
+    tables_dir, flat_dir = new_run_folder(spark, "record_tables"), new_run_folder(spark, "flatfile")
+    flat = FB.build_from_supply(spark, _landed(spark, folder), tables_dir, flat_dir, DEFAULT_CHUNKS)
+    return R.external_references(T.read_table(spark, tables_dir, "application_cross_reference"), flat)
+
+
+def regional_supply_extract(spark: SparkSession, folder: str, custodian: int | None = None) -> DataFrame:
+    """Write the record tables of one local authority's properties, and count their rows.
+
+    The authority defaults to the one with the most property rows.
+    """
+    names = [n for n in RECORD_TYPES.values() if n not in ("header", "metadata", "trailer")]
+    tables = T.read_record_tables(spark, _split(spark, folder)[0], names)
+    if custodian is None:
+        sizes = tables["blpu"].where("local_custodian_code IS NOT NULL").groupBy("local_custodian_code").count()
+        first = sizes.orderBy(F.desc("count"), "local_custodian_code").first()
+        custodian = first[0] if first else None
+    region = tables["blpu"].where(F.col("local_custodian_code") == F.lit(custodian)).select("uprn")
+    out, counts = new_run_folder(spark, "regional_tables"), []
+    for name, rows in subsets.for_properties(tables, region).items():
+        SP.write_table(rows, T.table_path(out, name))
+        counts.append((name, tables[name].count(), T.read_table(spark, out, name).count()))
+    return spark.createDataFrame(counts, "table_name STRING, total_rows BIGINT, kept_rows BIGINT")

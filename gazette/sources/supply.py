@@ -91,16 +91,38 @@ def file_lines(files: DataFrame) -> DataFrame:
     UTF-8 text; ``\\n`` ends a line and is not kept; a final ``\\n`` does not
     start an empty line; one byte order mark at the start of a line is removed.
     """
+    lines = _csv_files(files).select("file_path", F.posexplode(_content_lines()).alias("pos", "raw"))
+    return lines.select(
+        "file_path",
+        (F.col("pos") + 1).cast("bigint").alias("line_number"),
+        F.regexp_replace(F.col("raw"), "^" + _BOM, "").alias("line"),
+    )
+
+
+def _content_lines() -> Column:
     text = F.decode(F.col("content"), "UTF-8")
     parts = F.split(text, "\n", -1)
-    trimmed = F.when(text == "", F.array().cast("array<string>")).when(
+    return F.when(text == "", F.array().cast("array<string>")).when(
         text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)
     ).otherwise(parts)
-    lines = _csv_files(files).select("file_path", F.posexplode(trimmed).alias("pos", "raw"))
-    return lines.select(
+
+
+def completeness_audit(files: DataFrame) -> DataFrame:
+    """Each ``.csv`` file's number of lines against the one that its trailer states.
+
+    A whole file ends with a trailer whose third field counts all lines. Files that
+    end otherwise, or state no number, are ``NO_TRAILER``.
+    """
+    counted = _csv_files(files).select("file_path", _content_lines().alias("_lines")).select(
         "file_path",
-        (F.col("pos") + 1).cast("bigint").alias("line_number"),
-        F.regexp_replace(F.col("raw"), "^" + _BOM, "").alias("line"),
+        F.size("_lines").cast("bigint").alias("actual_lines"),
+        F.regexp_replace(F.try_element_at("_lines", F.lit(-1)), "^" + _BOM, "").alias("line"),
+    )
+    stated = F.get(_fields(), F.lit(2))
+    stated = F.when((record_prefix() == "99") & stated.rlike("^[0-9]+\\z"), stated.try_cast("bigint"))
+    status = F.when(F.col("stated_lines").isNull(), "NO_TRAILER").when(F.col("stated_lines") == F.col("actual_lines"), "COMPLETE")
+    return counted.withColumn("stated_lines", stated).select(
+        "file_path", "stated_lines", "actual_lines", status.otherwise("MISMATCH").alias("status")
     )
 
 
