@@ -2,22 +2,30 @@
 
 One sees only the text, by its words and its form, the other only what is known about the page: language,
 source, length and layout. Both start from few labelled documents. In every
-round each labels the unlabelled documents it is surest of, and the other learns
-from them. At the end both scores are calibrated together on labels that neither
-has seen, which gives the weaker view its due weight.
+round each labels those of all unlabelled documents that it is surest of, and the
+other learns from them. At the end both scores are calibrated together on labels
+that neither has seen, which gives the weaker view its due weight.
+
+What the classifiers see is worked out once and written in a compact form. Every
+round scores all of it in the tasks; only labelled documents, and those chosen for
+a pseudo-label, reach the fit.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazette.llm.quality_rules import measure
 from gazette.plans.workspace import stage_table
 
-#: Labelled, and unlabelled, documents used for training at most.
+#: About so many labelled documents are used for training at most.
 SAMPLE = 20_000
+#: Rounds, how sure a pseudo-label must be, and how many of each class a view gives the other in a round.
+ROUNDS, SURE, PER_ROUND = 4, 0.95, 500
 SOURCES = 16
 #: Buckets over which the words of a text are counted, and the weight of these counts beside the other shares.
 WORDS = 512
@@ -46,10 +54,14 @@ def word_buckets(text: Column) -> Column:
     return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(WORDS)).cast("short"))
 
 
-def word_shares(buckets: list[int]) -> bytes:
-    """Scaled share of every bucket among the words, as 32-bit floats."""
-    counts = np.bincount(np.array(buckets, int), minlength=WORDS)
-    return (counts * (WORD_SCALE / max(1, len(buckets)))).astype(np.float32).tobytes()
+def pack(form: pa.Array, buckets: pa.Array) -> pa.Array:
+    """A text's shares and the scaled share of every bucket among its words, as 32-bit floats."""
+    lengths = buckets.value_lengths().to_numpy()
+    at = np.repeat(np.arange(len(buckets)) * WORDS, lengths) + buckets.flatten().to_numpy()
+    counts = np.bincount(at, minlength=len(buckets) * WORDS).reshape(-1, WORDS)
+    shares = counts * (WORD_SCALE / np.maximum(1, lengths))[:, None]
+    view = np.hstack([form.flatten().to_numpy().reshape(len(form), -1), shares]).astype(np.float32)
+    return pa.array([row.tobytes() for row in view], pa.binary())
 
 
 def page_view(lang: Column, source: Column, q: Column) -> Column:
@@ -86,88 +98,87 @@ def logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(np.concatenate(parts) + w[-1], -30, 30)
 
 
-def co_train(
-    views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], rounds: int = 4, sure: float = 0.95, per_round: int = 500
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weights of both views, and those that combine their scores.
+def _views(table: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """What each classifier sees of every row."""
+    text = np.frombuffer(b"".join(table["text_view"].to_pylist()), np.float32)
+    page = np.array(table["page_view"].to_pylist(), np.float32)
+    return [v.reshape(len(table), -1) for v in (text, page)]
 
-    A fifth of the labelled rows is kept aside for the calibration.
-    """
-    aside = np.arange(len(y)) % 5 == 0
-    x, labels = [v[~aside] for v in views], [y[~aside], y[~aside]]
-    free = [np.ones(len(pool[0]), bool) for _ in views]
-    weights = [fit_logistic(a, b) for a, b in zip(x, labels, strict=True)]
-    for _ in range(rounds):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            if not free[pupil].any():
-                continue
-            p = 1 / (1 + np.exp(-logit(pool[teacher], weights[teacher])))
-            for label, score in ((1.0, p), (0.0, 1 - p)):
-                best = np.argsort(-np.where(free[pupil], score, -1), kind="stable")[:per_round]
-                best = best[(score[best] >= sure) & free[pupil][best]]
-                free[pupil][best] = False
-                x[pupil] = np.vstack([x[pupil], pool[pupil][best]])
-                labels[pupil] = np.append(labels[pupil], np.full(len(best), label))
-        weights = [fit_logistic(a, b) for a, b in zip(x, labels, strict=True)]
-    scores = np.column_stack([logit(v[aside], w) for v, w in zip(views, weights, strict=True)])
-    return weights, fit_logistic(scores, y[aside], 0.1)
+
+def _scored(seen: DataFrame, weights: list[np.ndarray]) -> DataFrame:
+    """Both classifiers' scores of every row, as logits: (doc_id, text_score, page_score)."""
+
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                scores = [pa.array(logit(v, w)) for v, w in zip(_views(batch), weights, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *scores], ["doc_id", "text_score", "page_score"])
+
+    return seen.mapInArrow(run, f"doc_id {seen.schema['doc_id'].dataType.simpleString()}, text_score double, page_score double")
 
 
-def _of_words(buckets: Column, w: np.ndarray) -> Column:
-    """What the words add to the text's score, as ``word_shares`` times their weights."""
-    weights = F.array(*[F.lit(float(k)) for k in w])
-    total = F.aggregate(buckets, F.lit(0.0), lambda a, b: a + F.get(weights, b.cast("int")))
-    return F.coalesce(F.try_divide(total * WORD_SCALE, F.size(buckets)), F.lit(0.0))
+def _surest(scores: DataFrame, taught: DataFrame) -> DataFrame:
+    """New pseudo-labels: (doc_id, pupil, y). A pupil (0 text, 1 page) is taught no row twice."""
+    kinds = [(1, 1.0, F.col("text_score")), (1, 0.0, -F.col("text_score")), (0, 1.0, F.col("page_score")), (0, 0.0, -F.col("page_score"))]
+    lessons = F.array(*[F.struct(F.lit(p).alias("pupil"), F.lit(y).alias("y"), s.alias("sure")) for p, y, s in kinds])
+    certain = scores.select("doc_id", F.inline(lessons)).filter(F.col("sure") >= float(np.log(SURE / (1 - SURE))))
+    order = Window.partitionBy("pupil", "y").orderBy(F.desc("sure"), "doc_id")
+    fresh = certain.join(F.broadcast(taught), ["doc_id", "pupil"], "left_anti")
+    return fresh.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= PER_ROUND).select("doc_id", "pupil", "y")
 
 
-def _linear(view: Column, w: np.ndarray, more: Column | float = 0.0) -> Column:
-    products = F.zip_with(view, F.array(*[F.lit(float(k)) for k in w[:-1]]), lambda a, b: a * b)
-    total = F.aggregate(products, F.lit(float(w[-1])), lambda a, b: a + b) + more
-    return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))
+def co_train(spark: SparkSession, seen: DataFrame, labels: DataFrame, sample: int) -> tuple[list[np.ndarray], np.ndarray] | None:
+    """Weights of both views and those that combine their scores; None without both classes.
+
+    A fifth of the labelled rows is kept aside for the calibration.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("draw")), 11) / float(1 << 53)
+    drawn = labels.filter(draw < sample / max(1, labels.count()))
+    rows = seen.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
+    y = rows["y"].to_numpy().astype(float)
+    aside = np.arange(len(y)) % 5 == 0
+    if len(set(y[aside])) < 2 or len(set(y[~aside])) < 2:
+        return None
+    views = _views(rows)
+    kept = [v[aside] for v in views]
+    x, known = [v[~aside] for v in views], [y[~aside], y[~aside]]
+    weights = [fit_logistic(a, b) for a, b in zip(x, known, strict=True)]
+    taught = spark.createDataFrame([], f"doc_id {seen.schema['doc_id'].dataType.simpleString()}, pupil int")
+    for _ in range(ROUNDS):
+        unlabelled = _scored(seen, weights).filter("doc_id is not null").join(labels, "doc_id", "left_anti")
+        lessons = stage_table(spark, _surest(unlabelled, taught), "pseudo_labels")
+        new = seen.join(F.broadcast(lessons), "doc_id").dropDuplicates(["doc_id", "pupil"]).orderBy("doc_id", "pupil").toArrow()
+        if not len(new):
+            break
+        taught = taught.union(lessons.select("doc_id", "pupil"))
+        for pupil in (0, 1):
+            part = new.filter(pa.compute.equal(new["pupil"], pupil))
+            x[pupil] = np.vstack([x[pupil], _views(part)[pupil]]) if len(part) else x[pupil]
+            known[pupil] = np.append(known[pupil], part["y"].to_numpy())
+        weights = [fit_logistic(a, b) for a, b in zip(x, known, strict=True)]
+    scores = np.column_stack([logit(v, w) for v, w in zip(kept, weights, strict=True)])
+    return weights, fit_logistic(scores, y[aside], 0.1)
 
 
 def score(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Quality of every row: (doc_id, text_score, page_score, probability, kept).
 
-    ``labels`` (doc_id, quality 0 or 1) may cover any part of the rows; of them
-    and of the rest at most about ``sample`` rows each are drawn by a hash of
-    the id. NULL columns count as empty. Without labels of both classes nothing
-    can be learnt: scores are 0, the probability is 0.5 and every row is kept.
+    ``labels`` (doc_id, quality 0 or 1) may cover any part of the rows; about
+    ``sample`` of them at most are drawn by a hash of the id. All rows without a label
+    can get a pseudo-label. NULL columns count as empty, repeated rows are scored
+    alike, and other columns play no part. Without labels of both classes nothing can
+    be learnt: scores are 0, the probability is 0.5 and every row is kept.
     """
     q = F.col("quality")
-    seen = stage_table(
-        spark,
-        measure(docs.select("doc_id", "text", "lang", "source")).select(
-            "doc_id",
-            text_view(q).alias("text_view"),
-            page_view(F.col("lang"), F.col("source"), q).alias("page_view"),
-            word_buckets(F.col("text")).alias("words"),
-        ),
-        "document_views",
-    )
+    measured = measure(docs.select("doc_id", "text", "lang", "source"))
+    packed = F.arrow_udf(pack, "binary")(text_view(q), word_buckets(F.col("text")))
+    page = page_view(F.col("lang"), F.col("source"), q)
+    seen = stage_table(spark, measured.select("doc_id", packed.alias("text_view"), page.alias("page_view")), "document_views")
     labels = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("y"))
-    joined = seen.join(labels, "doc_id", "left")
-    n = joined.agg(F.count("y").alias("with"), F.count("*").alias("all")).first()
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("draw")), 11) / float(1 << 53)
-    chance = F.when(F.col("y").isNull(), sample / max(1, n["all"] - n["with"])).otherwise(sample / max(1, n["with"]))
-    shares = F.udf(word_shares, "binary", useArrow=False)
-    rows = joined.filter(draw < chance).select("doc_id", "text_view", "page_view", "y", shares("words").alias("words"))
-    rows = rows.toPandas().sort_values("doc_id")
-    known = rows["y"].notna().to_numpy()
-    y = rows["y"][known].to_numpy(float)
-    out = [F.lit(0.0), F.lit(0.0), F.lit(0.5)]
-    if len(set(y)) == 2 and len(set(y[::5])) == 2:
-        width = {c: len(rows[c].iloc[0]) for c in ("text_view", "page_view")}
-        stack = lambda c, which: np.array(rows[c][which].tolist(), float).reshape(-1, width[c])
-        words = lambda which: np.frombuffer(b"".join(rows["words"][which]), np.float32).reshape(-1, WORDS)
-        views = lambda which: [np.hstack([stack("text_view", which).astype(np.float32), words(which)]), stack("page_view", which)]
-        (by_text, by_page), both = co_train(views(known), y, views(~known))
-        form = width["text_view"]
-        out = [
-            _linear(F.col("text_view"), np.append(by_text[:form], by_text[-1]), _of_words(F.col("words"), by_text[form:-1])),
-            _linear(F.col("page_view"), by_page),
-        ]
-        out.append(1 / (1 + F.exp(-(out[0] * float(both[0]) + out[1] * float(both[1]) + float(both[2])))))
-    return seen.select(
-        "doc_id", out[0].alias("text_score"), out[1].alias("page_score"), out[2].alias("probability"), (out[2] >= 0.5).alias("kept")
-    )
+    learnt = co_train(spark, seen, labels, sample)
+    if learnt is None:
+        scores, chance = seen.select("doc_id", F.lit(0.0).alias("text_score"), F.lit(0.0).alias("page_score")), F.lit(0.5)
+    else:
+        scores, (by_text, by_page, start) = _scored(seen, learnt[0]), map(float, learnt[1])
+        chance = 1 / (1 + F.exp(-(F.col("text_score") * by_text + F.col("page_score") * by_page + start)))
+    return scores.withColumn("probability", chance).withColumn("kept", F.col("probability") >= 0.5)
