@@ -30,6 +30,8 @@ from gazette.plans.workspace import stage_table
 
 #: Every set of bits that is sent to the tasks has 2 to this power of bits (4 MB).
 SET_BITS = 25
+#: Texts that a task takes apart at a time, and words in which it counts phrases at a time; both bound its memory.
+TEXTS, BLOCK = 1000, 500_000
 BREAKS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
 _TOKEN = re.compile(rb"[^ \n]+|\n")
@@ -41,6 +43,12 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
         yield lang, _TOKEN.findall(text.translate(_PLAIN))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
 def _key(lang: str, word: bytes, seed: int) -> int:
     """A positive number for a word of a language; 0 is left for breaks."""
     return (xxhash.xxh3_64_intdigest(lang.encode() + b"\0" + word, seed) >> 1) or 1
@@ -50,7 +58,7 @@ def _count_words(texts: DataFrame, seed: int) -> DataFrame:
     """Every word of every language with its key and count: (lang, word, key, a)."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             found: dict[str, Counter] = {}
             for lang, tokens in _tokens(batch):
                 found.setdefault(lang, Counter()).update(tokens)
@@ -69,7 +77,7 @@ def _encode(texts: DataFrame, seed: int) -> DataFrame:
     """The keys of every text's words in order, with 0 for breaks and at the end."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             known: dict[str, dict[bytes, int]] = {}
             keys, ends = [], [0]
             for lang, tokens in _tokens(batch):
@@ -131,22 +139,25 @@ def _count_phrases(
     """
     names = [f"w{k}" for k in range(size)]
 
+    def count(keys: np.ndarray) -> pa.Table:
+        at = np.flatnonzero(keys[: max(0, len(keys) - size + 1)])
+        for k in range(1, size):
+            at = at[keys[at + k] != 0]
+        for k in range(size - common_size + 1):
+            at = at[_has(common.value, [keys[at + k + j] for j in range(common_size)])]
+        if grows:
+            begins, ends = (_has(s.value, [keys[at + k + j] for j in range(size - 1)]) for k, s in enumerate(grows))
+            at = at[begins | ends]
+        found = pa.table([keys[at + k] for k in range(size)], names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        words = np.stack([found[n].to_numpy() for n in names], 1).ravel()
+        offsets = pa.array(np.arange(0, len(words) + 1, size, dtype=np.int32))
+        return pa.table([pa.ListArray.from_arrays(offsets, pa.array(words)), found["count_all"].combine_chunks()], ["words", "a"])
+
     def run(batches):
         for batch in batches:
             keys = batch["keys"].flatten().to_numpy()
-            at = np.flatnonzero(keys[: len(keys) - size + 1]) if len(keys) >= size else np.zeros(0, np.int64)
-            for k in range(1, size):
-                at = at[keys[at + k] != 0]
-            for k in range(size - common_size + 1):
-                at = at[_has(common.value, [keys[at + k + j] for j in range(common_size)])]
-            if grows:
-                begins, ends = (_has(s.value, [keys[at + k + j] for j in range(size - 1)]) for k, s in enumerate(grows))
-                at = at[begins | ends]
-            found = pa.table([keys[at + k] for k in range(size)], names).group_by(names).aggregate([([], "count_all")])
-            words = np.stack([found[n].to_numpy() for n in names], 1).ravel()
-            offsets = pa.array(np.arange(0, len(words) + 1, size, dtype=np.int32))
-            counts = found["count_all"].combine_chunks()
-            yield from pa.table([pa.ListArray.from_arrays(offsets, pa.array(words)), counts], ["words", "a"]).to_batches()
+            for start in range(0, len(keys), BLOCK):
+                yield from count(keys[start : start + BLOCK + size - 1]).to_batches(100_000)
 
     counted = texts.mapInArrow(run, "words array<long>, a long").groupBy("words").agg(F.sum("a").alias("a"))
     return counted.filter(F.col("a") >= least)
