@@ -32,6 +32,8 @@ from gazette.plans.workspace import stage_table
 SET_BITS = 25
 #: Texts that a task takes apart at a time, and words in which it counts phrases at a time; both bound its memory.
 TEXTS, BLOCK = 1000, 500_000
+#: Words to a row of keys, about; rows end between pieces.
+ROW = 100
 BREAKS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
 _TOKEN = re.compile(rb"[^ \n]+|\n")
@@ -74,12 +76,12 @@ def _count_words(texts: DataFrame, seed: int) -> DataFrame:
 
 
 def _encode(texts: DataFrame, seed: int) -> DataFrame:
-    """The keys of every text's words in order, with 0 for breaks and at the end."""
+    """The keys of all words in order, with 0 for breaks and at the end of every row."""
 
     def run(batches):
         for batch in _parts(batches):
             known: dict[str, dict[bytes, int]] = {}
-            keys, ends = [], [0]
+            keys = []
             for lang, tokens in _tokens(batch):
                 seen = known.setdefault(lang, {b"\n": 0})
                 for w in set(tokens):
@@ -87,9 +89,11 @@ def _encode(texts: DataFrame, seed: int) -> DataFrame:
                         seen[w] = _key(lang, w, seed)
                 keys.append(np.fromiter(map(seen.__getitem__, tokens), np.int64, len(tokens)))
                 keys.append(np.zeros(1, np.int64))
-                ends.append(ends[-1] + len(tokens) + 1)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["keys"])
+            flat = np.concatenate(keys)
+            breaks = np.flatnonzero(flat == 0) + 1
+            ends = breaks[np.append(np.diff(breaks // ROW) > 0, True)]
+            offsets = pa.array(np.append(0, ends), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(flat))], ["keys"])
 
     return texts.mapInArrow(run, "keys array<long>")
 
