@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gazette.operators import addresses as A
 from gazette.operators import flatfile as FF
 from gazette.operators import links as L
+from gazette.operators import matching as M
 from gazette.operators import properties as P
 from gazette.operators import reports as R
 from gazette.operators import streets as S
@@ -492,6 +493,12 @@ def ambiguous_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return R.ambiguous_addresses(_built_flat(spark, folder))
 
 
+def address_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The property of every postal address, found by text and postcode among all other variants."""
+    known = _built_flat(spark, folder).where("source <> 'DELIVERY_POINT'")
+    return M.match_addresses(delivery_variants(spark, folder), known, _keep(spark))
+
+
 def file_completeness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files against the number of lines that their own trailers state."""
     audits = [
