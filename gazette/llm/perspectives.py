@@ -13,22 +13,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turn numbers per rendered part; longer conversations give several parts.
-TURNS_PER_PART = 256
+TURNS_PER_PART = 1024
 #: Turns of participants before a part that are written again at its start.
 CARRIED_TURNS = 16
 #: Roles that give instructions and are not a participant to imitate.
 NARRATORS = ("system",)
 
 
+def escape_text(text: Column) -> Column:
+    """The text with a backslash in every ``<|``; one backslash less gives the text back."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def escape_name(name: Column) -> Column:
+    """The name on one line, with a backslash before every bar and backslash."""
+    return F.replace(F.regexp_replace(name, r"([\\|])", r"\\$1"), F.lit("\n"), F.lit("\\n"))
+
+
 def _render(carried: Column, turns: Column, speaker: Column) -> Column:
     """Text and learned spans of the turns as seen by one speaker; carried turns come first and are not learnt."""
     header = lambda t: (
         F.when(t["speaker"].isin(*NARRATORS), F.concat(F.lit("<|"), t["speaker"], F.lit("|>\n")))
         .when(t["speaker"] == speaker, F.lit("<|assistant|>\n"))
-        .otherwise(F.concat(F.lit("<|user name="), t["speaker"], F.lit("|>\n")))
+        .otherwise(F.concat(F.lit("<|user name="), escape_name(t["speaker"]), F.lit("|>\n")))
     )
     block = lambda t, learn: F.struct(
-        header(t).alias("header"), F.concat(t["text"], F.lit("<|end|>\n")).alias("body"), learn.alias("learn")
+        header(t).alias("header"), F.concat(escape_text(t["text"]), F.lit("<|end|>\n")).alias("body"), learn.alias("learn")
     )
     blocks = F.concat(
         F.transform(carried, lambda t: block(t, F.lit(False))), F.transform(turns, lambda t: block(t, t["speaker"] == speaker))
