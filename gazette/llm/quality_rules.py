@@ -19,6 +19,8 @@ from gazette.plans.workspace import stage_table
 SYMBOLS = "#*$%&|<>"
 #: Words per window when looking for repeated passages inside one text.
 WINDOW = 8
+#: Scripts that do not part words by spaces.
+UNSPACED = "".join(f"\\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 RULES = ("length", "symbols", "passages", "lines", "stutter", "word_length", "letters")
 
 
@@ -64,7 +66,8 @@ def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataF
     Words are runs between ASCII white space. ``n_dup_lines`` counts lines
     that hold a word and equal an earlier line; ``n_repeat_words`` the words in
     eight-word windows that occur twice or more; ``n_stutters`` the words equal
-    to the word before them.
+    to the word before them. Vowel signs and accents count as letters; ``n_unspaced``
+    counts the characters of scripts that do not part words by spaces.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, "[ \\t-\\r]+"), "")
@@ -74,7 +77,7 @@ def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataF
             f"{into}_hashes": F.transform(F.col(f"{into}_words"), lambda w: F.xxhash64(w)),
             f"{into}_chars": F.length(F.array_join(f"{into}_words", "")),
             f"{into}_lines": lines,
-            f"{into}_marks": F.regexp_replace(body, "[\\p{L} \\t-\\r]+", ""),
+            f"{into}_marks": F.regexp_replace(body, "[\\p{L}\\p{M} \\t-\\r]+", ""),
         }
     )
     hashes, lines = F.col(f"{into}_hashes"), F.col(f"{into}_lines")
@@ -92,6 +95,7 @@ def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataF
         "n_repeat_words": _repeated_words(hashes),
         "n_stutters": stutters,
         "n_letters": F.col(f"{into}_chars") - F.length(marks),
+        "n_unspaced": F.when(body.rlike(f"[{UNSPACED}]"), F.length(F.regexp_replace(body, f"[^{UNSPACED}]+", ""))).otherwise(0),
     }
     return step.withColumn(
         into, F.struct(*[c.cast("long").alias(k) for k, c in counts.items()])
@@ -115,13 +119,14 @@ def votes(q: Column) -> Column:
     symbols, passages = share("n_symbols", "n_words"), share("n_repeat_words", "n_words")
     lines, stutter = share("n_dup_lines", "n_lines"), share("n_stutters", "n_words")
     mean, letters = share("word_chars", "n_words"), share("n_letters", "word_chars")
+    spaced = 2 * q["n_unspaced"] < q["word_chars"]
     return F.array(
         vote(q["n_words"], q["n_words"] >= 50, q["n_words"] < 20),
         vote(symbols, symbols < 0.05, symbols > 0.2),
         vote(passages, passages < 0.1, passages > 0.3),
         vote(lines, lines < 0.1, lines > 0.3),
         vote(stutter, stutter < 0.05, stutter > 0.2),
-        vote(mean, (mean >= 3) & (mean <= 10), (mean < 2) | (mean > 20)),
+        vote(mean, (mean >= 3) & (mean <= 10), (mean < 2) | (mean > 20) & spaced),
         vote(letters, letters > 0.93, letters < 0.9),
     )
 
