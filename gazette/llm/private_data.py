@@ -44,44 +44,44 @@ OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their place and the text before them."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string>>")
+def _running_sums(sizes: Column) -> Column:
+    """The sum of each element and all before it, in as many passes as the size has bits."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(sizes))).cast("int"))
+    add = lambda sums, k: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.pow(F.lit(2), k).cast("int")), F.lit(0).cast("long"))
+    )
+    return F.aggregate(passes, sizes, add)
+
+
+def _last_words(text: Column) -> Column:
+    """The last word of a text, and its last two, in lower case."""
+
+    def of(line: Column) -> Column:
+        last = F.substring_index(line, " ", -1)
+        before = F.substring_index(F.rtrim(F.left(line, F.length(line) - F.length(last))), " ", -1)
+        return F.array(F.lower(last), F.lower(F.ltrim(F.concat_ws(" ", before, last))))
+
+    return let(F.rtrim(F.translate(text, "\n\t\r", "   ")), of)
+
+
+def _matches(text: Column, pattern: str, contexts: bool = False) -> Column:
+    """Leftmost non-overlapping matches with their place, and the words before them if asked for."""
+    pieces_and_hits = F.struct(
+        F.split(text, pattern, -1).alias("pieces"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")
+    )
 
     def placed(found: Column) -> Column:
-        lengths = F.zip_with(
-            F.split(text, pattern, -1),
-            found,
-            lambda piece, hit: F.struct(
-                F.length(piece).cast("long").alias("gap"), F.right(piece, F.lit(60)).alias("before"), hit.alias("value")
-            ),
-        )
-        zero = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("out"))
-        return F.aggregate(
-            F.filter(lengths, lambda x: x["value"].isNotNull()),
-            zero,
-            lambda a, x: let(
-                a["at"] + x["gap"],
-                lambda start: F.struct(
-                    (start + F.length(x["value"])).cast("long").alias("at"),
-                    F.concat(
-                        a["out"],
-                        F.array(
-                            F.struct(
-                                start.alias("start"),
-                                (start + F.length(x["value"])).cast("long").alias("end"),
-                                x["value"].alias("value"),
-                                x["before"].alias("before"),
-                            )
-                        ),
-                    ).alias("out"),
-                ),
-            ),
-            lambda a: a["out"],
-        )
+        piece = lambda i: F.get(found["pieces"], i)
+        sizes = F.transform(found["hits"], lambda hit, i: (F.length(piece(i)) + F.length(hit)).cast("long"))
+
+        def one(ends: Column, hit: Column, i: Column) -> Column:
+            end = F.get(ends, i)
+            words = [_last_words(piece(i)).alias("contexts")] if contexts else []
+            return F.struct((end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("value"), *words)
+
+        return let(let(sizes, _running_sums), lambda ends: F.transform(found["hits"], lambda hit, i: one(ends, hit, i)))
 
-    return let(hits, lambda found: F.when(F.size(found) == 0, empty).otherwise(placed(found)))
+    return let(pieces_and_hits, placed)
 
 
 def _luhn(digits: Column) -> Column:
@@ -121,32 +121,32 @@ def known_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array().cast(SPANS))
 
 
-def _candidates(text: Column, known: Column) -> Column:
+def _candidates(text: Column) -> Column:
     """Number-like strings with their context words and the kind they have or may have, else ``OTHER``."""
 
+    def holds(kind: str, value: Column) -> Column:
+        return F.exists(F.regexp_extract_all(value, F.lit(PATTERNS[kind]), F.lit(0)), lambda v: _valid(kind, v))
+
     def one(m: Column) -> Column:
         core = F.regexp_extract(m["value"], "[\\p{L}0-9+(](?:.*[\\p{L}0-9])?", 0)
         start = m["start"] + F.instr(m["value"], core) - 1
-        inside = F.filter(known, lambda k: (k["start"] >= m["start"]) & (k["end"] <= m["end"]))
+        known = F.coalesce(*[F.when(holds(k, m["value"]), F.lit(k)) for k in KINDS])
         loose = F.coalesce(*[F.when(core.rlike(LOOSE[k]), F.lit(k)) for k in KINDS])
-        words = F.split(F.rtrim(F.lower(F.translate(m["before"], "\n\t\r", "   "))), " +")
         return F.struct(
             start.cast("long").alias("start"),
             (start + F.length(core)).cast("long").alias("end"),
             F.xxhash64(core).alias("value"),
-            (F.size(inside) > 0).alias("known"),
-            F.coalesce(F.get(inside, F.lit(0))["kind"], loose, F.lit(OTHER)).alias("kind"),
-            F.array(F.element_at(words, -1), F.concat_ws(" ", F.slice(words, F.greatest(F.lit(1), F.size(words) - 1), 2))).alias(
-                "contexts"
-            ),
+            known.isNotNull().alias("known"),
+            F.coalesce(known, loose, F.lit(OTHER)).alias("kind"),
+            m["contexts"].alias("contexts"),
         )
 
-    found = F.filter(F.transform(_matches(text, NUMBERLIKE), one), lambda c: c["end"] > c["start"])
+    found = F.filter(F.transform(_matches(text, NUMBERLIKE, contexts=True), one), lambda c: c["end"] > c["start"])
     return F.when(text.rlike("[0-9@]"), found)
 
 
 def discover(
-    spark: SparkSession, scanned: DataFrame, rounds: int = 2, min_seeds: int = 5, trust: float = 0.8
+    spark: SparkSession, scanned: DataFrame, min_seeds: int = 5, trust: float = 0.8
 ) -> DataFrame:
     """Identifiers that the fixed patterns miss: (doc_id, text_key, discovered).
 
@@ -155,7 +155,8 @@ def discover(
     found in an earlier round, and they make up the share ``trust`` of these and
     of the strings there that cannot be of that kind. Unseen strings of fitting
     form say nothing against a context: they are what it is to find. A string
-    found in one place is an identifier wherever it stands.
+    found in one place is an identifier wherever it stands. Rounds go on until one
+    finds nothing new.
     """
     places = stage_table(
         spark,
@@ -175,31 +176,33 @@ def discover(
         "context_strings",
     )
     links = links.filter(F.col("kind") != OTHER)
-    known = links.filter("known").select("kind", "value", F.lit(1.0).alias("score")).distinct()
-    seeds = known
-    for _ in range(rounds):
+    seeds = stage_table(
+        spark, links.filter("known").select("kind", "value", F.lit(1.0).alias("score"), F.lit(True).alias("known")).distinct(), "identifiers"
+    )
+    while True:
         share = F.round(F.col("score") / (F.col("seeds") + F.col("against")), 9)
-        contexts = stage_table(
-            spark,
-            links.join(seeds, ["kind", "value"])
+        contexts = (
+            links.join(seeds.drop("known"), ["kind", "value"])
             .groupBy("kind", "context")
             .agg(F.count("*").alias("seeds"), F.sum("score").alias("score"))
             .filter(F.col("seeds") >= min_seeds)
             .join(against, ["kind", "context"])
             .select("kind", "context", share.alias("trust"))
-            .filter(F.col("trust") >= trust),
-            "trusted_contexts",
+            .filter(F.col("trust") >= trust)
         )
         found = stage_table(
             spark,
             links.join(contexts, ["kind", "context"])
             .groupBy("kind", "value")
             .agg(F.max("trust").alias("score"))
-            .join(known, ["kind", "value"], "left_anti"),
+            .join(seeds, ["kind", "value"], "left_anti")
+            .withColumn("known", F.lit(False)),
             "found_identifiers",
         )
-        seeds = known.unionByName(found)
-    found, _ = stage_small_side(spark, found.select("kind", "value"), "new_identifiers")
+        if found.isEmpty():
+            break
+        seeds = stage_table(spark, seeds.unionByName(found), "identifiers")
+    found, _ = stage_small_side(spark, seeds.filter(~F.col("known")).select("kind", "value"), "new_identifiers")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")) - 1
     span = F.struct("start", rank.cast("int").alias("rank"), "kind", "end")
     return (
@@ -219,7 +222,7 @@ def annotate(spark: SparkSession, docs: DataFrame, keep_text: bool = True) -> Da
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     scanned = docs.withColumn("text_key", text_key(F.col("text"))).withColumn("known", known_spans(text))
-    scanned = scanned.withColumn("candidates", _candidates(text, F.col("known")))
+    scanned = scanned.withColumn("candidates", _candidates(text))
     scanned = stage_table(spark, scanned if keep_text else scanned.drop("text"), "scanned_texts")
     found = stage_table(spark, discover(spark, scanned), "discovered_identifiers").withColumnsRenamed(
         {"doc_id": "found_id", "text_key": "found_key"}

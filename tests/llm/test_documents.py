@@ -6,11 +6,12 @@ import zlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 
 import plain
-from gazette.llm import private_data, queries
+from gazette.llm import private_data, quality_rules, queries
 
 # Made up for the test: personal data, broken patterns and odd white space.
 ODD_TEXTS = [
@@ -73,6 +74,25 @@ def test_unseen_identifiers_are_found_from_their_contexts(spark):
     assert got == dict(enumerate(want))
 
 
+def test_contexts_lead_from_one_to_the_next(spark):
+    # Made-up numbers: five known ones stand in the first context, and each context shares five with the next.
+    number = lambda k: f"020 7946 {k:04d}"
+    words = ["first", "second", "third", "fourth" * 20, "fifth"]
+    texts = [f"at first +44 20 7946 0{k:03d} ok" for k in range(25)]
+    texts += [f"at {words[c]} {number(10 * c + k)} ok" for c in range(5) for k in range(-10 if c else 0, 10)]
+    docs = spark.createDataFrame(list(enumerate([*texts, f"see {number(49)} there", "at sixth 020 7946 9999 ok"])), "doc_id long, text string")
+    got = {r["doc_id"]: len(r["private"]) for r in private_data.annotate(spark, docs).collect()}
+    assert got == {k: 1 for k in range(len(texts) + 1)} | {len(texts) + 1: 0}
+
+
+def test_hindi_and_chinese_texts_get_no_bad_vote(spark):
+    hindi = " ".join(["यह किताब बहुत अच्छी है और मुझे पढ़ना पसंद है", *f"हिन्दी में लिखी कहानी{chr(0x915 + k)} सुनी" for k in range(20))])
+    chinese = " ".join(chr(0x4E00 + k) * 2 + "这是一个没有空格的句子我们都喜欢读书写字和听故事" for k in range(30))
+    docs = spark.createDataFrame([(hindi,), (chinese,)], "text string")
+    got = quality_rules.measure(docs).select(quality_rules.votes(F.col("quality")).alias("v")).collect()
+    assert all(-1 not in r["v"] for r in got)
+
+
 def test_text_quality(spark, folder):
     got = [tuple(r)[:7] for r in queries.text_quality(spark, folder).collect()]
     assert ordered(got) == ordered((d, *plain.quality_counts(t)) for d, t in texts(spark, folder))
