@@ -86,7 +86,7 @@ def test_contexts_lead_from_one_to_the_next(spark):
 
 
 def test_hindi_and_chinese_texts_get_no_bad_vote(spark):
-    hindi = " ".join(["यह किताब बहुत अच्छी है और मुझे पढ़ना पसंद है", *f"हिन्दी में लिखी कहानी{chr(0x915 + k)} सुनी" for k in range(20))])
+    hindi = " ".join(["यह किताब बहुत अच्छी है और मुझे पढ़ना पसंद है", *(f"हिन्दी में लिखी कहानी{chr(0x915 + k)} सुनी" for k in range(20))])
     chinese = " ".join(chr(0x4E00 + k) * 2 + "这是一个没有空格的句子我们都喜欢读书写字和听故事" for k in range(30))
     docs = spark.createDataFrame([(hindi,), (chinese,)], "text string")
     got = quality_rules.measure(docs).select(quality_rules.votes(F.col("quality")).alias("v")).collect()

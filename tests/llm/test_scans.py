@@ -66,6 +66,32 @@ def test_main_text_keeps_headline_and_intro_beside_the_body_text(spark):
     assert got == {1: f"Title Intro {body}", 2: f"Title Intro {body}", 3: f"Title Intro short {body}", 4: f"An intro {body}"}
 
 
+def test_main_text_in_frames_named_for_the_layout():
+    # Made-up pages; the names of their frames say how the page is laid out.
+    body = "long text " * 30
+    want = f"Title {body.strip()}"
+    for frame in ('<div class="sidebar-right site">{}</div>', '<div id="page" class="header-fixed">{}</div>', '<article class="post comments-open">{}</article>',
+                  '<div id="page" class="header-fixed"><div class="menu">Home News</div>{}</div>'):
+        for title in ("<h1>Title</h1>", '<header class="entry-header"><h1>Title</h1></header>', '<div class="post-header"><h1>Title</h1></div>'):
+            if "<header" not in title or "<article" in frame:
+                page = f"<body>{frame.format(f'{title}<p>{body}</p>')}<div class='footer'>Terms of use</div></body>"
+                assert main_text.text_under(page, main_text.likely_path(page)) == want
+    for frame, end in (("<p>{}</p>", ""), ("<article><p>{}</p></article>", "<p class=footer>Terms</p>")):
+        page = f'<body><div class="sidebar-right site">{frame.format(body)}</div>{end}</body>'
+        assert main_text.text_under(page, None) == body.strip()
+    page = "<body><article><p>foo<img src=x>bar <acronym>N</acronym>ATO</p></article></body>"
+    assert main_text.text_under(page, None) == "foobar NATO"
+
+
+def test_main_text_leaves_out_what_the_host_keeps_outside_its_articles(spark):
+    # Made-up pages of one host; on one of them readers wrote below the article, in a box of no telling name.
+    page = '<body><div class="main"><div class="text"><h1>Title</h1><p>{}</p></div>{}</div></body>'
+    body, said = ("long text " * 30).strip(), '<div class="ugc"><p>Well said, I think so too</p></div>'
+    rows = [(k, f"http://a.example/{k}", page.format(body, said if k == 2 else "")) for k in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["text"] for r in main_text.extract(spark, pages).collect()} == {f"Title {body}"}
+
+
 def test_main_text_of_pages_without_a_body_tag():
     for page in ("<h1>Title</h1><p>Text</p>", "<div>Title</div> <div>Text</div>"):
         assert main_text.text_under(page, main_text.likely_path(page)) == "Title Text"
