@@ -79,7 +79,7 @@ def _drop_named(
     for piece in pieces:
         size.append(size[-1] + len(piece.strip()))
     frame = lambda a, b: size[b] - size[a] >= HALF * size[-1] and any(a <= k < b for k in articles)
-    drop = sorted((a, b) for a, b in named if not frame(a, b))
+    drop = sorted(((a, b) for a, b in named if not frame(a, b)), key=lambda r: (r[0], -r[1]))
     while drop:
         outer = [drop[0]]
         for a, b in drop[1:]:
