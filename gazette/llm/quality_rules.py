@@ -19,6 +19,8 @@ from gazette.plans.workspace import stage_table
 SYMBOLS = "#*$%&|<>"
 #: Words per window when looking for repeated passages inside one text.
 WINDOW = 8
+#: Texts whose words are longer than this on average have no words, or a script without spaces.
+LONG_WORD = 20
 #: Scripts that do not part words by spaces.
 UNSPACED = "".join(f"\\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 RULES = ("length", "symbols", "passages", "lines", "stutter", "word_length", "letters")
@@ -67,7 +69,8 @@ def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataF
     that hold a word and equal an earlier line; ``n_repeat_words`` the words in
     eight-word windows that occur twice or more; ``n_stutters`` the words equal
     to the word before them. Vowel signs and accents count as letters; ``n_unspaced``
-    counts the characters of scripts that do not part words by spaces.
+    counts the characters of scripts that do not part words by spaces, and only
+    where words are long on average.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, "[ \\t-\\r]+"), "")
@@ -95,7 +98,9 @@ def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataF
         "n_repeat_words": _repeated_words(hashes),
         "n_stutters": stutters,
         "n_letters": F.col(f"{into}_chars") - F.length(marks),
-        "n_unspaced": F.when(body.rlike(f"[{UNSPACED}]"), F.length(F.regexp_replace(body, f"[^{UNSPACED}]+", ""))).otherwise(0),
+        "n_unspaced": F.when(
+            F.col(f"{into}_chars") > LONG_WORD * F.size(hashes), F.length(F.regexp_replace(body, f"[^{UNSPACED}]+", ""))
+        ).otherwise(0),
     }
     return step.withColumn(
         into, F.struct(*[c.cast("long").alias(k) for k, c in counts.items()])
@@ -126,7 +131,7 @@ def votes(q: Column) -> Column:
         vote(passages, passages < 0.1, passages > 0.3),
         vote(lines, lines < 0.1, lines > 0.3),
         vote(stutter, stutter < 0.05, stutter > 0.2),
-        vote(mean, (mean >= 3) & (mean <= 10), (mean < 2) | (mean > 20) & spaced),
+        vote(mean, (mean >= 3) & (mean <= 10), (mean < 2) | (mean > LONG_WORD) & spaced),
         vote(letters, letters > 0.93, letters < 0.9),
     )
 
