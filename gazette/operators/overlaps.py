@@ -1,72 +1,47 @@
 """Find the best row whose dates overlap a given period, for groups of any size.
 
-Days are numbered, and nested spans of 1, 2, 4 ... days laid over them. Any day
-lies in 23 spans, and any period is made up of a few dozen at most. So instead
-of comparing all periods of a group with all its rows, both sides name spans:
-
-* a row that is valid on the period's first day covers that day: the row names
-  the spans that make up its validity, the period those around its first day;
-* a row that starts later within the period names the spans around its start,
-  the period those that make up the rest of it;
-* a period without a first day overlaps rows without an end that start by its
-  last day.
-
-Only the best row of each span is kept, so work grows with the number of rows
-and no key gathers all rows of a group. Rows or periods that end before
-they start fit none of these rules; they name a pair of spans, one for each date.
+A row overlaps a period if it starts by the period's last day and ends on or after
+its first. Both are questions of order, whatever the dates mean: rows and
+periods that end before they start need no rule of their own.
+
+The first question is answered by spans. Days are numbered, and nested spans of 1,
+2, 4 ... days laid over them. A row is filed under every span around its start,
+and the days up to the end of a period are made up of about a dozen spans, of which
+exactly one holds the start of any row that qualifies. The second is answered by
+order: within a span, the best row that ends on a given day or later is a running
+minimum over the days, latest first.
+
+Each span keeps one row per day on which rows end, so its size is bounded by the
+calendar and not by the size of the group, and work grows with the number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazette.operators.best import first_per_key
-
 # Days from 0001-01-01 to 9999-12-31 are numbered from 1 and stay below 2**22.
 _BITS = 22
 _DAYS = 1 << _BITS
 _FIRST_DAY = -719162
-_SPAN = ("way", "span", "other_span")
-
-
-def _day(date: str, missing: int | None) -> Column:
-    """Number of a day; a missing start comes before and a missing end after all days."""
-    return F.coalesce(F.unix_date(F.col(date)) - F.lit(_FIRST_DAY - 1), F.lit(missing).cast("int"))
+# The span of all days. The halves of span n are the spans 2n and 2n + 1.
+_ALL = 1
 
 
-def _levels(of: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(_BITS)), of)
+def _day(date: str, missing: int) -> Column:
+    return F.coalesce(F.unix_date(F.col(date)) - F.lit(_FIRST_DAY - 1), F.lit(missing))
 
 
 def _around(day: Column) -> Column:
-    """All spans that hold a day. A span's number halves to that of the span around it."""
-    return _levels(lambda k: F.call_function("shiftright", day + _DAYS, k))
-
-
-def _making_up(first: Column, last: Column) -> Column:
-    """The fewest spans that together hold the days from first to last, none if last is earlier."""
+    """All spans that hold a day."""
+    return F.transform(F.sequence(F.lit(0), F.lit(_BITS)), lambda k: F.call_function("shiftright", day + _DAYS, k))
 
-    def at(k: Column) -> Column:
-        size = F.call_function("shiftleft", F.lit(1), k)
-        low = F.call_function("shiftright", first + (_DAYS - 1) + size, k)
-        high = F.call_function("shiftright", last + (_DAYS + 1), k)
-        odd = lambda n: (low < high) & (n % 2 == 1)
-        return F.array(F.when(odd(low), low), F.when(odd(high), high - 1))
 
-    return F.array_compact(F.flatten(_levels(at)))
-
-
-def _named(way: str, when: Column, spans: Column, others: Column | None = None) -> Column:
-    """The spans that a row names in one way, or every pair of them, where ``when`` holds."""
-    span = lambda s, other: F.struct(F.lit(way).alias("way"), s.alias("span"), other.alias("other_span"))
-    if others is None:
-        named = F.transform(spans, lambda s: span(s, F.lit(0)))
-    else:
-        named = F.flatten(F.transform(spans, lambda s: F.transform(others, lambda other: span(s, other))))
-    return F.when(when, named).otherwise(F.array().cast("array<struct<way:string,span:int,other_span:int>>"))
+def _up_to(day: Column) -> Column:
+    """The fewest spans that together hold all days up to this one: the left neighbours of those around the next."""
+    return F.transform(F.filter(_around(day + 1), lambda span: (span > _ALL) & (span % 2 == 1)), lambda span: span - 1)
 
 
 def best_overlapping(
@@ -84,39 +59,24 @@ def best_overlapping(
     ``order`` uses. Open dates of a row never rule it out; a period without a first
     day overlaps only rows without an end. Returns the periods with the chosen
     row's ``start_date`` and ``end_date``; periods of groups without rows are left
-    out. ``keep`` may write the best row of each span, so that the join with
+    out. ``keep`` may write the best row of each span and day, so that the join with
     a very large group can be split.
     """
-    low, high = F.col("_low"), F.col("_high")
-    rows = rows.select(
-        key, "start_date", "end_date", *order_columns, _day("start_date", 0).alias("_low"), _day("end_date", _DAYS - 1).alias("_high")
-    )
-    periods = periods.select(key, "from_date", "to_date", _day("from_date", None).alias("_low"), _day("to_date", None).alias("_high"))
-    forward, reversed_, always = low <= high, low > high, F.lit(True)
-    row_pairs = lambda when: _named("pair", when, _around(low), _around(high))
-    period_pairs = lambda when: _named("pair", when, _making_up(F.lit(0), high), _making_up(low, F.lit(_DAYS - 1)))
-    anyhow = _named("any", always, F.array(F.lit(0)))
-
-    def naming(df: DataFrame, pairs: Callable[[Column], Column], others: DataFrame, *ways: Column) -> DataFrame:
-        # Where the other side has a reversed row, forward ones of its group name pairs too.
-        meets = df.where(forward).join(others.where(reversed_).select(key).distinct(), [key], "left_semi")
-        own = df.select("*", F.inline(F.concat(*ways, pairs(reversed_), anyhow)))
-        return own.union(meets.select("*", F.inline(pairs(always)))).drop("_low", "_high")
-
-    filed = naming(
-        rows, row_pairs, periods,
-        _named("covers", forward, _making_up(low, high)),
-        _named("starts", forward, _around(low)),
-        _named("open", F.col("end_date").isNull(), _around(low)),
-    )
-    asked = naming(
-        periods, period_pairs, rows,
-        _named("covers", forward, _around(low)),
-        _named("starts", forward, _making_up(low + 1, high)),
-        _named("open", low.isNull(), _making_up(F.lit(0), high)),
-    )
-    best = first_per_key(filed, [key, *_SPAN], order, payload=["start_date", "end_date", *order_columns])
-    found = asked.join(keep(best, "best_by_span"), [key, *_SPAN])
-    return first_per_key(
-        found, [key, "from_date", "to_date"], [F.col("way") == "any", *order], payload=["start_date", "end_date"]
+    place = [key, "span", "day"]
+    row = F.struct(*[o.alias(f"order{i}") for i, o in enumerate(order)], "start_date", "end_date")
+    filed = rows.select(
+        key, F.explode(_around(_day("start_date", 0))).alias("span"), _day("end_date", _DAYS - 1).alias("day"), row.alias("row")
     )
+    # Any row will do where none overlaps: every row ends after day 0.
+    wanted = F.transform(_up_to(_day("to_date", 0)), lambda span: F.struct(span.alias("span"), _day("from_date", _DAYS - 1).alias("day")))
+    anyhow = F.array(F.struct(F.lit(_ALL).alias("span"), F.lit(0).alias("day")))
+    asked = periods.select(key, "from_date", "to_date", F.inline(F.concat(wanted, anyhow)))
+
+    both = filed.withColumn("asked", F.lit(False)).unionByName(asked.select(*place, F.lit(True).alias("asked")), allowMissingColumns=True)
+    days = both.groupBy(*place).agg(F.min("row").alias("row"), F.max("asked").alias("asked"))
+    latest_first = Window.partitionBy(key, "span").orderBy(F.desc("day"))
+    best = days.withColumn("row", F.min("row").over(latest_first)).where("asked AND row IS NOT NULL").drop("asked")
+
+    found = asked.join(keep(best, "best_by_span"), place)
+    first = found.groupBy(key, "from_date", "to_date").agg(F.min(F.struct(F.col("span") == _ALL, "row")).alias("first"))
+    return first.select(key, "from_date", "to_date", "first.row.start_date", "first.row.end_date")

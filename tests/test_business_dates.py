@@ -8,8 +8,10 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gazette.operators import variants as V
+from gazette.operators.overlaps import best_overlapping
 
 DISTINCT = (
     "uprn BIGINT, base_address STRING, postcode STRING, logical_status INT, official_flag STRING, "
@@ -73,3 +75,20 @@ def test_choice_matches_brute_force(spark, seed):
     rows = sorted(((r.uprn, r.raw_address, r.logical_status, r.official_flag)
                    for r in got.collect()), key=str)
     assert rows == _brute(list(set(addresses)), names)
+
+
+def test_dates_in_reverse_cost_no_more_than_others(spark):
+    start, end = date(2001, 5, 1), date(2004, 5, 1)
+    rows = [(1, k, start, end) for k in range(50)] + [(1, 50 + k, end, start) for k in range(50)]
+    places = spark.createDataFrame(rows, "uprn BIGINT, k INT, start_date DATE, end_date DATE")
+    periods = spark.createDataFrame([(1, end, start), (1, start, end)], "uprn BIGINT, from_date DATE, to_date DATE")
+    written = {}
+
+    def keep(df, name):
+        written[name] = df.count()
+        return df
+
+    got = best_overlapping(periods, places, "uprn", [-F.col("k")], ["k"], keep)
+    # The period in reverse lies within the first fifty rows only, the other one meets all.
+    assert {tuple(r) for r in got.collect()} == {(1, end, start, start, end), (1, start, end, end, start)}
+    assert written["best_by_span"] <= 2 * 24

@@ -1,18 +1,17 @@
 """A very large site: one property with most of the addresses and names.
 
-The site's ended names times its addresses exceed the pair budget, so the
-build takes the date-tree path; the result must still equal the SQL
-restatement. All rows are made up for the test.
+Some of its names and addresses end before they start. All rows are made up for
+the test.
 """
 
 import os
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 from builders import table
-from compare import diff
+from plain_gazetteer import Gazetteer
 
-from gazette.operators import statements as ST
 from gazette.plans import jobs
 
 HOT = 100000000042
@@ -59,9 +58,9 @@ def _write_tables(spark, folder):
         spark.createDataFrame([], "x INT").write.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def test_large_site_takes_the_tree_and_matches_sql(spark, scratch):
+def test_large_site_gives_the_expected_rows(spark, scratch):
     _write_tables(spark, scratch)
+    plain = Gazetteer(scratch)
     for name in ("business_historical_variants", "address_flatfile"):
-        problem = diff(getattr(jobs, name)(spark, scratch), scratch,
-                       getattr(ST, name.upper() + "_SQL"))
-        assert problem is None, f"{name}: {problem}"
+        got = getattr(jobs, name)(spark, scratch)
+        assert Counter(map(tuple, got.collect())) == plain.expected(name, got.columns), name

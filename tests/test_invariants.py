@@ -1,5 +1,7 @@
 """Laws of the flat table and the shape of its physical plan."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from gazette.operators import flatfile as FF
@@ -32,12 +34,16 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_plan_has_no_python_cross_product_or_single_partition_window(spark, data_dir, capsys):
+def test_plan_has_no_python_cross_product_or_window_over_a_property(spark, data_dir, capsys):
     flat = FF.address_flatfile(read_record_tables(spark, str(data_dir / "sf0.001")))
     plan = _plan(flat, capsys)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-                "BroadcastNestedLoopJoin", "SinglePartition", "Window"):
+                "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in plan, bad
+    # Windows run over the days of a span, never over all rows of a property.
+    windows = re.findall(r"^\(\d+\) Window\n.*\nArguments: .*\], \[(.*?)\], \[.*?\]$", plan, re.M)
+    assert len(windows) == len(re.findall(r"^\(\d+\) Window$", plan, re.M))
+    assert all(re.fullmatch(r"uprn#\d+L?, span#\d+", w) for w in windows), windows
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
