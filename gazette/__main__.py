@@ -3,6 +3,7 @@
     split       --supply DIR --tables DIR [--force]
     flatfile    --tables DIR --out DIR [--chunks N] [--chunks-per-job K] [--force]
     build       --supply DIR --tables DIR --out DIR [--chunks N] [--force]
+    update      --tables DIR --changes DIR --new-tables DIR --flatfile DIR
     stats       --flatfile DIR
     lookup      --flatfile DIR --uprn U
 
@@ -41,7 +42,12 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--out", required=True)
     b.add_argument("--chunks", type=int, default=1)
     b.add_argument("--force", action="store_true")
-    for step in (f, b):
+    u = sub.add_parser("update", help="apply a folder of change-only supplies to a finished flat table")
+    u.add_argument("--tables", required=True, help="record tables that the flat table was built from")
+    u.add_argument("--changes", required=True, help="folder of .csv files")
+    u.add_argument("--new-tables", required=True, help="where the current record tables go, for the next update")
+    u.add_argument("--flatfile", required=True)
+    for step in (f, b, u):
         step.add_argument("--class-scheme", default=PREFERRED_CLASS_SCHEME, help="scheme whose codes are preferred")
     st = sub.add_parser("stats", help="variants per property of a finished flat table")
     st.add_argument("--flatfile", required=True)
@@ -59,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     from gazette.plans import build as B
     from gazette.plans import full_build as FB
     from gazette.plans import split as SP
-    from gazette.plans.workspace import staging
+    from gazette.plans.workspace import new_run_folder, staging
     from gazette.sources.tables import read_record_tables
 
     if args.step == "split":
@@ -76,6 +82,11 @@ def main(argv: list[str] | None = None) -> None:
             preferred_scheme=args.class_scheme,
         )
         print(json.dumps(B.build_state(spark, args.out)))
+    elif args.step == "update":
+        changes = new_run_folder(spark, "change_tables")
+        SP.split_supply_folder(spark, args.changes, changes)
+        FB.update_from_changes(spark, args.tables, changes, args.new_tables, args.flatfile, args.class_scheme)
+        print(json.dumps(B.build_state(spark, args.flatfile)))
     elif args.step == "stats":
         R.flatfile_statistics(B.read_flatfile(spark, args.flatfile)).show(truncate=False)
     elif args.step == "lookup":

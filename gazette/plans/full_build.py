@@ -86,6 +86,11 @@ def build_from_tables(
     return B.read_flatfile(spark, flatfile_dir)
 
 
+def _write_current(full: dict[str, DataFrame], changes: dict[str, DataFrame], tables_dir: str) -> None:
+    for name, table in full.items():
+        SP.write_table(current_records(table, changes[name], RECORD_KEYS.get(name)), table_path(tables_dir, name))
+
+
 def build_current(
     spark: SparkSession,
     full_dir: str,
@@ -102,8 +107,7 @@ def build_current(
     """
     full = read_record_tables(spark, full_dir)
     changes = read_record_tables(spark, changes_dir) if changes_dir else {n: t.limit(0) for n, t in full.items()}
-    for name, table in full.items():
-        SP.write_table(current_records(table, changes[name], RECORD_KEYS.get(name)), table_path(tables_dir, name))
+    _write_current(full, changes, tables_dir)
     return build_from_tables(spark, tables_dir, flatfile_dir, num_chunks, preferred_scheme=preferred_scheme)
 
 
@@ -131,3 +135,23 @@ def changed_variants(
     new = build(changes)
     old = build({name: rows.limit(0) for name, rows in changes.items()})
     return release_delta(old, new), affected, new
+
+
+def update_from_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    changes_dir: str,
+    new_tables_dir: str,
+    flatfile_dir: str,
+    preferred_scheme: str = PREFERRED_CLASS_SCHEME,
+) -> DataFrame:
+    """Bring the stored flat table of ``tables_dir`` up to date, and read it back.
+
+    ``changes_dir`` holds the split record tables of change-only supplies. Only
+    properties that a change may affect are built, and only their chunks written.
+    The current record tables go to ``new_tables_dir``, from which the next update starts.
+    """
+    full, changes = read_record_tables(spark, tables_dir), read_record_tables(spark, changes_dir)
+    _, affected, rows = changed_variants(spark, full, changes, preferred_scheme)
+    _write_current(full, changes, new_tables_dir)
+    return B.update_flatfile(spark, flatfile_dir, affected, rows)

@@ -485,6 +485,14 @@ def flatfile_release_delta(spark: SparkSession, folder: str) -> DataFrame:
     return FB.changed_variants(spark, full, changes)[0]
 
 
+def flatfile_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored flat table of the full supply, brought up to date from the change-only supplies."""
+    stored, current = new_run_folder(spark, "current_tables"), new_run_folder(spark, "current_tables")
+    flat = new_run_folder(spark, "flatfile")
+    FB.build_current(spark, _split(spark, folder)[0], None, stored, flat, DEFAULT_CHUNKS)
+    return FB.update_from_changes(spark, stored, _split_changes(spark, folder), current, flat)
+
+
 # What a build is used for.
 
 

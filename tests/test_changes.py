@@ -1,5 +1,7 @@
 """Change-only supplies applied to a full supply, on records made up for the test."""
 
+from collections import Counter
+
 from builders import d, table
 
 from gazette.operators.links import current_records, release_delta
@@ -31,7 +33,9 @@ def test_delta_turns_the_old_release_into_the_new(spark):
     assert release_delta(old, old).count() == 0
 
 
-def test_changes_reach_the_flat_table(spark, data_dir):
+def test_updated_table_equals_a_full_build(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     flat = jobs.change_supply_to_flatfile(spark, folder)
     assert flat.count() == flat.select("uprn", "address_concat").distinct().count() > 0
+    updated = jobs.flatfile_update(spark, folder)
+    assert Counter(map(tuple, updated.collect())) == Counter(map(tuple, flat.collect()))

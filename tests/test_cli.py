@@ -17,11 +17,21 @@ LINES = [
 ]
 
 
-def test_split_then_flatfile_then_stats(spark, scratch, capsys):
-    supply = os.path.join(scratch, "supply", "vol")
-    os.makedirs(supply)
-    with open(os.path.join(supply, "f.csv"), "w") as fh:
-        fh.write("\n".join(LINES) + "\n")
+LATER = [
+    '15,"U",9,7,"LOW STREET","GREEN","TOWN","AREA","ENG",2001-01-01,,2027-01-01,2001-01-01',
+    '31,"I",10,100,"O1","THE KITE SHOP","",2027-01-01,,2027-01-01,2027-01-01',
+]
+
+
+def write_lines(folder, lines):
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+
+
+def test_split_then_flatfile_then_stats_then_update(spark, scratch, capsys):
+    write_lines(os.path.join(scratch, "supply", "vol"), LINES)
+    write_lines(os.path.join(scratch, "changes"), LATER)
     tables = os.path.join(scratch, "tables")
     out = os.path.join(scratch, "flat")
     main(["split", "--supply", os.path.join(scratch, "supply"), "--tables", tables])
@@ -31,3 +41,7 @@ def test_split_then_flatfile_then_stats(spark, scratch, capsys):
     assert '"passed": true' in printed and "total_uprns" in printed
     rows = [r.address_concat for r in B.read_flatfile(spark, out).collect()]
     assert rows == ["12 HIGH STREET GREEN TOWN"]
+    main(["update", "--tables", tables, "--changes", os.path.join(scratch, "changes"),
+          "--new-tables", os.path.join(scratch, "current"), "--flatfile", out])
+    rows = sorted(r.address_concat for r in B.read_flatfile(spark, out).collect())
+    assert rows == ["12 LOW STREET GREEN TOWN", "THE KITE SHOP 12 LOW STREET GREEN TOWN"]
