@@ -5,7 +5,9 @@ import unicodedata
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from gazette.operators import matching
 from gazette.operators.matching import match_addresses
 from gazette.plans import jobs
 from gazette.plans.workspace import staging
@@ -44,7 +46,9 @@ def test_postal_addresses_find_their_property(spark, data_dir, part):
     assert len(got) == len(set(got)) and set(got) == plain_matches(listed, map(tuple, flat.collect()))
 
 
-def test_odd_addresses(spark):
+@pytest.mark.parametrize("large_place", [matching.LARGE_PLACE, 3, 0])
+def test_odd_addresses(spark, monkeypatch, large_place):
+    monkeypatch.setattr(matching, "LARGE_PLACE", large_place)
     flat = [
         (1, "AB1 2CD", "FLAT 1, 5 HIGH ST, ABY"), (1, "AB1 2CD", "1 KING'S HOUSE, HIGH ST"), (2, "ab12cd", "FLAT 2, 5 HIGH ST, ABY"),
         (3, "AB1 2CD", "OLD MILL, HIGH ST, ABY"), (4, "AB1 2CD", None), (5, None, "OLD MILL"), (6, "ZZ1 1ZZ", "ÉCOLE"), (7, "ZZ1 1ZZ", "École!"),
@@ -62,3 +66,11 @@ def test_odd_addresses(spark):
     assert len(got) == len(listed) and set(got) == plain_matches(listed, flat)
     assert match_addresses(addresses.limit(0), known, staging(spark)).count() == 0
     assert {r.properties for r in match_addresses(addresses, known.limit(0), staging(spark)).collect()} == {0}
+
+
+@pytest.mark.parametrize("least", matching.STEPS)
+def test_units_of_a_large_site_meet_only_by_their_numbers(spark, least):
+    rare = F.array(F.lit("LONG"), F.lit("PARK"), F.lit("UNIT"), F.col("id").cast("string"))
+    units = spark.range(200).select("id", rare.alias("rare"))
+    listed, known = (units.select("id", F.explode(matching._keys(least, side)).alias("key")) for side in (True, False))
+    assert listed.join(known.withColumnRenamed("id", "other"), "key").select("id", "other").distinct().count() == 200
