@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,11 +204,15 @@ def chunk_totals(spark: SparkSession, counts: DataFrame, num_chunks: int) -> Dat
     )
 
 
-def ambiguous_addresses(flat: DataFrame) -> DataFrame:
+def ambiguous_addresses(
+    flat: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df
+) -> DataFrame:
     """Variants whose address several properties of one postcode share.
 
     Addresses are compared without regard to case and to the length of white space;
     ``properties`` counts those that share one. Rows without a postcode share none.
+    Most addresses belong to one property; their rows are left out early, by a hash of
+    the address. ``keep`` may store the hashes that several properties have.
     """
     spaces = F.lit(r"(?U)\s+")
     keyed = flat.where(F.col("postcode").isNotNull() & F.col("address_concat").isNotNull()).select(
@@ -215,6 +220,10 @@ def ambiguous_addresses(flat: DataFrame) -> DataFrame:
         F.lower(F.regexp_replace("postcode", spaces, F.lit(""))).alias("_place"),
         F.lower(F.btrim(F.regexp_replace("address_concat", spaces, F.lit(" ")))).alias("_text"),
     )
+    keyed = keyed.withColumn("_hash", F.xxhash64("_place", "_text"))
+    uprn = F.col("uprn")
+    several = keyed.groupBy("_hash").agg((F.min(uprn) < F.max(uprn)).alias("differ"), F.max(uprn.isNull()).alias("unknown"))
+    keyed = keyed.join(keep(several.where("differ OR unknown").select("_hash"), "shared_addresses"), "_hash", "left_semi").drop("_hash")
     owners = keyed.select("_place", "_text", "uprn").distinct().groupBy("_place", "_text")
     shared = owners.agg(F.count(F.lit(1)).alias("properties")).where("properties > 1")
     return keyed.join(shared, ["_place", "_text"]).drop("_place", "_text")

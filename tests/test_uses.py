@@ -90,3 +90,14 @@ def test_versions_without_changes_are_those_of_the_full_supply(spark, scratch):
     spark.createDataFrame([("note.txt", b"")], shape).write.parquet(f"{scratch}/change_files.parquet")
     got = jobs.lpi_latest_version(spark, scratch).collect()
     assert sorted((r.lpi_key, r.pro_order, r.full_supply_rows) for r in got) == [("k", 2, 2), ("m", 3, 1)]
+
+
+def test_only_shared_addresses_are_compared_by_their_text(spark):
+    rows = [(n, "AB1 2CD", f"{n // 2 if n < 4 else n} HIGH ST", "LPI", "APPROVED", True) for n in range(50)]
+    flat = spark.createDataFrame(
+        rows, "uprn BIGINT, postcode STRING, address_concat STRING, source STRING, variant_label STRING, is_primary BOOLEAN"
+    )
+    kept = {}
+    got = R.ambiguous_addresses(flat, lambda df, name: kept.setdefault(name, df))
+    assert sorted((r.uprn, r.properties) for r in got.collect()) == [(n, 2) for n in range(4)]
+    assert kept["shared_addresses"].count() == 2
