@@ -115,8 +115,9 @@ def address_base(
 ) -> DataFrame:
     """Each eligible address with its property's attributes and rendered text.
 
-    With ``keep`` the properties are written first: a join of two plain scans
-    is one that adaptive execution can split when a property is very large.
+    Addresses are rendered before they meet their properties, so a very large
+    property's texts are not all made by one task. With ``keep`` the properties are
+    written first.
 
     One row per eligible lpi row, repeats kept. Hierarchy levels are taken over
     all blpu rows before the postal filter.
@@ -155,9 +156,7 @@ def address_base(
                 "text", "start_number", "start_suffix", "end_number", "end_suffix")],
         )
     )
-    named = with_street_names(
-        addresses.join(properties, ["uprn"]), street_descriptor, ("street_description", "locality_name", "town_name")
-    )
+    named = with_street_names(addresses, street_descriptor, ("street_description", "locality_name", "town_name"))
     rendered = named.withColumn(
         "base_address",
         base_address(
@@ -167,7 +166,7 @@ def address_base(
             F.col("town_name"),
         ),
     ).withColumn("status_rank", status_rank())
-    return rendered.select(*ADDRESS_BASE_COLUMNS)
+    return rendered.join(properties, ["uprn"]).select(*ADDRESS_BASE_COLUMNS)
 
 
 def distinct_addresses(base: DataFrame) -> DataFrame:
@@ -198,9 +197,9 @@ def best_current_address(distinct: DataFrame) -> DataFrame:
         current,
         ["uprn"],
         [
-            F.col("status_rank"),
+            "status_rank",
             desc_date_nulls_earliest("last_update_date"),
-            F.col("base_address"),
+            "base_address",
             *asc_nulls_last("official_flag"),
         ],
         payload=payload,

@@ -48,7 +48,7 @@ class Stages:
 
     base: DataFrame
     distinct: DataFrame
-    best_current: DataFrame
+    best_current: DataFrame  # of properties with a business name
     names: DataFrame
     lpi: DataFrame
     business: DataFrame
@@ -78,16 +78,16 @@ def build_stages(tables: dict[str, DataFrame], keep: Keep = _lazy) -> Stages:
     The address base feeds four consumers; ``keep`` decides whether it is
     computed once (staged) or left for each consumer to recompute.
     """
-    base = keep(
-        A.address_base(tables["lpi"], tables["blpu"], tables["street_descriptor"], keep),
-        "address_base",
-    )
+    base = A.address_base(tables["lpi"], tables["blpu"], tables["street_descriptor"], keep)
+    base = keep(base.select(*A.DISTINCT_ADDRESS_COLUMNS, "level"), "address_base")
     distinct = keep(A.distinct_addresses(base), "distinct_addresses")
-    best_current = keep(A.best_current_address(distinct), "best_current_addresses")
     names = V.business_names(tables["organisation"])
+    # Few properties have a business; only their addresses are ranked for one.
+    places = keep(distinct.join(names.select("uprn").distinct(), ["uprn"], "left_semi"), "business_addresses")
+    best_current = keep(A.best_current_address(places), "best_current_addresses")
     business = V.business_variants(
         V.business_current_variants(names, best_current),
-        V.business_historical_variants(names, distinct, keep=keep),
+        V.business_historical_variants(names, places, keep=keep),
     )
     return Stages(
         base=base,
@@ -139,15 +139,21 @@ def dedupe_variants(keyed: DataFrame) -> DataFrame:
 
 
 def property_facts(deduped: DataFrame) -> DataFrame:
-    """Per uprn: whether it has a primary, and the row to promote if not."""
+    """Per uprn: whether it has a primary, and the row to promote if not.
+
+    Primaries themselves are never promoted, so their texts are left out.
+    """
     return deduped.groupBy("uprn").agg(
         F.max(F.col("is_primary")).alias("_has_primary"),
         F.min(
-            F.struct(
-                source_rank("source").alias("r"),
-                F.col("variant_label").isNull().alias("n"),
-                F.col("variant_label").alias("l"),
-                F.col("address_concat").alias("a"),
+            F.when(
+                ~F.col("is_primary"),
+                F.struct(
+                    source_rank("source").alias("r"),
+                    F.col("variant_label").isNull().alias("n"),
+                    F.col("variant_label").alias("l"),
+                    F.col("address_concat").alias("a"),
+                ),
             )
         )["a"].alias("_promote"),
     )

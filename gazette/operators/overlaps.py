@@ -13,6 +13,10 @@ minimum over the days, latest first.
 
 Each span keeps one row per day on which rows end, so its size is bounded by the
 calendar and not by the size of the group, and work grows with the number of rows.
+
+A row is filed under more than twenty spans. Where a group has fewer periods than
+that, as nearly all have, comparing each row with each of them is less work and gives
+the same choice.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from pyspark.sql import functions as F
 _BITS = 22
 _DAYS = 1 << _BITS
 _FIRST_DAY = -719162
+# Groups with up to so many periods are compared directly.
+FEW_PERIODS = 16
 # The span of all days. The halves of span n are the spans 2n and 2n + 1.
 _ALL = 1
 
@@ -48,9 +54,10 @@ def best_overlapping(
     periods: DataFrame,
     rows: DataFrame,
     key: str,
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     order_columns: Sequence[str],
     keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
+    few_periods: int = FEW_PERIODS,
 ) -> DataFrame:
     """For each period the best row of its group by ``order``, overlapping ones first.
 
@@ -60,12 +67,31 @@ def best_overlapping(
     day overlaps only rows without an end. Returns the periods with the chosen
     row's ``start_date`` and ``end_date``; periods of groups without rows are left
     out. ``keep`` may write the best row of each span and day, so that the join with
-    a very large group can be split.
+    a very large group can be split. ``few_periods`` decides only how a group is
+    searched, not what is found.
     """
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    row = F.struct(*[o.alias(f"order{i}") for i, o in enumerate(order)], "start_date", "end_date").alias("row")
+    sizes = periods.groupBy(key).agg(F.count(F.lit(1)).alias("periods"))
+    many = keep(sizes.where(F.col("periods") > few_periods).select(key), "groups_with_many_periods")
+    first = _by_comparison(periods.join(many, [key], "left_anti"), rows, key, row).unionByName(
+        _by_spans(periods.join(many, [key], "left_semi"), rows.join(many, [key], "left_semi"), key, row, keep)
+    )
+    return first.select(key, "from_date", "to_date", "first.row.start_date", "first.row.end_date")
+
+
+def _by_comparison(periods: DataFrame, rows: DataFrame, key: str, row: Column) -> DataFrame:
+    pairs = rows.select(key, _day("start_date", 0).alias("start"), _day("end_date", _DAYS - 1).alias("end"), row).join(periods, [key])
+    apart = (F.col("start") > _day("to_date", 0)) | (F.col("end") < _day("from_date", _DAYS - 1))
+    return pairs.groupBy(key, "from_date", "to_date").agg(F.min(F.struct(apart.alias("apart"), "row")).alias("first"))
+
+
+def _by_spans(
+    periods: DataFrame, rows: DataFrame, key: str, row: Column, keep: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
     place = [key, "span", "day"]
-    row = F.struct(*[o.alias(f"order{i}") for i, o in enumerate(order)], "start_date", "end_date")
     filed = rows.select(
-        key, F.explode(_around(_day("start_date", 0))).alias("span"), _day("end_date", _DAYS - 1).alias("day"), row.alias("row")
+        key, F.explode(_around(_day("start_date", 0))).alias("span"), _day("end_date", _DAYS - 1).alias("day"), row
     )
     # Any row will do where none overlaps: every row ends after day 0.
     wanted = F.transform(_up_to(_day("to_date", 0)), lambda span: F.struct(span.alias("span"), _day("from_date", _DAYS - 1).alias("day")))
@@ -78,5 +104,5 @@ def best_overlapping(
     best = days.withColumn("row", F.min("row").over(latest_first)).where("asked AND row IS NOT NULL").drop("asked")
 
     found = asked.join(keep(best, "best_by_span"), place)
-    first = found.groupBy(key, "from_date", "to_date").agg(F.min(F.struct(F.col("span") == _ALL, "row")).alias("first"))
-    return first.select(key, "from_date", "to_date", "first.row.start_date", "first.row.end_date")
+    apart = (F.col("span") == _ALL).alias("apart")
+    return found.groupBy(key, "from_date", "to_date").agg(F.min(F.struct(apart, "row")).alias("first"))

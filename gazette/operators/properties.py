@@ -54,7 +54,7 @@ def best_delivery_point(delivery_point: DataFrame) -> DataFrame:
         F.col("udprn").isNotNull() & F.col("uprn").isNotNull()
     ).select("uprn", "udprn", "end_date", "last_update_date")
     return first_per_key(
-        points, ["uprn"], [*recency_keys(), F.col("udprn")], payload=["udprn"]
+        points, ["uprn"], [*recency_keys(), "udprn"], payload=["udprn"]
     )
 
 

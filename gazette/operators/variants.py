@@ -104,11 +104,11 @@ def business_current_variants(names: DataFrame, best_current: DataFrame) -> Data
 
 
 # Sort keys of an address when choosing one for a business name.
-def _address_preference() -> list[Column]:
+def _address_preference() -> list[Column | str]:
     return [
-        F.col("status_rank"),
+        "status_rank",
         desc_date_nulls_earliest("last_update_date"),
-        F.col("base_address"),
+        "base_address",
         *asc_nulls_last("official_flag"),
     ]
 
@@ -136,8 +136,8 @@ def business_historical_variants(
     first reduced to the best per (uprn, start_date, end_date), which cannot
     change the winner.
 
-    Names and addresses meet by spans of days (``gazette.operators.overlaps``),
-    so a very large site with many names costs no more per row than any other.
+    At a site with many names, names and addresses meet by spans of days
+    (``gazette.operators.overlaps``), so it costs little more per row than any other.
     The candidates feed both the choice and the final join; ``keep`` may compute
     them once.
     """

@@ -88,7 +88,44 @@ def test_dates_in_reverse_cost_no_more_than_others(spark):
         written[name] = df.count()
         return df
 
-    got = best_overlapping(periods, places, "uprn", [-F.col("k")], ["k"], keep)
+    got = best_overlapping(periods, places, "uprn", [-F.col("k")], ["k"], keep, few_periods=0)
     # The period in reverse lies within the first fifty rows only, the other one meets all.
     assert {tuple(r) for r in got.collect()} == {(1, end, start, start, end), (1, start, end, end, start)}
     assert written["best_by_span"] <= 2 * 24
+
+
+@pytest.mark.parametrize("few_periods", [0, 3, 16])
+def test_choice_does_not_depend_on_the_way_of_search(spark, few_periods):
+    rnd = random.Random(5)
+    days = [None, *[date(2000, 1, 1) + timedelta(days=rnd.randrange(0, 900)) for _ in range(12)]]
+    places = {(u, rnd.choice(days), rnd.choice(days)): k for k, u in enumerate([1, 2, 3] * 15)}
+    periods = {(u, rnd.choice(days), rnd.choice(days[1:])) for u in (1, 2, 2, 3, 3, 3, 3, 3, 4)}
+    found = best_overlapping(
+        spark.createDataFrame(sorted(periods, key=str), "uprn BIGINT, from_date DATE, to_date DATE"),
+        spark.createDataFrame([(u, k, s, e) for (u, s, e), k in places.items()], "uprn BIGINT, k INT, start_date DATE, end_date DATE"),
+        "uprn", [-F.col("k")], ["k"], few_periods=few_periods,
+    )
+
+    def apart(first, last, start, end):
+        return (start is not None and start > last) or (end is not None and (first is None or end < first))
+
+    expected = set()
+    for u, first, last in periods:
+        own = [(apart(first, last, s, e), -k, s, e) for (v, s, e), k in places.items() if v == u]
+        expected |= {(u, first, last, *min(own, key=lambda row: row[:2])[2:])} if own else set()
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_few_names_at_a_large_site_file_no_address_by_day(spark):
+    days = [date(2000, 1, 1) + timedelta(days=k) for k in range(300)]
+    places = spark.createDataFrame([(1, k, d, d) for k, d in enumerate(days)], "uprn BIGINT, k INT, start_date DATE, end_date DATE")
+    periods = spark.createDataFrame([(1, days[7], days[9])], "uprn BIGINT, from_date DATE, to_date DATE")
+    written = {}
+
+    def keep(df, name):
+        written[name] = df.count()
+        return df
+
+    got = best_overlapping(periods, places, "uprn", ["k"], ["k"], keep)
+    assert [tuple(r) for r in got.collect()] == [(1, days[7], days[9], days[7], days[7])]
+    assert written["best_by_span"] == 0
