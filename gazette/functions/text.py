@@ -44,7 +44,15 @@ def _col(c: Column | str) -> Column:
 
 def gaz_trim(c: Column | str) -> Column:
     """Strip the space characters of ``TRIM_CHARS`` from both ends."""
-    return F.btrim(_col(c), F.lit(TRIM_CHARS))
+    c = _col(c)
+    # The plain space is the only ASCII one, and a text is stripped of it alone much faster.
+    ascii_only = F.octet_length(c) == F.char_length(c)
+    return F.when(ascii_only, F.trim(c)).otherwise(F.btrim(c, F.lit(TRIM_CHARS)))
+
+
+def has_text(*parts: Column | str) -> Column:
+    """Whether any part holds a character that ``gaz_trim`` would keep at an end."""
+    return F.concat_ws("", *[_col(p).cast("string") for p in parts]).rlike(f"[^{TRIM_CHARS}]")
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -104,6 +112,21 @@ def base_address(parts: Column, street: Column, locality: Column, town: Column)
     return join_parts(parts, street, locality, town)
 
 
+# The fields that make up a delivery point's line.
+DELIVERY_FIELDS = (
+    "department_name",
+    "organisation_name",
+    "sub_building_name",
+    "building_name",
+    "building_number",
+    "dependent_thoroughfare",
+    "thoroughfare",
+    "double_dependent_locality",
+    "dependent_locality",
+    "post_town",
+)
+
+
 def delivery_address(
     department: Column | str = "department_name",
     organisation: Column | str = "organisation_name",
@@ -164,7 +187,4 @@ def floor_word(level: Column | str) -> Column:
     """
     token = F.split_part(_col(level), F.lit(","), F.lit(1))
     number = F.when(token.rlike(_INTEGER_TOKEN), token.try_cast("int"))
-    word = F.lit(None).cast("string")
-    for n, name in sorted(FLOOR_WORDS.items(), reverse=True):
-        word = F.when(number == n, F.lit(name)).otherwise(word)
-    return word
+    return F.create_map(*[F.lit(v) for pair in FLOOR_WORDS.items() for v in pair])[number]

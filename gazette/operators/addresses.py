@@ -169,13 +169,14 @@ def address_base(
     return rendered.join(properties, ["uprn"]).select(*ADDRESS_BASE_COLUMNS)
 
 
+def non_empty_addresses(base: DataFrame) -> DataFrame:
+    """Non-empty rendered addresses with status and dates, repeats kept."""
+    return base.where(F.col("base_address").isNotNull() & (F.col("base_address") != "")).select(*DISTINCT_ADDRESS_COLUMNS)
+
+
 def distinct_addresses(base: DataFrame) -> DataFrame:
     """Distinct non-empty rendered addresses per property, with status and dates."""
-    return (
-        base.where(F.col("base_address").isNotNull() & (F.col("base_address") != ""))
-        .select(*DISTINCT_ADDRESS_COLUMNS)
-        .distinct()
-    )
+    return non_empty_addresses(base).distinct()
 
 
 def best_current_address(distinct: DataFrame) -> DataFrame:

@@ -47,7 +47,6 @@ class Stages:
     """The intermediate results of one build, shared by its consumers."""
 
     base: DataFrame
-    distinct: DataFrame
     best_current: DataFrame  # of properties with a business name
     names: DataFrame
     lpi: DataFrame
@@ -72,18 +71,19 @@ def _lazy(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def build_stages(tables: dict[str, DataFrame], keep: Keep = _lazy) -> Stages:
+def build_stages(tables: dict[str, DataFrame], keep: Keep = _lazy, repeats: bool = False) -> Stages:
     """Run the generators over the six record tables.
 
-    The address base feeds four consumers; ``keep`` decides whether it is
-    computed once (staged) or left for each consumer to recompute.
+    The address base feeds three consumers; ``keep`` decides whether it is
+    computed once (staged) or left for each consumer to recompute. With ``repeats``
+    the official variants may repeat, for a consumer that keeps one row per text anyway.
     """
     base = A.address_base(tables["lpi"], tables["blpu"], tables["street_descriptor"], keep)
     base = keep(base.select(*A.DISTINCT_ADDRESS_COLUMNS, "level"), "address_base")
-    distinct = keep(A.distinct_addresses(base), "distinct_addresses")
     names = V.business_names(tables["organisation"])
     # Few properties have a business; only their addresses are ranked for one.
-    places = keep(distinct.join(names.select("uprn").distinct(), ["uprn"], "left_semi"), "business_addresses")
+    in_use = base.join(names.select("uprn").distinct(), ["uprn"], "left_semi")
+    places = keep(A.distinct_addresses(in_use), "business_addresses")
     best_current = keep(A.best_current_address(places), "best_current_addresses")
     business = V.business_variants(
         V.business_current_variants(names, best_current),
@@ -91,10 +91,9 @@ def build_stages(tables: dict[str, DataFrame], keep: Keep = _lazy) -> Stages:
     )
     return Stages(
         base=base,
-        distinct=distinct,
         best_current=best_current,
         names=names,
-        lpi=V.lpi_variants(distinct),
+        lpi=V.lpi_variants(A.non_empty_addresses(base) if repeats else A.distinct_addresses(base)),
         business=business,
         delivery=V.delivery_variants(tables["delivery_point"]),
         level=V.level_variants(base),
@@ -202,7 +201,7 @@ def address_flatfile(
 ) -> DataFrame:
     """The deduplicated flat table of every property's address variants."""
     return flatfile_from_variants(
-        all_variants(tables, keep),
+        build_stages(tables, keep, repeats=True).all_variants(),
         tables["classification"],
         tables["delivery_point"],
         preferred_scheme,

@@ -14,7 +14,7 @@ from gazette.functions.ranks import (
     status_label,
 )
 from gazette.functions.text import delivery_address as render_delivery_address
-from gazette.functions.text import gaz_trim
+from gazette.functions.text import DELIVERY_FIELDS, gaz_trim, has_text
 from gazette.operators.addresses import ADDRESS_ATTRIBUTES, with_floor_level
 from gazette.operators.best import first_per_key
 from gazette.operators.overlaps import best_overlapping
@@ -205,13 +205,10 @@ def delivery_variants(delivery_point: DataFrame) -> DataFrame:
 
     No eligibility filter applies and ended points count.
     """
-    rendered = delivery_address(delivery_point).where(
-        F.col("postcode").isNotNull()
-        & F.col("raw_address").isNotNull()
-        & (F.col("raw_address") != "")
-    )
+    # Asked of the fields, so that no address is rendered twice: to test it and to return it.
+    usable = delivery_point.where(F.col("postcode").isNotNull() & has_text(*DELIVERY_FIELDS))
     return to_variant_schema(
-        rendered,
+        delivery_address(usable),
         source=F.lit("DELIVERY_POINT"),
         variant_label=F.lit("DELIVERY"),
         is_primary=F.lit(False),

@@ -4,6 +4,7 @@ import os
 from functools import reduce
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gazette.operators import flatfile as FF
@@ -13,7 +14,7 @@ from gazette.plans import build as B
 from gazette.plans import chunk_tables as CT
 from gazette.plans import full_build as FB
 from gazette.plans.workspace import stage_table, staging
-from gazette.sources.tables import read_record_tables
+from gazette.sources.tables import read_record_tables, table_path
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +95,15 @@ def test_a_chunk_is_built_from_its_own_files(spark, tables, scratch):
     assert rows_of(B.read_flatfile(spark, out)) == rows_of(FF.address_flatfile(tables))
 
 
+def test_chunk_tables_hold_no_column_that_a_build_does_not_read(spark, tables, scratch):
+    folder = os.path.join(scratch, "chunk_tables")
+    CT.write_chunk_tables(spark, tables, folder, 2)
+    for name in ("blpu", "organisation", "classification"):
+        for column in set(spark.read.parquet(table_path(folder, name)).columns) - {"chunk_id"}:
+            with pytest.raises(AnalysisException):
+                FF.address_flatfile({**tables, name: tables[name].drop(column)})
+
+
 def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, tables, scratch):
     out = os.path.join(scratch, "flat")
     flat = stage_table(spark, FF.address_flatfile(tables), "flatfile")

@@ -3,11 +3,13 @@
 from pyspark.sql import functions as F
 
 from gazette.functions.text import (
+    DELIVERY_FIELDS,
     address_component,
     base_address,
     delivery_address,
     floor_word,
     gaz_trim,
+    has_text,
     normalize_address,
 )
 
@@ -41,6 +43,16 @@ def test_trim_strips_unicode_spaces_but_not_tabs(spark):
     assert got == ["ACME", "\tX", "Y", None]
 
 
+def test_has_text_tells_whether_a_delivery_address_is_empty(spark):
+    # Made-up fields: spaces of several kinds alone make no address, a tab or line feed does.
+    rows = [(" ", "\u3000", None), (None, "", None), (None, "\u00a0", 4), ("\t", None, None), ("", "\n", None), (" \u00c9 ", "", None)]
+    schema = "building_name STRING, post_town STRING, building_number INT"
+    missing = [F.lit(None).cast("string").alias(f) for f in DELIVERY_FIELDS if f not in schema]
+    df = spark.createDataFrame(rows, schema).select("*", *missing)
+    got = df.select(has_text(*DELIVERY_FIELDS), delivery_address() != "").collect()
+    assert [tuple(r) for r in got] == [(x, x) for x in (False, False, True, True, True, True)]
+
+
 def test_base_address_skips_empty_parts(spark):
     got = _one(
         spark,
